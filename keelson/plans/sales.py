@@ -189,8 +189,9 @@ HAVING count(*) > 1 OR sales_id IS NULL
 # ---------------------------------------------------------------- latest versions
 
 # Order deciding the surviving version of a sales_id: newest arrival, then the largest
-# quantity, then the largest amount (NULL lowest); the remaining columns only make the
-# choice deterministic between rows that differ elsewhere.
+# quantity, then the largest amount (NULL lowest). Copies equal on all three are then
+# compared on the remaining columns in table order, largest and non-NULL first, so the
+# more complete copy wins and the choice never depends on file or task order.
 VERSION_ORDER = ["recorded_at", "quantity", "order_amount"]
 
 
@@ -225,8 +226,10 @@ def load_report(read: DataFrame, kept: DataFrame) -> DataFrame:
 
 SALES_LATEST_VERSION_SQL = """
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY sales_id ORDER BY recorded_at DESC,
-         quantity DESC NULLS LAST, order_amount DESC NULLS LAST) rn FROM product_sales) WHERE rn = 1
+  SELECT *, row_number() OVER (PARTITION BY sales_id ORDER BY recorded_at DESC NULLS LAST,
+         quantity DESC NULLS LAST, order_amount DESC NULLS LAST, product_id DESC NULLS LAST,
+         sale_date DESC NULLS LAST, customer_id DESC NULLS LAST, price DESC NULLS LAST,
+         quantity_sold DESC NULLS LAST) rn FROM product_sales) WHERE rn = 1
 """
 
 
