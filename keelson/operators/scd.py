@@ -22,15 +22,13 @@ history never takes part in it.
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelson.functions.text import row_hash
-from keelson.operators.keys import number_rows
-from keelson.sources.store import VersionedTable
+from keelson.sources.store import CommitLog
 from keelson.sources.tables import DIMENSION_SCHEMA, STAGING_SCHEMA, conform
 
 KEY = "employee_id"
@@ -119,103 +117,116 @@ def merge(dim: DataFrame, stage_clean: DataFrame, as_of: dt.datetime, reinsert:
     return history.select(*VERSION_COLUMNS).unionByName(rows.select(*VERSION_COLUMNS))
 
 
+# Every row a batch writes: versions (closed or current) and refused staged rows, with
+# the instant of the batch and, for refused rows, the reason.
+BATCH_ROW_SCHEMA = T.StructType(list(DIMENSION_SCHEMA.fields) + [
+    T.StructField("batch_ts", T.TimestampNTZType()),
+    T.StructField("reason", T.StringType()),
+])
+STORED_SCHEMA = T.StructType(list(BATCH_ROW_SCHEMA.fields) + [
+    T.StructField("batch_seq", T.IntegerType()),
+    T.StructField("kind", T.StringType()),
+])
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("batch_seq", T.IntegerType()),
+    T.StructField("batch_ts", T.TimestampNTZType()),
+    T.StructField("committed_at", T.TimestampNTZType()),
+])
+
+
 class DimensionLoader:
     """Incremental, restartable loader of a type 2 dimension in a shared folder.
 
     Layout under ``root``:
 
-    * ``current/`` a ``VersionedTable`` with the current versions; its commit log records
-      the last applied batch, so a restart resumes after it and a batch is never applied
-      twice;
-    * ``history/batch_seq=N/`` versions closed by batch N (append-only, one folder per
-      batch, rewritten whole if that batch is retried before its commit);
-    * ``quarantine/batch_seq=N/`` staged rows refused by batch N.
-
-    Each batch rewrites only the current versions; closed versions are written once.
-    Versions get a ``dim_id`` that grows with every batch, like an identity column.
+    * ``batches/batch_seq=N/kind=closed/`` versions that batch N closed (final history);
+    * ``batches/batch_seq=N/kind=current/`` the current versions after batch N;
+    * ``batches/batch_seq=N/kind=rejected/`` staged rows that batch N refused;
+    * ``_commits/`` one row per committed batch (sequence number and snapshot instant).
+
+    A batch is one job: the merge and the refusals are written together into the batch's
+    folder (replaced whole if an earlier attempt of the same batch failed), then one row
+    is appended to the commit log. Readers only see committed batches, a restart resumes
+    after the last commit, and a batch whose instant is not after it is skipped, so no
+    batch is ever applied twice. Closed versions are written once; each batch rewrites
+    only the current versions, reading them back from the files of the previous batch,
+    which also keeps every batch's plan short.
     """
 
     def __init__(self, spark: SparkSession, root: str, reinsert: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
         self.reinsert = reinsert
-        self.current = VersionedTable(spark, f"{self.root}/current", self._stored_schema())
-        self._cached_head: tuple | None = None
+        self.commits = CommitLog(spark, f"{self.root}/_commits", COMMIT_SCHEMA, "batch_seq")
+        self._last: dict | None = None
 
-    @staticmethod
-    def _stored_schema() -> T.StructType:
-        return T.StructType([T.StructField("dim_id", T.LongType())] + list(DIMENSION_SCHEMA.fields))
-
-    def _head(self) -> tuple | None:
-        if self._cached_head is None:
-            self._cached_head = self.current.latest()
-        return self._cached_head
+    @property
+    def batches_path(self) -> str:
+        return f"{self.root}/batches"
 
     def state(self) -> dict:
-        """Last committed batch: {"batch_seq", "batch_ts", "next_id"}."""
-        head = self._head()
-        if head is None:
-            return {"batch_seq": 0, "batch_ts": None, "next_id": 1}
-        return json.loads(head[2])
+        """The last committed batch: {"batch_seq", "batch_ts"} (sequence 0 before any)."""
+        if self._last is None:
+            self._last = self.commits.last() or {"batch_seq": 0, "batch_ts": None}
+        return self._last
 
     def declare(self) -> None:
-        """Create the empty dimension if it does not exist yet."""
-        if self._head() is None:
-            empty = self.spark.createDataFrame([], self._stored_schema())
-            label = json.dumps({"batch_seq": 0, "batch_ts": None, "next_id": 1})
-            self._cached_head = self.current.replace(empty, label)
+        """Create the empty dimension (commit 0) if it does not exist yet."""
+        if self.commits.last() is None:
+            self.commits.append({"batch_seq": 0, "batch_ts": None, "committed_at": dt.datetime.now()})
+        self._last = None
 
     def applied_through(self) -> dt.datetime | None:
-        ts = self.state()["batch_ts"]
-        return dt.datetime.fromisoformat(ts) if ts else None
+        return self.state()["batch_ts"]
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(STORED_SCHEMA).parquet(self.batches_path)
+
+    def _kind(self, kind: str, seq: int) -> DataFrame:
+        """Rows of ``kind`` written by batch ``seq`` (both are partition columns: pruned)."""
+        if seq == 0:
+            return self.spark.createDataFrame([], BATCH_ROW_SCHEMA)
+        return (self.spark.read.schema(BATCH_ROW_SCHEMA)
+                .parquet(f"{self.batches_path}/batch_seq={seq}/kind={kind}"))
 
     def apply(self, batch: DataFrame, as_of: dt.datetime) -> bool:
         """Apply one staged batch taken at ``as_of``; False if it was already applied."""
-        self.declare()
         state = self.state()
-        done = self.applied_through()
+        done = state["batch_ts"]
         if done is not None and as_of <= done:
             return False
         seq = state["batch_seq"] + 1
+        ts = F.lit(as_of).cast("timestamp_ntz")
         clean, rejected = clean_batch(conform(batch, STAGING_SCHEMA))
-        (rejected.withColumn("batch_ts", F.lit(as_of).cast("timestamp_ntz"))
-         .select(*QUARANTINE_SCHEMA.fieldNames())
-         .write.mode("overwrite").parquet(f"{self.root}/quarantine/batch_seq={seq}"))
-
-        head = self._head()
-        rows = _merge_rows(self.current.read(head), clean, as_of, self.reinsert, extra=("dim_id",))
-        rows = rows.checkpoint(eager=True)
-        (rows.where(F.col("_kind") == "closed").select("dim_id", *VERSION_COLUMNS)
-         .write.mode("overwrite").parquet(f"{self.root}/history/batch_seq={seq}"))
-        new = rows.where((F.col("_kind") == "current") & F.col("dim_id").isNull()).drop("dim_id")
-        new, inserted = number_rows(new, [KEY], name="dim_id", start=state["next_id"])
-        current = (rows.where((F.col("_kind") == "current") & F.col("dim_id").isNotNull())
-                   .select("dim_id", *VERSION_COLUMNS)
-                   .unionByName(new.select("dim_id", *VERSION_COLUMNS)))
-        label = {"batch_seq": seq, "batch_ts": as_of.isoformat(), "next_id": state["next_id"] + inserted}
-        self._cached_head = self.current.replace(current, json.dumps(label), head=head)
+        current = self._kind("current", state["batch_seq"]).select(*VERSION_COLUMNS)
+        versions = (_merge_rows(current, clean, as_of, self.reinsert)
+                    .withColumn("kind", F.when(F.col("_kind") == "closed", "closed").otherwise("current")))
+        refused = rejected.withColumn("kind", F.lit("rejected"))
+        rows = versions.unionByName(refused, allowMissingColumns=True).withColumn("batch_ts", ts)
+        (rows.select(*BATCH_ROW_SCHEMA.fieldNames(), "kind")
+         .write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("kind").parquet(f"{self.batches_path}/batch_seq={seq}"))
+        self.commits.append({"batch_seq": seq, "batch_ts": as_of, "committed_at": dt.datetime.now()})
+        self._last = {"batch_seq": seq, "batch_ts": as_of}
         return True
 
-    def read(self, with_id: bool = False) -> DataFrame:
+    def read(self) -> DataFrame:
         """The committed dimension: closed history plus the current versions."""
         seq = self.state()["batch_seq"]
-        cols = (("dim_id",) if with_id else ()) + VERSION_COLUMNS
-        current = self.current.read(self._head()).select(*cols)
-        try:
-            history = (self.spark.read.parquet(f"{self.root}/history")
-                       .where(F.col("batch_seq") <= seq).select(*cols))
-        except Exception:
-            return current
-        return history.unionByName(current)
+        if seq == 0:
+            return self.spark.createDataFrame([], DIMENSION_SCHEMA)
+        stored = self._stored()
+        wanted = (((F.col("kind") == "closed") & (F.col("batch_seq") <= seq))
+                  | ((F.col("kind") == "current") & (F.col("batch_seq") == seq)))
+        return stored.where(wanted).select(*VERSION_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        """Rows refused by committed batches."""
+        """Staged rows refused by committed batches, with their batch instant and reason."""
         seq = self.state()["batch_seq"]
-        try:
-            return (self.spark.read.parquet(f"{self.root}/quarantine")
-                    .where(F.col("batch_seq") <= seq))
-        except Exception:
+        if seq == 0:
             return self.spark.createDataFrame([], QUARANTINE_SCHEMA)
+        refused = self._stored().where((F.col("kind") == "rejected") & (F.col("batch_seq") <= seq))
+        return refused.select(*QUARANTINE_SCHEMA.fieldNames())
 
 
 def batch_instants(feed: DataFrame, ts_col: str = "snapshot_ts") -> list[dt.datetime]:

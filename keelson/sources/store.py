@@ -37,6 +37,35 @@ def create(spark: SparkSession, path: str, schema: T.StructType) -> None:
         spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
 
 
+class CommitLog:
+    """An append-only log of small commit records, kept as a parquet folder.
+
+    Each commit appends one file, so the log of a table loaded once a day stays a few
+    thousand rows. ``last()`` returns the newest record by ``order``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, order: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.order = order
+
+    def read(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(self.schema).parquet(self.path)
+        except Exception:
+            return self.spark.createDataFrame([], self.schema)
+
+    def last(self) -> dict | None:
+        row = self.read().orderBy(F.desc(self.order)).limit(1).collect()
+        return row[0].asDict() if row else None
+
+    def append(self, record: dict) -> None:
+        entry = self.spark.createDataFrame([tuple(record[f] for f in self.schema.fieldNames())],
+                                           self.schema)
+        entry.coalesce(1).write.mode("append").parquet(self.path)
+
+
 class VersionedTable:
     """A table whose contents are replaced as a whole, one committed version at a time."""
 
@@ -49,17 +78,18 @@ class VersionedTable:
     def log_path(self) -> str:
         return f"{self.root}/_log"
 
+    @property
+    def commits(self) -> CommitLog:
+        return CommitLog(self.spark, self.log_path, LOG_SCHEMA, "version")
+
     def log(self) -> DataFrame:
         """The commit log: one row per committed version."""
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+        return self.commits.read()
 
     def latest(self) -> tuple[int, str, str] | None:
         """(version, path, label) of the newest committed version, or None."""
-        row = self.log().orderBy(F.desc("version")).limit(1).collect()
-        return (row[0]["version"], row[0]["path"], row[0]["label"]) if row else None
+        row = self.commits.last()
+        return (row["version"], row["path"], row["label"]) if row else None
 
     def read(self, head: tuple | None = None) -> DataFrame:
         """Contents of the newest committed version (empty with the schema if none).
@@ -85,7 +115,6 @@ class VersionedTable:
         version = 1 if head is None else head[0] + 1
         path = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame(
-            [(version, path, label, dt.datetime.now())], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        self.commits.append({"version": version, "path": path, "label": label,
+                             "committed_at": dt.datetime.now()})
         return version, path, label

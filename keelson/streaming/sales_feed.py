@@ -1,19 +1,25 @@
 """Sale lines read as a stream: a latest-version table and daily product revenue kept current.
 
 Lines arrive in ``recorded_at`` order, re-sent or corrected under the same ``sales_id``
-and up to 60 days after their sale date. Each micro-batch is reduced to the newest
-version per ``sales_id`` and upserted into a target table partitioned by ``sale_date``:
-only the days the micro-batch touches are read, merged (newest version wins) and
-rewritten with dynamic partition overwrite. Late lines therefore land in their old day
-and no watermark ever drops them. Daily revenue is recomputed for exactly the touched
-days from the upserted lines, so corrections replace, never add.
-
-Both steps are idempotent (taking the newest version is order-independent and
-recomputing a day is deterministic), so replaying a micro-batch after a failure, or
-restarting from the checkpoint, counts no line twice. The stream's progress lives in its
-checkpoint folder. A sale line is assumed to keep its ``sale_date`` across versions
-(corrections change quantity and amount); the upsert looks for older versions only in
-the days of the new ones.
+and up to 60 days after their sale date, so no watermark may drop them. Each micro-batch
+is reduced to the newest version per ``sales_id`` and upserted into a target table
+partitioned by the month of ``sale_date``:
+
+* months where none of the micro-batch's ids exists yet only receive appended files;
+* months holding an older version of one of its ids are merged (newest version wins)
+  and rewritten with dynamic partition overwrite.
+
+Daily revenue is then recomputed for exactly the days the micro-batch touched, from the
+upserted lines of those days, and replaces those days in a small table partitioned by
+month. Corrections therefore replace, never add.
+
+Every step is idempotent (the newest version is order-independent, a replayed append
+turns its months into merged ones, a recomputed day is a function of the target), so a
+micro-batch replayed after a failure, or a restart from the checkpoint, loses and counts
+no line twice. Results that overwrite the partitions they were read from are first
+staged under the run folder and read back. A sale line is assumed to keep its
+``sale_date`` across versions (corrections change quantity and amount), so older
+versions are looked for only in the months of the new ones.
 """
 
 from __future__ import annotations
@@ -22,11 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.plans.sales import SALES_LATEST_VERSION_SQL, latest_versions
-from keelson.session import run_dir
+from keelson.session import remove_own_folder, run_dir
 from keelson.sources.tables import SCHEMAS
 
 SALES_SCHEMA = SCHEMAS["product_sales"]
 SALE_COLUMNS = SALES_SCHEMA.fieldNames()
+MONTH = "sale_month"
+DAILY_COLUMNS = ["product_id", "sale_date", "line_count", "revenue"]
 
 
 def table_stream(spark: SparkSession, source_dir: str, table: str,
@@ -39,12 +47,30 @@ def table_stream(spark: SparkSession, source_dir: str, table: str,
     return reader.parquet(source_dir)
 
 
-def _read_days(spark: SparkSession, path: str, days: list) -> DataFrame | None:
+def _read_months(spark: SparkSession, path: str, months: list) -> DataFrame | None:
+    """Rows of the month partitions ``months`` of a table written by this module, or None."""
     try:
-        table = spark.read.schema(SALES_SCHEMA).parquet(path)
+        table = spark.read.parquet(path)
     except Exception:
         return None
-    return table.where(F.col("sale_date").isin(days)).select(*SALE_COLUMNS)
+    return table.where(F.col(MONTH).isin(months))
+
+
+def _write_months(df: DataFrame, path: str, mode: str) -> None:
+    """Write partitioned by month, each file sorted by day (tight per-day statistics).
+
+    No shuffle: every task writes its own file per month it holds, so a month that takes
+    a third of the lines is still written by many tasks.
+    """
+    (df.sortWithinPartitions(MONTH, "sale_date")
+     .write.mode(mode).option("partitionOverwriteMode", "dynamic")
+     .partitionBy(MONTH).parquet(path))
+
+
+def _staged(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back: fixes the rows before their source is overwritten."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 class LatestSalesSink:
@@ -53,25 +79,44 @@ class LatestSalesSink:
     def __init__(self, root: str, daily: bool = False):
         self.target = f"{root}/product_sales"
         self.daily = f"{root}/daily_product_revenue" if daily else None
+        self.staging = f"{root}/_staging"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        newest = latest_versions(batch.select(*SALE_COLUMNS))
-        # One value per sale date in the micro-batch: bounded by the lateness window.
-        days = [r[0] for r in newest.select("sale_date").distinct().collect()]
-        if not days:
+        staging = f"{self.staging}/batch_id={batch_id}"
+        newest = _staged(latest_versions(batch.select(*SALE_COLUMNS))
+                         .withColumn(MONTH, F.trunc("sale_date", "month")), f"{staging}/newest")
+        # One value per month (day) in the micro-batch: bounded by the lateness window.
+        months = [r[0] for r in newest.select(MONTH).distinct().collect()]
+        if not months:
             return
-        existing = _read_days(spark, self.target, days)
-        merged = newest if existing is None else latest_versions(existing.unionByName(newest))
-        # Materialize before overwriting the very partitions the merge read from.
-        merged = merged.repartition("sale_date").checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("sale_date").parquet(self.target))
+        existing = _read_months(spark, self.target, months)
+        dirty = []
+        if existing is not None:
+            hits = existing.select("sales_id", MONTH).join(newest.select("sales_id"), "sales_id", "left_semi")
+            dirty = [r[0] for r in hits.select(MONTH).distinct().collect()]
+        if dirty:
+            in_dirty = F.col(MONTH).isin(dirty)
+            merged = latest_versions(existing.where(in_dirty).select(*SALE_COLUMNS, MONTH)
+                                     .unionByName(newest.where(in_dirty)))
+            _write_months(_staged(merged, f"{staging}/merged"), self.target, "overwrite")
+            fresh = newest.where(~in_dirty)
+        else:
+            fresh = newest
+        _write_months(fresh, self.target, "append")
         if self.daily:
-            lines = _read_days(spark, self.target, days)
-            (daily_revenue(lines).repartition("sale_date")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("sale_date").parquet(self.daily))
+            self._refresh_days(spark, newest, months, staging)
+        remove_own_folder(spark, staging)
+
+    def _refresh_days(self, spark: SparkSession, newest: DataFrame, months: list, staging: str) -> None:
+        days = [r[0] for r in newest.select("sale_date").distinct().collect()]
+        lines = _read_months(spark, self.target, months).where(F.col("sale_date").isin(days))
+        recomputed = daily_revenue(lines).withColumn(MONTH, F.trunc("sale_date", "month"))
+        current = _read_months(spark, self.daily, months)
+        if current is not None:
+            kept = current.where(~F.col("sale_date").isin(days)).select(*DAILY_COLUMNS, MONTH)
+            recomputed = _staged(kept.unionByName(recomputed), f"{staging}/daily")
+        _write_months(recomputed, self.daily, "overwrite")
 
 
 def daily_revenue(lines: DataFrame) -> DataFrame:
