@@ -183,11 +183,15 @@ class DimensionLoader:
         return self.spark.read.schema(STORED_SCHEMA).parquet(self.batches_path)
 
     def _kind(self, kind: str, seq: int) -> DataFrame:
-        """Rows of ``kind`` written by batch ``seq`` (both are partition columns: pruned)."""
+        """Rows of ``kind`` written by batch ``seq`` (both are partition columns: pruned).
+
+        A batch may write no rows of a kind (a close-only batch leaves no current version),
+        so the table root is read with a filter rather than the kind's folder by name.
+        """
         if seq == 0:
             return self.spark.createDataFrame([], BATCH_ROW_SCHEMA)
-        return (self.spark.read.schema(BATCH_ROW_SCHEMA)
-                .parquet(f"{self.batches_path}/batch_seq={seq}/kind={kind}"))
+        stored = self._stored().where((F.col("batch_seq") == seq) & (F.col("kind") == kind))
+        return stored.select(*BATCH_ROW_SCHEMA.fieldNames())
 
     def apply(self, batch: DataFrame, as_of: dt.datetime) -> bool:
         """Apply one staged batch taken at ``as_of``; False if it was already applied."""
