@@ -76,6 +76,19 @@ def scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return scd.merge(scd.initial_load(first, t1), second, t2, reinsert=True)
 
 
+def scd2_merge_literal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second snapshot merged as one MERGE statement does: a changed key is only closed.
+
+    Keys whose tracked columns changed end at the second snapshot and have no current
+    version until they are staged again; new keys are inserted.
+    """
+    feed = _feed(spark, data_dir)
+    t1, t2 = _first_batches(feed, 2)
+    first, _ = scd.clean_batch(_batch(feed, t1).select(*STAGING_COLUMNS))
+    second, _ = scd.clean_batch(_batch(feed, t2).select(*STAGING_COLUMNS))
+    return scd.merge(scd.initial_load(first, t1), second, t2, reinsert=False)
+
+
 # Dimension folders loaded in this application, per feed: reports on the dimension reuse
 # the committed load, and a second call only applies snapshots that arrived since.
 _LOADED: dict[tuple, str] = {}
@@ -227,6 +240,22 @@ _ALL_DIMENSION = _DIMENSION_CTE.format(batches="TRUE")
 EMPLOYEE_DIMENSION_LOAD_SQL = _ALL_DIMENSION + "SELECT * FROM dim"
 SCD2_MERGE_SQL = _DIMENSION_CTE.format(batches=_FIRST_BATCHES.format(n=2)) + "SELECT * FROM dim"
 SCD2_INITIAL_LOAD_SQL = _DIMENSION_CTE.format(batches=_FIRST_BATCHES.format(n=1)) + "SELECT * FROM dim"
+# The close-only merge of the second snapshot into the first, stated per key.
+SCD2_MERGE_LITERAL_SQL = _DIMENSION_CTE.format(batches="TRUE") + """,
+i AS (SELECT snapshot_ts, row_number() OVER (ORDER BY snapshot_ts) AS n
+      FROM (SELECT DISTINCT snapshot_ts FROM employee_snapshots)),
+b1 AS (SELECT h.* FROM h JOIN i ON h.snapshot_ts = i.snapshot_ts WHERE i.n = 1),
+b2 AS (SELECT h.* FROM h JOIN i ON h.snapshot_ts = i.snapshot_ts WHERE i.n = 2)
+SELECT b1.employee_id, b1.full_name, b1.department_id, b1.job_title, b1.salary, b1.row_hash,
+       b2.employee_id IS NULL OR b2.row_hash = b1.row_hash AS is_current,
+       b1.snapshot_ts AS start_date,
+       CASE WHEN b2.row_hash <> b1.row_hash THEN b2.snapshot_ts END AS end_date
+FROM b1 LEFT JOIN b2 ON b1.employee_id = b2.employee_id
+UNION ALL
+SELECT employee_id, full_name, department_id, job_title, salary, row_hash, TRUE,
+       snapshot_ts, CAST(NULL AS TIMESTAMP)
+FROM b2 WHERE employee_id NOT IN (SELECT employee_id FROM b1)
+"""
 SURROGATE_KEYS_SQL = _ALL_DIMENSION + """
 SELECT row_number() OVER (ORDER BY start_date, employee_id) AS dim_id, employee_id, start_date FROM dim
 """

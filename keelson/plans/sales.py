@@ -38,6 +38,14 @@ def _line_value() -> F.Column:
 
 # ---------------------------------------------------------------- lines as stored
 
+def sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale line and column as stored, read with the declared types."""
+    return _sales(spark, data_dir)
+
+
+SALE_LINES_SQL = "SELECT * FROM product_sales"
+
+
 PRICE_TIERS = [(1000, "High Value"), (500, "Medium Value")]  # lower bounds, highest first
 PRICE_TIER_DEFAULT = "Low Value"
 
