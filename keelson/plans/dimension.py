@@ -217,6 +217,20 @@ def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
+# Staged rows a load refuses: NULL ids, and every row of an id staged twice with
+# different values in one snapshot.
+QUARANTINED_ROWS_SQL = """
+WITH k AS (SELECT snapshot_ts, employee_id FROM (
+             SELECT DISTINCT snapshot_ts, employee_id, full_name, department_id, job_title, salary
+             FROM employee_snapshots WHERE employee_id IS NOT NULL)
+           GROUP BY 1, 2 HAVING count(*) > 1)
+SELECT snapshot_ts AS batch_ts, employee_id, full_name, department_id, job_title, salary, 'null key' AS reason
+FROM employee_snapshots WHERE employee_id IS NULL
+UNION ALL
+SELECT s.snapshot_ts, s.employee_id, s.full_name, s.department_id, s.job_title, s.salary, 'conflicting key'
+FROM employee_snapshots s JOIN k ON s.snapshot_ts = k.snapshot_ts AND s.employee_id = k.employee_id
+"""
+
 # The dimension stated declaratively: in each snapshot the clean rows (NULL ids dropped,
 # copies once, conflicting ids left out) are hashed; a version starts wherever a key's
 # hash differs from the one it had in its previous clean snapshot, and ends where the

@@ -232,6 +232,20 @@ def load_report(read: DataFrame, kept: DataFrame) -> DataFrame:
         n_read.alias("rows_read"), n_kept.alias("rows_kept"), (n_read - n_kept).alias("rows_dropped"))
 
 
+def sales_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed sale-line load's report: lines read, kept, and dropped as older versions or copies."""
+    sales = _sales(spark, data_dir)
+    return load_report(sales, latest_versions(sales))
+
+
+SALES_LOAD_REPORT_SQL = """
+SELECT count(*) AS rows_read, count(DISTINCT sales_id) + max(CASE WHEN sales_id IS NULL THEN 1 ELSE 0 END)
+       AS rows_kept,
+       count(*) - count(DISTINCT sales_id) - max(CASE WHEN sales_id IS NULL THEN 1 ELSE 0 END) AS rows_dropped
+FROM product_sales
+"""
+
+
 SALES_LATEST_VERSION_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY sales_id ORDER BY recorded_at DESC NULLS LAST,
