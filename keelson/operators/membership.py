@@ -2,7 +2,9 @@
 
 ``IN`` / ``EXISTS`` become left-semi joins and ``NOT EXISTS`` / ``LEFT JOIN ... IS NULL``
 become left-anti joins, which never multiply rows and let Spark broadcast or shuffle
-only the key column of the other side.
+only the key column of the other side. That column is reduced to distinct values first:
+a map-side partial aggregate that collapses a hot key (one customer holding a third of
+the orders) on every task, and whose hash partitioning the join then reuses.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 def with_match(df: DataFrame, other: DataFrame, key: str, other_key: str | None = None) -> DataFrame:
     """Rows of ``df`` whose ``key`` equals some ``other_key`` of ``other`` (NULL never matches)."""
-    keys = other.select(F.col(other_key or key).alias("_k")).where(F.col("_k").isNotNull())
+    keys = other.select(F.col(other_key or key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
     return df.join(keys, df[key] == keys["_k"], "left_semi")
 
 
@@ -25,7 +27,7 @@ def without_match(df: DataFrame, other: DataFrame, key: str, other_key: str | No
     key, and rows with a NULL ``key`` never qualify when ``other`` is not empty.
     """
     okey = other_key or key
-    keys = other.select(F.col(okey).alias("_k")).where(F.col("_k").isNotNull())
+    keys = other.select(F.col(okey).alias("_k")).where(F.col("_k").isNotNull()).distinct()
     unmatched = df.join(keys, df[key] == keys["_k"], "left_anti")
     if not null_aware:
         return unmatched

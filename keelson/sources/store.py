@@ -29,6 +29,17 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` (a folder of this run in the shared folder) and read it back.
+
+    For rows that must outlive the files they were computed from, such as partitions
+    about to be overwritten by their own merge; the result survives the loss of
+    executors, and retried tasks read the same rows.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def create(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Declare an empty parquet table at ``path`` unless files already exist there."""
     try:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from keelson.plans.sales import SALES_LATEST_VERSION_SQL, latest_versions
 from keelson.session import remove_own_folder, run_dir
+from keelson.sources.store import materialize
 from keelson.sources.tables import SCHEMAS
 
 SALES_SCHEMA = SCHEMAS["product_sales"]
@@ -68,9 +69,8 @@ def _write_months(df: DataFrame, path: str, mode: str) -> None:
 
 
 def _staged(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and read it back: fixes the rows before their source is overwritten."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Fix the rows in ``path`` before the partitions they were read from are overwritten."""
+    return materialize(df, path)
 
 
 class LatestSalesSink:
