@@ -77,14 +77,18 @@ def latest_per_key(df: DataFrame, key, order: list[str]) -> DataFrame:
             .select(*df.columns))
 
 
-def last_two_difference(df: DataFrame, key: str, order: list[Column], value: str,
+def last_two_difference(df: DataFrame, key: str, order: list[str], value: str,
                         name: str) -> DataFrame:
-    """Per key with at least two rows: value of the first row minus that of the second in ``order``."""
-    w = Window.partitionBy(key).orderBy(*order)
-    numbered = df.select(key, value, F.row_number().over(w).alias("_rn"))
-    top2 = numbered.where(F.col("_rn") <= 2)
-    pair = top2.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max(F.when(F.col("_rn") == 1, F.col(value))).alias("_first"),
-        F.max(F.when(F.col("_rn") == 2, F.col(value))).alias("_second"))
-    return pair.where(F.col("_n") == 2).select(key, (F.col("_first") - F.col("_second")).alias(name))
+    """Per key with at least two rows: ``value`` of its largest row by ``order`` minus that
+    of its second largest (``order`` must tell a key's rows apart; NULL values give NULL).
+
+    Two aggregates and one join on the key instead of a window: the newest row per key,
+    then the newest row below it. Both aggregates are reduced on the map side, and the
+    join meets one row per key, so a key holding a third of the rows is split across
+    tasks rather than sorted in one.
+    """
+    rows = df.select(key, F.struct(*order).alias("_o"), F.col(value).alias("_v"))
+    first = rows.groupBy(key).agg(F.max(F.struct("_o", "_v")).alias("_first"))
+    below = rows.join(first, key).where(F.col("_o") < F.col("_first._o"))
+    second = below.groupBy(key).agg(F.max(F.struct("_o", "_v")).alias("_second"))
+    return first.join(second, key).select(key, (F.col("_first._v") - F.col("_second._v")).alias(name))

@@ -168,3 +168,21 @@ def test_rounding_is_half_away_from_zero(spark, numer, denom, expected):
     df = spark.createDataFrame([(numer, denom)], "n int, d int")
     out = df.select(numeric.rounded_ratio(F.col("n"), F.col("d"), 2, "decimal(38,2)").alias("r")).first().r
     assert out == Decimal(expected)
+
+
+def test_last_two_difference_matches_brute_force(spark):
+    rng = random.Random(11)
+    rows = []
+    for i in range(400):
+        key = 1 if i % 3 else rng.randint(2, 40)  # key 1 holds two thirds of the rows
+        rows.append((key, dt.date(2024, 1, 1) + dt.timedelta(days=rng.randint(0, 9)), i,
+                     rng.choice([None, 1, 50, 100])))
+    df = spark.createDataFrame(rows, "k bigint, d date, id bigint, score int")
+    got = {r.k: r.diff for r in ranking.last_two_difference(df, "k", ["d", "id"], "score", "diff").collect()}
+    expected = {}
+    for key in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]), reverse=True)
+        if len(mine) >= 2:
+            a, b = mine[0][3], mine[1][3]
+            expected[key] = None if a is None or b is None else a - b
+    assert got == expected
