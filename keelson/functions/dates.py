@@ -21,6 +21,17 @@ from pyspark.sql import functions as F
 DEFAULT_AS_OF = dt.datetime(2025, 6, 15, 12, 0, 0)
 
 
+def wall_clock(ts: dt.datetime | None) -> Column:
+    """A ``timestamp_ntz`` literal holding ``ts``'s wall-clock value, whatever the session zone.
+
+    ``F.lit`` of a datetime makes a zoned timestamp, which a cast to ``timestamp_ntz``
+    shifts by the session's offset; going through the ISO text never shifts.
+    """
+    if ts is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def add_months(ts: dt.datetime, months: int) -> dt.datetime:
     """Shift an instant by calendar months, clamping the day to the month's end."""
     total = ts.year * 12 + (ts.month - 1) + months

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keelson.functions.dates import wall_clock
 from keelson.functions.text import row_hash
 from keelson.sources.store import CommitLog
 from keelson.sources.tables import DIMENSION_SCHEMA, STAGING_SCHEMA, conform
@@ -69,7 +70,7 @@ def initial_load(stage_clean: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Every clean staged row becomes a current version starting at ``as_of``."""
     return (with_row_hash(stage_clean)
             .withColumn("is_current", F.lit(True))
-            .withColumn("start_date", F.lit(as_of).cast("timestamp_ntz"))
+            .withColumn("start_date", wall_clock(as_of))
             .withColumn("end_date", F.lit(None).cast("timestamp_ntz"))
             .select(*VERSION_COLUMNS))
 
@@ -81,7 +82,7 @@ def _merge_rows(current: DataFrame, stage_clean: DataFrame, as_of: dt.datetime,
     ``current`` holds only current versions (one per key). ``extra`` names additional
     columns of ``current`` carried through (NULL on inserted rows).
     """
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = wall_clock(as_of)
     c = current.select(*[F.col(x).alias(f"c_{x}") for x in VERSION_COLUMNS + extra])
     s = with_row_hash(stage_clean).select(*[F.col(x).alias(f"s_{x}") for x in STAGED + ("row_hash",)])
     j = c.join(s, F.col(f"c_{KEY}") == F.col(f"s_{KEY}"), "full_outer")
@@ -200,7 +201,7 @@ class DimensionLoader:
         if done is not None and as_of <= done:
             return False
         seq = state["batch_seq"] + 1
-        ts = F.lit(as_of).cast("timestamp_ntz")
+        ts = wall_clock(as_of)
         clean, rejected = clean_batch(conform(batch, STAGING_SCHEMA))
         current = self._kind("current", state["batch_seq"]).select(*VERSION_COLUMNS)
         versions = (_merge_rows(current, clean, as_of, self.reinsert)
@@ -241,5 +242,5 @@ def batch_instants(feed: DataFrame, ts_col: str = "snapshot_ts") -> list[dt.date
 def load_feed(loader: DimensionLoader, feed: DataFrame, ts_col: str = "snapshot_ts") -> DimensionLoader:
     """Apply every snapshot of ``feed`` in time order, skipping those already applied."""
     for ts in batch_instants(feed, ts_col):
-        loader.apply(feed.where(F.col(ts_col) == F.lit(ts).cast("timestamp_ntz")), ts)
+        loader.apply(feed.where(F.col(ts_col) == wall_clock(ts)), ts)
     return loader

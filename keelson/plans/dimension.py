@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keelson.functions.dates import wall_clock
 from keelson.operators import scd
 from keelson.operators.keys import with_row_numbers
 from keelson.session import run_dir
@@ -32,7 +33,7 @@ def _first_batches(feed: DataFrame, n: int) -> list[dt.datetime]:
 
 
 def _batch(feed: DataFrame, ts: dt.datetime) -> DataFrame:
-    return feed.where(F.col("snapshot_ts") == F.lit(ts).cast("timestamp_ntz"))
+    return feed.where(F.col("snapshot_ts") == wall_clock(ts))
 
 
 def _newest_snapshot(feed: DataFrame) -> DataFrame:
@@ -185,7 +186,7 @@ def headcount_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     loader = load_dimension(spark, data_dir)
     instants = scd.batch_instants(feed)
     dim = loader.read().select("department_id", "start_date", "end_date")
-    all_ts = F.array(*[F.lit(t).cast("timestamp_ntz") for t in instants])
+    all_ts = F.array(*[wall_clock(t) for t in instants])
     covered = F.filter(all_ts, lambda t: (t >= F.col("start_date")) &
                        (F.col("end_date").isNull() | (t < F.col("end_date"))))
     return (dim.select("department_id", F.explode(covered).alias("snapshot_ts"))

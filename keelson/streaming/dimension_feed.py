@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.functions.dates import wall_clock
 from keelson.operators.scd import DimensionLoader, batch_instants
 from keelson.session import run_dir
 from keelson.sources.tables import SCHEMAS
@@ -43,11 +44,11 @@ class SnapshotFeedSink:
             return 0
         done = self.loader.applied_through()
         pending = landed if done is None else landed.where(
-            F.col("snapshot_ts") > F.lit(done).cast("timestamp_ntz"))
+            F.col("snapshot_ts") > wall_clock(done))
         instants = batch_instants(pending)
         ready = instants if final else instants[:-1]
         for ts in ready:
-            self.loader.apply(pending.where(F.col("snapshot_ts") == F.lit(ts).cast("timestamp_ntz")), ts)
+            self.loader.apply(pending.where(F.col("snapshot_ts") == wall_clock(ts)), ts)
         return len(ready)
 
 
