@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,23 +47,27 @@ def with_row_hash(df: DataFrame, tracked=TRACKED, name: str = "row_hash") -> Dat
     return df.withColumn(name, row_hash(*tracked))
 
 
-def clean_batch(stage: DataFrame, key: str = KEY, columns=STAGED) -> tuple[DataFrame, DataFrame]:
-    """Split one staged batch into (clean rows, rejected rows with a ``reason``).
+def clean_batch(stage: DataFrame, key: str = KEY, columns=STAGED,
+                batch: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split staged rows into (clean rows, rejected rows with a ``reason``).
 
     NULL keys are rejected; identical rows count once; a key staged with two different
     rows is rejected entirely. One aggregation per key decides both: the smallest and the
-    largest row of a key are equal exactly when all its rows are identical.
+    largest row of a key are equal exactly when all its rows are identical. With
+    ``batch`` naming a column, rows are cleaned per (batch, key) and the column is kept.
     """
-    values = [c for c in columns if c != key]
+    group = ([batch] if batch else []) + [key]
+    values = [c for c in columns if c not in group]
     row = F.struct(*[F.col(c) for c in values])
     per_key = (stage.where(F.col(key).isNotNull())
-               .groupBy(key).agg(F.min(row).alias("lo"), F.max(row).alias("hi")))
-    clean = per_key.where(F.col("lo").eqNullSafe(F.col("hi"))).select(key, "lo.*")
-    conflicting = per_key.where(~F.col("lo").eqNullSafe(F.col("hi"))).select(key)
+               .groupBy(*group).agg(F.min(row).alias("lo"), F.max(row).alias("hi")))
+    clean = per_key.where(F.col("lo").eqNullSafe(F.col("hi"))).select(*group, "lo.*")
+    conflicting = per_key.where(~F.col("lo").eqNullSafe(F.col("hi"))).select(*group)
     rejected = (stage.where(F.col(key).isNull()).withColumn("reason", F.lit("null key"))
-                .unionByName(stage.join(conflicting, key, "left_semi")
+                .unionByName(stage.join(conflicting, group, "left_semi")
                              .withColumn("reason", F.lit("conflicting key"))))
-    return clean.select(*columns), rejected
+    kept = ([batch] if batch else []) + [c for c in columns if c != batch]
+    return clean.select(*kept), rejected
 
 
 def initial_load(stage_clean: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -215,6 +219,68 @@ class DimensionLoader:
         self._last = {"batch_seq": seq, "batch_ts": as_of}
         return True
 
+    def apply_all(self, feed: DataFrame, ts_col: str = "snapshot_ts") -> int:
+        """Apply every batch of ``feed`` after the last commit, in time order; returns how many.
+
+        With ``reinsert`` all pending batches are computed in one job, set-based: each
+        key's clean staged rows, after its current version, start a new version wherever
+        the hash differs from the key's previous staged hash, and a version ends where
+        the key's next one starts. The job writes the same per-batch folders as applying
+        the batches one by one, then one commit row per batch is appended, so readers
+        and restarts see the same states. One shuffle on the key serves all batches
+        instead of one full outer join per batch. The close-only merge depends on the
+        order of its own closings and is applied batch by batch.
+        """
+        state = self.state()
+        done = state["batch_ts"]
+        pending = feed if done is None else feed.where(F.col(ts_col) > wall_clock(done))
+        instants = batch_instants(pending, ts_col)
+        if not self.reinsert or len(instants) < 2:
+            for ts in instants:
+                self.apply(pending.where(F.col(ts_col) == wall_clock(ts)), ts)
+            return len(instants)
+        seqs = {ts: state["batch_seq"] + i + 1 for i, ts in enumerate(instants)}
+        staged = pending.select(F.col(ts_col).alias("_ts"), *[F.col(c) for c in STAGED])
+        clean, rejected = clean_batch(staged, batch="_ts")
+        seed = (self._kind("current", state["batch_seq"])
+                .select(F.col("start_date").alias("_ts"), *STAGED, "row_hash"))
+        rows = seed.unionByName(with_row_hash(clean).select("_ts", *STAGED, "row_hash"))
+        by_key = Window.partitionBy(KEY).orderBy("_ts")
+        starts = (rows.withColumn("_prev", F.lag("row_hash").over(by_key))
+                  .where(~F.col("_prev").eqNullSafe(F.col("row_hash"))).drop("_prev"))
+        versions = starts.select(*STAGED, "row_hash", F.col("_ts").alias("start_date"),
+                                 F.lead("_ts").over(by_key).alias("end_date"))
+        marks = F.array(*[F.struct(F.lit(n).alias("seq"), wall_clock(ts).alias("ts"))
+                          for ts, n in seqs.items()])
+        end = F.col("end_date")
+        current_in = F.filter(marks, lambda b: (b["ts"] >= F.col("start_date")) & (end.isNull() | (b["ts"] < end)))
+        closed_in = F.filter(marks, lambda b: b["ts"] == end)
+        as_current = versions.select(*STAGED, "row_hash", F.explode(current_in).alias("_b"), "start_date") \
+            .select(*STAGED, "row_hash", F.lit(True).alias("is_current"), "start_date",
+                    F.lit(None).cast("timestamp_ntz").alias("end_date"),
+                    F.col("_b.ts").alias("batch_ts"), F.col("_b.seq").alias("batch_seq"),
+                    F.lit("current").alias("kind"))
+        as_closed = versions.select(*STAGED, "row_hash", "start_date", "end_date",
+                                    F.explode(closed_in).alias("_b")) \
+            .select(*STAGED, "row_hash", F.lit(False).alias("is_current"), "start_date", "end_date",
+                    F.col("_b.ts").alias("batch_ts"), F.col("_b.seq").alias("batch_seq"),
+                    F.lit("closed").alias("kind"))
+        seq_of = F.create_map(*[x for ts, n in seqs.items() for x in (wall_clock(ts), F.lit(n))])
+        refused = (rejected.select(*STAGED, "reason", F.col("_ts").alias("batch_ts"))
+                   .withColumn("batch_seq", F.element_at(seq_of, F.col("batch_ts")))
+                   .withColumn("kind", F.lit("rejected")))
+        out = as_current.unionByName(as_closed, allowMissingColumns=True) \
+            .unionByName(refused, allowMissingColumns=True)
+        (out.select(*BATCH_ROW_SCHEMA.fieldNames(), F.col("batch_seq").cast("int"), "kind")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_seq", "kind").parquet(self.batches_path))
+        now = dt.datetime.now()
+        self.commits.append_all([{"batch_seq": n, "batch_ts": ts, "committed_at": now}
+                                 for ts, n in seqs.items()])
+        last = instants[-1]
+        self._last = {"batch_seq": seqs[last], "batch_ts": last}
+        return len(instants)
+
     def read(self) -> DataFrame:
         """The committed dimension: closed history plus the current versions."""
         seq = self.state()["batch_seq"]
@@ -241,6 +307,5 @@ def batch_instants(feed: DataFrame, ts_col: str = "snapshot_ts") -> list[dt.date
 
 def load_feed(loader: DimensionLoader, feed: DataFrame, ts_col: str = "snapshot_ts") -> DimensionLoader:
     """Apply every snapshot of ``feed`` in time order, skipping those already applied."""
-    for ts in batch_instants(feed, ts_col):
-        loader.apply(feed.where(F.col(ts_col) == wall_clock(ts)), ts)
+    loader.apply_all(feed, ts_col)
     return loader

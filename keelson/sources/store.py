@@ -72,9 +72,12 @@ class CommitLog:
         return row[0].asDict() if row else None
 
     def append(self, record: dict) -> None:
-        entry = self.spark.createDataFrame([tuple(record[f] for f in self.schema.fieldNames())],
-                                           self.schema)
-        entry.coalesce(1).write.mode("append").parquet(self.path)
+        self.append_all([record])
+
+    def append_all(self, records: list[dict]) -> None:
+        """Append several records as one file (they commit together)."""
+        rows = [tuple(r[f] for f in self.schema.fieldNames()) for r in records]
+        self.spark.createDataFrame(rows, self.schema).coalesce(1).write.mode("append").parquet(self.path)
 
 
 class VersionedTable:

@@ -46,10 +46,11 @@ class SnapshotFeedSink:
         pending = landed if done is None else landed.where(
             F.col("snapshot_ts") > wall_clock(done))
         instants = batch_instants(pending)
-        ready = instants if final else instants[:-1]
-        for ts in ready:
-            self.loader.apply(pending.where(F.col("snapshot_ts") == wall_clock(ts)), ts)
-        return len(ready)
+        if not final:
+            if len(instants) < 2:
+                return 0
+            pending = pending.where(F.col("snapshot_ts") < wall_clock(instants[-1]))
+        return self.loader.apply_all(pending)
 
 
 def run_snapshot_feed(spark: SparkSession, source_dir: str, root: str, reinsert: bool = True,

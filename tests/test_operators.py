@@ -186,3 +186,28 @@ def test_last_two_difference_matches_brute_force(spark):
             a, b = mine[0][3], mine[1][3]
             expected[key] = None if a is None or b is None else a - b
     assert got == expected
+
+
+def test_set_based_load_equals_batch_by_batch(spark):
+    batches = [
+        (T1, [(1, "Ann", 10, "Analyst", "100.00"), (2, "Bo", 10, "Analyst", "100.00"),
+              (2, "Bo", 10, "Analyst", "300.00"), (None, "x", 1, "y", "1.00")]),
+        (T2, [(1, "Ann", 10, "Analyst", "150.00"), (2, "Bo", 10, "Analyst", "100.00"),
+              (3, "Cy", None, None, None)]),
+        (T3, [(1, "Ann", 10, "Analyst", "100.00"), (3, "Cy", None, "Clerk", None)]),
+        (dt.datetime(2025, 4, 1, 6), [(1, "Ann", 10, "Analyst", "100.00"), (2, "Bo", 20, "Lead", "100.00")]),
+    ]
+    one_by_one = _load(spark, batches)
+    feed = None
+    for ts, rows in batches:
+        part = _stage(spark, rows).withColumn("snapshot_ts", F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz"))
+        feed = part if feed is None else feed.unionByName(part)
+    together = scd.DimensionLoader(spark, run_dir(spark, "dimension_test"))
+    together.declare()
+    assert together.apply_all(feed.where(F.col("snapshot_ts") <= F.lit("2025-01-01 06:00:00").cast("timestamp_ntz"))) == 1
+    assert together.apply_all(feed) == 3  # resumes after the first batch
+    assert together.apply_all(feed) == 0
+    assert _versions(together) == _versions(one_by_one)
+    refused = sorted((r.batch_ts, r.employee_id or 0, r.reason) for r in together.quarantine().collect())
+    assert refused == sorted((r.batch_ts, r.employee_id or 0, r.reason) for r in one_by_one.quarantine().collect())
+    assert together.state()["batch_seq"] == 4
