@@ -14,9 +14,11 @@ version and
   time it is staged, which is what a single ``MERGE ... WHEN MATCHED THEN UPDATE`` /
   ``WHEN NOT MATCHED THEN INSERT`` statement does.
 
-Keys that are not staged keep their current version. The comparison is one full outer
-join between the current versions and the cleaned batch, shuffled on the key; closed
-history never takes part in it.
+Keys that are not staged keep their current version. One batch is applied by a full
+outer join between the current versions and the cleaned batch, shuffled on the key;
+closed history never takes part in it. Several pending batches of the documented merge
+are applied together by ``DimensionLoader.apply_all``: one shuffle on the key, and a
+window over each key's few staged rows marks where its versions start.
 """
 
 from __future__ import annotations
@@ -253,24 +255,25 @@ class DimensionLoader:
         marks = F.array(*[F.struct(F.lit(n).alias("seq"), wall_clock(ts).alias("ts"))
                           for ts, n in seqs.items()])
         end = F.col("end_date")
-        current_in = F.filter(marks, lambda b: (b["ts"] >= F.col("start_date")) & (end.isNull() | (b["ts"] < end)))
-        closed_in = F.filter(marks, lambda b: b["ts"] == end)
-        as_current = versions.select(*STAGED, "row_hash", F.explode(current_in).alias("_b"), "start_date") \
-            .select(*STAGED, "row_hash", F.lit(True).alias("is_current"), "start_date",
-                    F.lit(None).cast("timestamp_ntz").alias("end_date"),
-                    F.col("_b.ts").alias("batch_ts"), F.col("_b.seq").alias("batch_seq"),
-                    F.lit("current").alias("kind"))
-        as_closed = versions.select(*STAGED, "row_hash", "start_date", "end_date",
-                                    F.explode(closed_in).alias("_b")) \
-            .select(*STAGED, "row_hash", F.lit(False).alias("is_current"), "start_date", "end_date",
-                    F.col("_b.ts").alias("batch_ts"), F.col("_b.seq").alias("batch_seq"),
-                    F.lit("closed").alias("kind"))
+        # Per version, the batches after which it is current and the one that closes it.
+        current_in = F.transform(
+            F.filter(marks, lambda b: (b["ts"] >= F.col("start_date")) & (end.isNull() | (b["ts"] < end))),
+            lambda b: F.struct(b["seq"].alias("seq"), b["ts"].alias("ts"), F.lit("current").alias("kind")))
+        closed_in = F.transform(
+            F.filter(marks, lambda b: b["ts"] == end),
+            lambda b: F.struct(b["seq"].alias("seq"), b["ts"].alias("ts"), F.lit("closed").alias("kind")))
+        placed = versions.select(*STAGED, "row_hash", "start_date", "end_date",
+                                 F.explode(F.concat(current_in, closed_in)).alias("_b"))
+        is_current = F.col("_b.kind") == "current"
+        as_versions = placed.select(
+            *STAGED, "row_hash", is_current.alias("is_current"), "start_date",
+            F.when(~is_current, F.col("end_date")).alias("end_date"),
+            F.col("_b.ts").alias("batch_ts"), F.col("_b.seq").alias("batch_seq"), F.col("_b.kind").alias("kind"))
         seq_of = F.create_map(*[x for ts, n in seqs.items() for x in (wall_clock(ts), F.lit(n))])
         refused = (rejected.select(*STAGED, "reason", F.col("_ts").alias("batch_ts"))
                    .withColumn("batch_seq", F.element_at(seq_of, F.col("batch_ts")))
                    .withColumn("kind", F.lit("rejected")))
-        out = as_current.unionByName(as_closed, allowMissingColumns=True) \
-            .unionByName(refused, allowMissingColumns=True)
+        out = as_versions.unionByName(refused, allowMissingColumns=True)
         (out.select(*BATCH_ROW_SCHEMA.fieldNames(), F.col("batch_seq").cast("int"), "kind")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_seq", "kind").parquet(self.batches_path))
