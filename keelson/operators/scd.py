@@ -224,34 +224,26 @@ class DimensionLoader:
     def apply_all(self, feed: DataFrame, ts_col: str = "snapshot_ts") -> int:
         """Apply every batch of ``feed`` after the last commit, in time order; returns how many.
 
-        With ``reinsert`` all pending batches are computed in one job, set-based: each
-        key's clean staged rows, after its current version, start a new version wherever
-        the hash differs from the key's previous staged hash, and a version ends where
-        the key's next one starts. The job writes the same per-batch folders as applying
-        the batches one by one, then one commit row per batch is appended, so readers
-        and restarts see the same states. One shuffle on the key serves all batches
-        instead of one full outer join per batch. The close-only merge depends on the
-        order of its own closings and is applied batch by batch.
+        All pending batches are computed in one job, set-based, from each key's current
+        version followed by its clean staged rows in time order (at most one per batch).
+        The job writes the same per-batch folders as applying the batches one by one,
+        then one commit row per batch is appended, so readers and restarts see the same
+        states. One shuffle on the key serves all batches instead of one full outer join
+        per batch.
         """
         state = self.state()
         done = state["batch_ts"]
         pending = feed if done is None else feed.where(F.col(ts_col) > wall_clock(done))
         instants = batch_instants(pending, ts_col)
-        if not self.reinsert or len(instants) < 2:
-            for ts in instants:
-                self.apply(pending.where(F.col(ts_col) == wall_clock(ts)), ts)
-            return len(instants)
+        if not instants:
+            return 0
         seqs = {ts: state["batch_seq"] + i + 1 for i, ts in enumerate(instants)}
         staged = pending.select(F.col(ts_col).alias("_ts"), *[F.col(c) for c in STAGED])
         clean, rejected = clean_batch(staged, batch="_ts")
         seed = (self._kind("current", state["batch_seq"])
                 .select(F.col("start_date").alias("_ts"), *STAGED, "row_hash"))
         rows = seed.unionByName(with_row_hash(clean).select("_ts", *STAGED, "row_hash"))
-        by_key = Window.partitionBy(KEY).orderBy("_ts")
-        starts = (rows.withColumn("_prev", F.lag("row_hash").over(by_key))
-                  .where(~F.col("_prev").eqNullSafe(F.col("row_hash"))).drop("_prev"))
-        versions = starts.select(*STAGED, "row_hash", F.col("_ts").alias("start_date"),
-                                 F.lead("_ts").over(by_key).alias("end_date"))
+        versions = _versions_from_changes(rows) if self.reinsert else _versions_close_only(rows)
         marks = F.array(*[F.struct(F.lit(n).alias("seq"), wall_clock(ts).alias("ts"))
                           for ts, n in seqs.items()])
         end = F.col("end_date")
@@ -303,6 +295,63 @@ class DimensionLoader:
         return refused.select(*QUARANTINE_SCHEMA.fieldNames())
 
 
+def _versions_from_changes(rows: DataFrame) -> DataFrame:
+    """Versions of the documented merge from (``_ts``, staged columns, row_hash) rows.
+
+    A version starts wherever a key's hash differs from its previous row's and ends where
+    the key's next version starts: two windows over each key's few rows.
+    """
+    by_key = Window.partitionBy(KEY).orderBy("_ts")
+    starts = (rows.withColumn("_prev", F.lag("row_hash").over(by_key))
+              .where(~F.col("_prev").eqNullSafe(F.col("row_hash"))).drop("_prev"))
+    return starts.select(*STAGED, "row_hash", F.col("_ts").alias("start_date"),
+                         F.lead("_ts").over(by_key).alias("end_date"))
+
+
+def _versions_close_only(rows: DataFrame) -> DataFrame:
+    """Versions of the close-only merge from (``_ts``, staged columns, row_hash) rows.
+
+    Per key, its rows in time order are folded with ``aggregate``: an open version stays
+    open on an equal hash and is closed on a different one; a closed key opens a version
+    with its next row. The list folded holds one row per batch of the key (bounded by the
+    number of batches, never by the data), and the fold runs inside the JVM.
+    """
+    values = [c for c in STAGED if c != KEY]
+    types = {f.name: f.dataType.simpleString() for f in STAGING_SCHEMA.fields}
+    version_type = ("struct<" + ",".join(f"{c}:{types[c]}" for c in values)
+                    + ",row_hash:string,start_date:timestamp_ntz,end_date:timestamp_ntz>")
+    ordered = rows.groupBy(KEY).agg(
+        F.sort_array(F.collect_list(F.struct("_ts", "row_hash", *values))).alias("_rows"))
+
+    def version(acc, end):
+        return F.struct(*[acc[c].alias(c) for c in values], acc["row_hash"].alias("row_hash"),
+                        acc["start"].alias("start_date"), end.cast("timestamp_ntz").alias("end_date"))
+
+    start = F.struct(F.lit(False).alias("open"), F.lit(None).cast("string").alias("row_hash"),
+                     F.lit(None).cast("timestamp_ntz").alias("start"),
+                     *[F.lit(None).cast(types[c]).alias(c) for c in values],
+                     F.array().cast(f"array<{version_type}>").alias("out"))
+
+    def step(acc, row):
+        change = acc["open"] & (acc["row_hash"] != row["row_hash"])
+        opening = ~acc["open"]
+        return F.struct(
+            (~change).alias("open"),
+            F.when(opening, row["row_hash"]).otherwise(acc["row_hash"]).alias("row_hash"),
+            F.when(opening, row["_ts"]).otherwise(acc["start"]).alias("start"),
+            *[F.when(opening, row[c]).otherwise(acc[c]).alias(c) for c in values],
+            F.when(change, F.array_append(acc["out"], version(acc, row["_ts"])))
+            .otherwise(acc["out"]).alias("out"))
+
+    def finish(acc):
+        return F.when(acc["open"], F.array_append(acc["out"], version(acc, F.lit(None)))) \
+            .otherwise(acc["out"])
+
+    folded = ordered.select(KEY, F.explode(F.aggregate("_rows", start, step, finish)).alias("_v"))
+    return folded.select(KEY, *[F.col(f"_v.{c}").alias(c) for c in values], "_v.row_hash",
+                         "_v.start_date", "_v.end_date").select(*STAGED, "row_hash", "start_date", "end_date")
+
+
 def batch_instants(feed: DataFrame, ts_col: str = "snapshot_ts") -> list[dt.datetime]:
     """Distinct batch instants of a snapshot feed, in time order (one value per batch)."""
     return [r[0] for r in feed.select(ts_col).distinct().orderBy(ts_col).collect()]

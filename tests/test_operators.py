@@ -188,7 +188,8 @@ def test_last_two_difference_matches_brute_force(spark):
     assert got == expected
 
 
-def test_set_based_load_equals_batch_by_batch(spark):
+@pytest.mark.parametrize("reinsert", [True, False])
+def test_set_based_load_equals_batch_by_batch(spark, reinsert):
     batches = [
         (T1, [(1, "Ann", 10, "Analyst", "100.00"), (2, "Bo", 10, "Analyst", "100.00"),
               (2, "Bo", 10, "Analyst", "300.00"), (None, "x", 1, "y", "1.00")]),
@@ -197,12 +198,12 @@ def test_set_based_load_equals_batch_by_batch(spark):
         (T3, [(1, "Ann", 10, "Analyst", "100.00"), (3, "Cy", None, "Clerk", None)]),
         (dt.datetime(2025, 4, 1, 6), [(1, "Ann", 10, "Analyst", "100.00"), (2, "Bo", 20, "Lead", "100.00")]),
     ]
-    one_by_one = _load(spark, batches)
+    one_by_one = _load(spark, batches, reinsert)
     feed = None
     for ts, rows in batches:
         part = _stage(spark, rows).withColumn("snapshot_ts", F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz"))
         feed = part if feed is None else feed.unionByName(part)
-    together = scd.DimensionLoader(spark, run_dir(spark, "dimension_test"))
+    together = scd.DimensionLoader(spark, run_dir(spark, "dimension_test"), reinsert)
     together.declare()
     assert together.apply_all(feed.where(F.col("snapshot_ts") <= F.lit("2025-01-01 06:00:00").cast("timestamp_ntz"))) == 1
     assert together.apply_all(feed) == 3  # resumes after the first batch
