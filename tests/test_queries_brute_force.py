@@ -169,3 +169,30 @@ def test_employee_dimension_load_literal(spark, data_dir):
     got = {(r.employee_id, r.row_hash, r.is_current, r.start_date, r.end_date) for r in rows}
     assert len(rows) == len(got)
     assert got == expected
+
+
+def test_revenue_forecast_matches_least_squares(spark, data_dir):
+    import numpy as np
+
+    from compare import duck
+
+    latest = duck(data_dir).sql(sales.SALES_LATEST_VERSION_SQL).df()
+    latest = latest[latest.product_id.notna()]
+    latest["month"] = pd.to_datetime(latest.sale_date).dt.to_period("M")
+    amount = latest.order_amount.map(lambda v: None if v is None or pd.isna(v) else float(v))
+    monthly = latest.assign(amount=amount).groupby(["product_id", "month"]).amount.sum(min_count=0).fillna(0.0)
+    got = {r.product_id: r for r in sales.revenue_forecast(spark, data_dir).collect()}
+    assert len(got) == monthly.index.get_level_values(0).nunique()
+    for product, series in monthly.groupby(level=0):
+        recent = series.droplevel(0).sort_index().iloc[-12:]
+        t = np.array([p.year * 12 + p.month for p in recent.index], dtype=float)
+        y = recent.to_numpy(dtype=float)
+        if len(t) > 1 and np.ptp(t) > 0:
+            slope, intercept = np.polyfit(t, y, 1)
+            trend = intercept + slope * (t[-1] + 1)
+        else:
+            trend = y.mean()
+        row = got[int(product)]
+        assert row.months_observed == len(t)
+        assert float(row.forecast_revenue) == pytest.approx(max(trend, 0.0), abs=0.02)
+        assert float(row.trailing_3_month_avg) == pytest.approx(y[-3:].mean(), abs=0.01)
