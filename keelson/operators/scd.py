@@ -82,14 +82,13 @@ def initial_load(stage_clean: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 
 def _merge_rows(current: DataFrame, stage_clean: DataFrame, as_of: dt.datetime,
-                reinsert: bool, extra: tuple = ()) -> DataFrame:
+                reinsert: bool) -> DataFrame:
     """Versions produced by one batch: kept, closed and inserted rows, tagged by ``_kind``.
 
-    ``current`` holds only current versions (one per key). ``extra`` names additional
-    columns of ``current`` carried through (NULL on inserted rows).
+    ``current`` holds only current versions (one per key).
     """
     ts = wall_clock(as_of)
-    c = current.select(*[F.col(x).alias(f"c_{x}") for x in VERSION_COLUMNS + extra])
+    c = current.select(*[F.col(x).alias(f"c_{x}") for x in VERSION_COLUMNS])
     s = with_row_hash(stage_clean).select(*[F.col(x).alias(f"s_{x}") for x in STAGED + ("row_hash",)])
     j = c.join(s, F.col(f"c_{KEY}") == F.col(f"s_{KEY}"), "full_outer")
     has_c = F.col(f"c_{KEY}").isNotNull()
@@ -97,13 +96,11 @@ def _merge_rows(current: DataFrame, stage_clean: DataFrame, as_of: dt.datetime,
     changed = has_c & has_s & (F.col("c_row_hash") != F.col("s_row_hash"))
     insert = has_s & (~has_c | (changed if reinsert else F.lit(False)))
 
-    def version(prefix: str, kind: str, is_current, end, start=None, carry=True):
+    def version(prefix: str, kind: str, is_current, end, start=None):
         fields = [F.col(f"{prefix}{x}").alias(x) for x in STAGED + ("row_hash",)]
         fields += [F.lit(is_current).alias("is_current"),
                    (start if start is not None else F.col("c_start_date")).alias("start_date"),
                    end.alias("end_date")]
-        fields += [(F.col(f"c_{x}") if carry else F.lit(None).cast(current.schema[x].dataType)).alias(x)
-                   for x in extra]
         fields.append(F.lit(kind).alias("_kind"))
         return F.struct(*fields)
 
@@ -111,7 +108,7 @@ def _merge_rows(current: DataFrame, stage_clean: DataFrame, as_of: dt.datetime,
     candidates = F.array(
         F.when(has_c & ~changed, version("c_", "current", True, F.col("c_end_date"))),
         F.when(changed, version("c_", "closed", False, ts)),
-        F.when(insert, version("s_", "current", True, null_end, start=ts, carry=False)),
+        F.when(insert, version("s_", "current", True, null_end, start=ts)),
     )
     return j.select(F.inline(F.filter(candidates, lambda v: v.isNotNull())))
 
