@@ -7,13 +7,10 @@ TEST_DATA_DIR names the folder holding the scales sf0.001, sf0.01, sf0.1 and the
 from __future__ import annotations
 
 import os
-import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from keelson.session import build_session  # noqa: E402
+from keelson.session import build_session
 
 
 @pytest.fixture(scope="session")
