@@ -216,7 +216,7 @@ def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_dimension(spark, data_dir).quarantine()
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 # Staged rows a load refuses: NULL ids, and every row of an id staged twice with
 # different values in one snapshot.

@@ -19,6 +19,7 @@ T1, T2, T3 = dt.datetime(2025, 1, 1, 6), dt.datetime(2025, 2, 1, 6), dt.datetime
 
 
 def _stage(spark, rows):
+    # The employees staged in these tests (Ann, Bo, Cy, ...) are made up for the test.
     return spark.createDataFrame(
         [(e, n, d, j, None if s is None else Decimal(s)) for e, n, d, j, s in rows], STAGING_SCHEMA)
 

@@ -28,7 +28,7 @@ T1, T2, T3 = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1), dt.datetime(2025,
 
 
 def _stage(spark, rows):
-    """rows: (employee_id, full_name, digest label)."""
+    """rows: (employee_id, full_name, digest label). The people named are made up for the test."""
     out = []
     for emp, name, label in rows:
         (dept, title, pay), _ = DIGESTS[label]
