@@ -57,13 +57,14 @@ def _read_months(spark: SparkSession, path: str, months: list) -> DataFrame | No
     return table.where(F.col(MONTH).isin(months))
 
 
-def _write_months(df: DataFrame, path: str, mode: str) -> None:
-    """Write partitioned by month, each file sorted by day (tight per-day statistics).
+def _write_months(df: DataFrame, path: str, mode: str, tiebreak: str) -> None:
+    """Write partitioned by month, each file one contiguous, day-sorted slice.
 
-    No shuffle: every task writes its own file per month it holds, so a month that takes
-    a third of the lines is still written by many tasks.
+    A range partitioning on (month, day, ``tiebreak``) gives every task a contiguous run
+    of days: few files per month, tight per-day statistics for later day filters, and a
+    month or even a day holding a third of the lines still spread over many tasks.
     """
-    (df.sortWithinPartitions(MONTH, "sale_date")
+    (df.repartitionByRange(MONTH, "sale_date", tiebreak).sortWithinPartitions(MONTH, "sale_date")
      .write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy(MONTH).parquet(path))
 
@@ -99,11 +100,11 @@ class LatestSalesSink:
             in_dirty = F.col(MONTH).isin(dirty)
             merged = latest_versions(existing.where(in_dirty).select(*SALE_COLUMNS, MONTH)
                                      .unionByName(newest.where(in_dirty)))
-            _write_months(_staged(merged, f"{staging}/merged"), self.target, "overwrite")
+            _write_months(_staged(merged, f"{staging}/merged"), self.target, "overwrite", "sales_id")
             fresh = newest.where(~in_dirty)
         else:
             fresh = newest
-        _write_months(fresh, self.target, "append")
+        _write_months(fresh, self.target, "append", "sales_id")
         if self.daily:
             self._refresh_days(spark, newest, months, staging)
         remove_own_folder(spark, staging)
@@ -116,7 +117,7 @@ class LatestSalesSink:
         if current is not None:
             kept = current.where(~F.col("sale_date").isin(days)).select(*DAILY_COLUMNS, MONTH)
             recomputed = _staged(kept.unionByName(recomputed), f"{staging}/daily")
-        _write_months(recomputed, self.daily, "overwrite")
+        _write_months(recomputed, self.daily, "overwrite", "product_id")
 
 
 def daily_revenue(lines: DataFrame) -> DataFrame:
