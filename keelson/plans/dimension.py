@@ -202,13 +202,32 @@ def department_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfers(dim: DataFrame) -> DataFrame:
     """Versions whose department differs (NULL counting as a value) from the key's previous version."""
+    return changes(dim, "department_id", "from_department_id", "to_department_id")
+
+
+def changes(dim: DataFrame, column: str, from_name: str, to_name: str) -> DataFrame:
+    """Versions whose ``column`` differs (NULL counting as a value) from the key's previous version.
+
+    The window runs over one key's versions, which are bounded by the number of batches.
+    """
     w = Window.partitionBy("employee_id").orderBy("start_date")
-    prev = dim.select("employee_id", "start_date", "department_id",
-                      F.lag("department_id").over(w).alias("from_department_id"),
-                      F.row_number().over(w).alias("n"))
-    return prev.where((F.col("n") > 1) & ~F.col("department_id").eqNullSafe(F.col("from_department_id"))) \
-        .select("employee_id", F.col("start_date").alias("changed_at"), "from_department_id",
-                F.col("department_id").alias("to_department_id"))
+    prev = dim.select("employee_id", "start_date", F.col(column).alias(to_name),
+                      F.lag(column).over(w).alias(from_name), F.row_number().over(w).alias("n"))
+    return prev.where((F.col("n") > 1) & ~F.col(to_name).eqNullSafe(F.col(from_name))) \
+        .select("employee_id", F.col("start_date").alias("changed_at"), from_name, to_name)
+
+
+def salary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of salary recorded in the employee dimension, with the old and new salary."""
+    return changes(load_dimension(spark, data_dir).read(), "salary", "from_salary", "to_salary")
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows the dimension load refused, counted per snapshot and reason."""
+    refused = load_dimension(spark, data_dir).quarantine()
+    return refused.groupBy("batch_ts", "reason").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_distinct("employee_id").alias("distinct_ids"))
 
 
 def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,6 +312,17 @@ SELECT employee_id, changed_at, from_department_id, to_department_id FROM (
          row_number() OVER (PARTITION BY employee_id ORDER BY start_date) AS n FROM dim)
 WHERE n > 1 AND from_department_id IS DISTINCT FROM to_department_id
 """
+SALARY_CHANGES_SQL = _ALL_DIMENSION + """
+SELECT employee_id, changed_at, from_salary, to_salary FROM (
+  SELECT employee_id, start_date AS changed_at, salary AS to_salary,
+         lag(salary) OVER (PARTITION BY employee_id ORDER BY start_date) AS from_salary,
+         row_number() OVER (PARTITION BY employee_id ORDER BY start_date) AS n FROM dim)
+WHERE n > 1 AND from_salary IS DISTINCT FROM to_salary
+"""
+QUARANTINE_SUMMARY_SQL = "WITH q AS (" + QUARANTINED_ROWS_SQL + """)
+SELECT batch_ts, reason, count(*) AS row_count, count(DISTINCT employee_id) AS distinct_ids
+FROM q GROUP BY 1, 2
+"""
 ROW_HASH_SQL = """
 SELECT *, upper(sha1(coalesce(CAST(department_id AS VARCHAR), '') || '|' || coalesce(job_title, '')
        || '|' || coalesce(CAST(salary AS VARCHAR), ''))) AS new_row_hash FROM employee_snapshots
