@@ -148,13 +148,14 @@ class DimensionLoader:
     * ``batches/batch_seq=N/kind=rejected/`` staged rows that batch N refused;
     * ``_commits/`` one row per committed batch (sequence number and snapshot instant).
 
-    A batch is one job: the merge and the refusals are written together into the batch's
-    folder (replaced whole if an earlier attempt of the same batch failed), then one row
-    is appended to the commit log. Readers only see committed batches, a restart resumes
-    after the last commit, and a batch whose instant is not after it is skipped, so no
-    batch is ever applied twice. Closed versions are written once; each batch rewrites
-    only the current versions, reading them back from the files of the previous batch,
-    which also keeps every batch's plan short.
+    ``apply`` applies one batch in one job; ``apply_all`` applies every pending batch in
+    one job. Either way each batch's versions and refusals are written into its own
+    folder (replaced if an earlier attempt failed before its commit; the content of batch
+    N depends only on batches up to N) and only then is its commit row appended. Readers
+    only see committed batches, a restart resumes after the last commit, and a batch
+    whose instant is not after it is skipped, so no batch is ever applied twice. Closed
+    versions are written once; current versions are read back from the files of the last
+    committed batch, which also keeps every plan short.
     """
 
     def __init__(self, spark: SparkSession, root: str, reinsert: bool = True):
