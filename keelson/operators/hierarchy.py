@@ -5,11 +5,14 @@ doubling: each round joins every unresolved node with the state of its current a
 pointer and jumps over that ancestor's whole known segment, so a chain of depth d is
 resolved in about log2(d) joins rather than d recursive steps. Nodes whose walk reaches
 a parent id that is no node are cut off by a missing manager; nodes whose path repeats an
-id sit in or below a loop. Each round is checkpointed to cut the lineage.
+id sit in or below a loop. Each round checkpoints only the nodes still walking, which
+cuts the lineage; finished nodes are written once.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,13 +36,20 @@ def resolve_paths(nodes: DataFrame, id_col: str = "employee_id", parent_col: str
         F.when(F.col(parent_col).isNull(), F.lit(REACHABLE)).otherwise(F.lit(ACTIVE)).alias("status"),
     )
     state = _loop_check(state).checkpoint(eager=True)
+    # Finished nodes are set aside once; each round rewrites only the nodes still walking.
+    finished = [state.where(F.col("status") != ACTIVE)]
+    active = state.where(F.col("status") == ACTIVE)
     for _ in range(max_rounds):
-        if state.where(F.col("status") == ACTIVE).limit(1).count() == 0:
+        if active.limit(1).count() == 0:
             break
-        state = _jump(state).checkpoint(eager=True)
+        known = reduce(DataFrame.unionByName, finished + [active])
+        jumped = _jump(active, known).checkpoint(eager=True)
+        finished.append(jumped.where(F.col("status") != ACTIVE))
+        active = jumped.where(F.col("status") == ACTIVE)
     else:
         raise RuntimeError("hierarchy did not resolve; raise max_rounds")
-    return state.select(F.col("id").alias(id_col), "status", "path", "chain")
+    return (reduce(DataFrame.unionByName, finished)
+            .select(F.col("id").alias(id_col), "status", "path", "chain"))
 
 
 def _loop_check(state: DataFrame) -> DataFrame:
@@ -48,10 +58,9 @@ def _loop_check(state: DataFrame) -> DataFrame:
                             .otherwise(F.col("status")))
 
 
-def _jump(state: DataFrame) -> DataFrame:
-    active = state.where(F.col("status") == ACTIVE).alias("s")
-    done = state.where(F.col("status") != ACTIVE)
-    above = state.select(F.col("id").alias("t_id"), F.col("anc").alias("t_anc"),
+def _jump(active: DataFrame, known: DataFrame) -> DataFrame:
+    """Every active node jumps over the known segment of its current ancestor."""
+    above = known.select(F.col("id").alias("t_id"), F.col("anc").alias("t_anc"),
                          F.col("path").alias("t_path"), F.col("chain").alias("t_chain"),
                          F.col("status").alias("t_status"))
     j = active.join(above, F.col("anc") == F.col("t_id"), "left")
@@ -66,7 +75,7 @@ def _jump(state: DataFrame) -> DataFrame:
         .when(F.col("t_status") == ACTIVE, F.lit(ACTIVE))
         .otherwise(F.col("t_status")).alias("status"),
     )
-    return done.unionByName(_loop_check(jumped))
+    return _loop_check(jumped)
 
 
 def rollup(paths: DataFrame, nodes: DataFrame, id_col: str = "employee_id",
