@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import line_dedup, packing, sharding, simhash
+from keelson.llm import language, line_dedup, packing, sharding, simhash, toxicity
+from keelson.llm.sampling import held_out
 from keelson.session import run_dir
 from keelson.sources.store import materialize
 from keelson.sources.tables import table_path
@@ -55,3 +56,24 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the three-line passages that an earlier document or line has."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs, removed_col="removed_lines")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from four fifths of the labelled documents.
+
+    ``lang_pred`` is the nearest language even where ``accepted`` is false because the text
+    is unlike all texts seen in it.
+    """
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    model = language.LanguageModel.fit(docs.where(~held_out()))
+    return model.predict(docs).select("doc_id", held_out().alias("held_out"), F.col("lang").alias("lang_pred"),
+                                      "score", "accepted")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity and offending sentences, learned from four fifths of the labels."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.ToxicityModel.fit(docs.join(labels.where(~held_out()), "doc_id"))
+    return model.score(docs).select("doc_id", held_out().alias("held_out"), "score",
+                                    (F.col("score") >= 0.5).cast("int").alias("predicted"), "sentences")
