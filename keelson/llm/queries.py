@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import language, line_dedup, packing, sharding, simhash, toxicity
+from keelson.llm import (
+    decontamination,
+    language,
+    line_dedup,
+    nearest,
+    packing,
+    quality,
+    sharding,
+    simhash,
+    toxicity,
+)
 from keelson.llm.sampling import held_out
 from keelson.session import run_dir
 from keelson.sources.store import materialize
@@ -77,3 +87,23 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.ToxicityModel.fit(docs.join(labels.where(~held_out()), "doc_id"))
     return model.score(docs).select("doc_id", held_out().alias("held_out"), "score",
                                     (F.col("score") >= 0.5).cast("int").alias("predicted"), "sentences")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of good quality, from its text and from its page metadata."""
+    docs = _table(spark, data_dir, "documents")
+    model = quality.QualityModel.fit(docs, _table(spark, data_dir, "labels"))
+    if model is None:
+        raise ValueError("labels need at least ten documents of good and of bad quality")
+    return model.score(docs).withColumn("keep", F.col("quality") >= 0.5)
+
+
+def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of a document and a benchmark item of which it holds an exact or edited copy."""
+    return decontamination.contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest other vectors of every hundredth embedding, by Euclidean distance."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest.nearest_neighbours(vectors.where("vec_id % 100 = 0"), vectors, 10)
