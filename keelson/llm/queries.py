@@ -13,6 +13,7 @@ from keelson.llm import (
     line_dedup,
     nearest,
     packing,
+    private_data,
     quality,
     sharding,
     simhash,
@@ -107,3 +108,19 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 nearest other vectors of every hundredth embedding, by Euclidean distance."""
     vectors = _table(spark, data_dir, "embeddings")
     return nearest.nearest_neighbours(vectors.where("vec_id % 100 = 0"), vectors, 10)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of standard forms, and all spans."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = private_data.private_spans(docs, private_data.learned_weights(docs))
+    standard = F.filter("spans", lambda s: s["standard"])
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter(standard, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in private_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(standard), 256).alias("base_sha256"), listed("spans").alias("spans"))
