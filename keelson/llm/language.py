@@ -3,8 +3,8 @@
 A text becomes a unit vector of its letter trigrams, weighted by TF-IDF. Document
 frequencies are counted over all training texts. Each language's vectors are clustered on
 a bounded sample, so that a language with several kinds of text gets several centroids,
-and a text takes the language of the centroid with the largest cosine. A text further from
-it than nearly all of that cluster's own texts is rejected.
+and a text takes the language of the centroid with the largest cosine. A text much further
+from it than that cluster's own texts is rejected.
 """
 
 from __future__ import annotations
@@ -64,9 +64,11 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
 def clusters(vectors: np.ndarray, wanted: int, rounds: int = 12) -> tuple[np.ndarray, np.ndarray]:
     """(centroids, reach) of unit vectors by spherical k-means.
 
-    The first centres are vectors far from those chosen before. ``reach`` is the cosine that
-    all but one in 500 of a cluster's members exceed.
+    Every second vector makes the centroids, the first of them vectors far from those chosen
+    before. ``reach`` comes from the other half: the cosine five standard deviations below the
+    mean of those nearest to a centroid, or the least one elsewhere if there are under two.
     """
+    vectors, others = vectors[::2], vectors[1::2]
     centres = vectors[:1]
     while len(centres) < min(wanted, len(vectors)):
         centres = np.vstack([centres, vectors[np.argmin((vectors @ centres.T).max(axis=1))]])
@@ -75,10 +77,10 @@ def clusters(vectors: np.ndarray, wanted: int, rounds: int = 12) -> tuple[np.nda
         sums = np.stack([vectors[nearest == k].sum(axis=0) for k in range(len(centres))])
         centres = sums[np.linalg.norm(sums, axis=1) > 0]
         centres = centres / np.linalg.norm(centres, axis=1, keepdims=True)
-    near = vectors @ centres.T
-    reach = [np.quantile(own, 0.002) if len(own := near[near.argmax(axis=1) == k, k]) else 1.0
-             for k in range(len(centres))]
-    return centres, np.array(reach)
+    near = others @ centres.T
+    own = [near[near.argmax(axis=1) == k, k] for k in range(len(centres))]
+    reach = [c.mean() - 5 * c.std() if len(c) > 1 else np.nan for c in own]
+    return centres, np.nan_to_num(reach, nan=np.nanmin([*reach, 1.0]))
 
 
 class LanguageModel:

@@ -13,6 +13,7 @@ between such islands is never searched.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -34,6 +35,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TRIGGER = re.compile(r"[0-9@]")
 _TOKEN = re.compile(r"[A-Za-z]+|[0-9]+|.", re.DOTALL)
 _DIGITS = re.compile(r"[0-9]+")
+_CHARACTERS = re.compile(r"[A-Za-z0-9 @._%+()/-]+")  # that any form of any kind uses
+_DATE = re.compile(r"[0-9]{1,4}([-./])[0-9]{1,2}\1[0-9]{1,4}")
 
 Span = tuple[str, int, int]
 
@@ -98,7 +101,7 @@ def islands(text: str) -> list[tuple[int, int]]:
 
 FEATURES = ["any", "address sign and domain", "letters", "four dotted numbers", "parts up to 255", "under 8 digits",
             "8 to 15 digits", "16 to 19 digits", "right check digit", "plus", "brackets", "one number",
-            "three or more numbers", "odd ends", "dots", "10 or 11 digits", "unlike separators"]
+            "three or more numbers", "odd ends", "dots", "10 or 11 digits", "date"]
 
 
 def span_features(span: str) -> list[bool]:
@@ -112,7 +115,12 @@ def span_features(span: str) -> list[bool]:
             len(digits) < 8, 8 <= len(digits) <= 15, 16 <= len(digits) <= 19, len(digits) > 12 and luhn(digits),
             span[0] == "+", "(" in span and ")" in span, len(numbers) == 1, len(numbers) >= 3,
             not (span[0].isalnum() or span[0] in "+(") or not span[-1].isalnum(), "." in separators,
-            len(digits) in (10, 11), len(separators - set("+()")) > 2]
+            len(digits) in (10, 11), bool(_DATE.fullmatch(span))]
+
+
+def _log_sum(a: float, b: float) -> float:
+    """log(exp(a) + exp(b))."""
+    return max(a, b) + math.log1p(math.exp(-abs(a - b)))
 
 
 @dataclass
@@ -125,7 +133,10 @@ class Lattice:
 
     @classmethod
     def of(cls, text: str) -> Lattice:
-        """All spans of up to ``LONGEST`` tokens with a digit or @ that do not cut a word."""
+        """All spans of up to ``LONGEST`` tokens that could be private.
+
+        They hold a digit or @, consist of ``_CHARACTERS``, and do not cut a word.
+        """
         bounds = [0, *(m.end() for m in _TOKEN.finditer(text))]
         edge = [i for i, b in enumerate(bounds)
                 if not (0 < b < len(text) and text[b - 1].isascii() and text[b - 1].isalnum()
@@ -135,7 +146,7 @@ class Lattice:
             while j - edge[first] > LONGEST:
                 first += 1
             spans += [(i, j) for i in edge[first:k] if not text[bounds[i]].isspace() and not text[bounds[j] - 1].isspace()
-                      and _TRIGGER.search(text, bounds[i], bounds[j])]
+                      and _TRIGGER.search(text, bounds[i], bounds[j]) and _CHARACTERS.fullmatch(text, bounds[i], bounds[j])]
         features = np.array([span_features(text[bounds[i]:bounds[j]]) for i, j in spans], float)
         return cls(bounds, spans, features.reshape(-1, len(FEATURES)))
 
@@ -164,11 +175,10 @@ class Lattice:
         """Each span's probability, given the log of its weight summed over kinds (forward-backward)."""
         n, values = len(self.bounds), scores.tolist()
         ahead, behind, at = [0.0] * n, [0.0] * n, 0
-        add = np.logaddexp
         for j in range(1, n):
             total = ahead[j - 1]
             while at < len(self.spans) and self.spans[at][1] == j:
-                total = add(total, ahead[self.spans[at][0]] + values[at])
+                total = _log_sum(total, ahead[self.spans[at][0]] + values[at])
                 at += 1
             ahead[j] = total
         behind = [None] * (n - 1) + [0.0]
@@ -178,7 +188,7 @@ class Lattice:
         for i in range(n - 2, -1, -1):
             total = behind[i + 1]
             for s in starts.get(i, ()):
-                total = add(total, behind[self.spans[s][1]] + values[s])
+                total = _log_sum(total, behind[self.spans[s][1]] + values[s])
             behind[i] = total
         return np.exp([ahead[i] + v + behind[j] - ahead[-1] for (i, j), v in zip(self.spans, values)])
 
@@ -194,7 +204,7 @@ def rewritten(kind: str, value: str) -> list[str]:
     return []
 
 
-def fit_weights(examples: list[tuple[str, list[Span]]], steps: int = 60, rate: float = 0.3, decay: float = 0.01) -> np.ndarray:
+def fit_weights(examples: list[tuple[str, list[Span]]], steps: int = 100, rate: float = 0.3, decay: float = 0.01) -> np.ndarray:
     """Weights (feature, kind) that make the examples' segmentations likely, by gradient ascent.
 
     An example is an island's text and its spans. Those whose spans cut words are left out.
