@@ -21,16 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GROUP_PIECES = 50_000  # pieces packed by one task
-_KNOWN_WORDS = 300_000  # words whose ids a worker remembers
+_KNOWN_WORDS = 1_000_000  # words whose ids a worker remembers, in about 200 MB
 
 
 class TokenIds:
     """Token ids of whole texts as little-endian unsigned 32-bit bytes.
 
-    Byte-level BPE treats a word after a single space alike wherever it stands, so the ids
-    of such words are remembered and texts are put together from them. A text where white
-    space runs on beside a space is encoded as a whole, because there the tokenizer's
-    splitting depends on what follows.
+    Byte-level BPE treats a word after one space or line break alike wherever it stands, and
+    splits punctuation from its end. So the ids of words are remembered and texts are put
+    together from them. A text where white space adjoins more white space is encoded as a
+    whole, because there the tokenizer's splitting depends on what follows.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -39,25 +39,37 @@ class TokenIds:
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
+        self._known: dict[str, bytes] = {}  # by word; after a space unless it starts with a line break
+        self._endings: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _learn(self, words: set[str]) -> None:
+        if len(self._known) + len(words) > _KNOWN_WORDS:
+            self._known.clear()
+        ended = {}
+        for word in words:
+            stem = word.rstrip(".,;:!?")
+            if stem != word and stem[-1:].isascii() and stem[-1:].isalnum():
+                ended[word] = stem
+        new = [w for w in {ended.get(w, w) for w in words} if w not in self._known]
+        self._known.update(zip(new, self._encode([w if w[0] == "\n" else " " + w for w in new])))
+        for word, stem in ended.items():
+            ending = word[len(stem):]
+            if ending not in self._endings:
+                self._endings[ending] = self._encode([ending])[0]
+            self._known[word] = self._known[stem] + self._endings[ending]
+
     def __call__(self, text: str) -> bytes:
-        first, *words = text.split(" ")
-        if not words:
-            return self._encode([text])[0]
-        new = {w for w in words if w not in self._known}
-        if first[-1:].isspace() or not first or any(not w or w[0].isspace() or w[-1].isspace() for w in new):
+        first, *words = text.replace("\n", " \n").split(" ")
+        unknown = {w for w in words if w not in self._known}
+        if not first or first[-1].isspace() or any(
+                not w or w[-1].isspace() or w.removeprefix("\n")[0].isspace() for w in unknown):
             return self._encode([text])[0]
-        if new:
-            if len(self._known) + len(new) > _KNOWN_WORDS:
-                self._known.clear()
-                new = set(words)
-            names = list(new)
-            self._known.update(zip(names, self._encode([" " + w for w in names])))
+        if unknown:
+            self._learn(unknown if len(self._known) + len(unknown) <= _KNOWN_WORDS else set(words))
         return self._encode([first])[0] + b"".join(map(self._known.__getitem__, words))
 
 
