@@ -11,6 +11,7 @@ sequences each.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 from collections.abc import Iterable, Iterator
 
@@ -20,8 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelson.session import run_dir
+from keelson.sources.store import materialize
+
 GROUP_PIECES = 50_000  # pieces packed by one task
-_KNOWN_WORDS = 1_000_000  # words whose ids a worker remembers, in about 200 MB
+_KNOWN_WORDS = 400_000  # words whose ids a worker remembers, in about 80 MB
 
 
 class TokenIds:
@@ -47,8 +51,6 @@ class TokenIds:
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
     def _learn(self, words: set[str]) -> None:
-        if len(self._known) + len(words) > _KNOWN_WORDS:
-            self._known.clear()
         ended = {}
         for word in words:
             stem = word.rstrip(".,;:!?")
@@ -68,8 +70,11 @@ class TokenIds:
         if not first or first[-1].isspace() or any(
                 not w or w[-1].isspace() or w.removeprefix("\n")[0].isspace() for w in unknown):
             return self._encode([text])[0]
+        if len(self._known) > _KNOWN_WORDS:  # the frequent words are those met first
+            self._known = dict(itertools.islice(self._known.items(), _KNOWN_WORDS // 2))
+            unknown = {w for w in words if w not in self._known}
         if unknown:
-            self._learn(unknown if len(self._known) + len(unknown) <= _KNOWN_WORDS else set(words))
+            self._learn(unknown)
         return self._encode([first])[0] + b"".join(map(self._known.__getitem__, words))
 
 
@@ -158,15 +163,18 @@ def pack(pieces: DataFrame, capacity: int = 1024, group_pieces: int = GROUP_PIEC
     """Add ``sequence_id`` and ``offset`` to pieces (doc_id, piece, length, ...).
 
     Every sequence holds at most ``capacity`` tokens and is filled from offset 0 without
-    gaps. ``pieces`` should be a written table: it is counted first.
+    gaps. The pieces are written once under a number each; only the numbers and lengths are
+    packed, and their places joined back.
     """
-    groups = max(1, -(-pieces.count() // group_pieces))
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece", "start"), F.lit(groups)))
+    numbered = materialize(pieces.withColumn("_number", F.monotonically_increasing_id()),
+                           run_dir(pieces.sparkSession, "token_pieces"))
+    groups = max(1, -(-numbered.count() // group_pieces))
 
     def packed(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "piece"], kind="stable", ignore_index=True)
+        rows = rows.sort_values("_number", ignore_index=True)
         bins, offsets = best_fit_decreasing(rows["length"].to_numpy(), capacity)
-        return rows.assign(sequence_id=bins * groups + rows["_group"], offset=offsets).drop(columns="_group")
+        return pd.DataFrame({"_number": rows["_number"], "sequence_id": bins * groups + rows["_group"], "offset": offsets})
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
-    return dealt.groupBy("_group").applyInPandas(packed, f"{fields}, sequence_id long, offset long")
+    places = (numbered.select("_number", "length", F.pmod(F.xxhash64("_number"), F.lit(groups)).alias("_group"))
+              .groupBy("_group").applyInPandas(packed, "_number long, sequence_id long, offset long"))
+    return numbered.join(places, "_number").drop("_number")

@@ -58,9 +58,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces and their places in training sequences of 1024 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packing.token_pieces(_table(spark, data_dir, "documents"), tokenizer)
-    digests = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"),
-                          run_dir(spark, "token_pieces"))
-    return packing.pack(digests)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,6 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from keelson.llm import packing
-from keelson.session import run_dir
-from keelson.sources.store import materialize
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -53,10 +51,10 @@ def test_each_length_goes_to_the_tightest_open_bin(lengths):
     assert len(set(bins.tolist())) == len(rooms)
 
 
-def test_sequences_hold_every_document_whole(spark, documents):
+def test_sequences_hold_every_document_whole(documents):
     texts = {1: "Some words. " * 900, 2: None, 3: "", 4: "short one", 5: "short one", 6: "a\n b  c " * 50, 7: "x" * 300_000}
     docs = documents(list(texts.items()))
-    pieces = materialize(packing.token_pieces(docs, TOKENIZER, 64), run_dir(spark, "packing_test"))
+    pieces = packing.token_pieces(docs, TOKENIZER, 64)
     sequences, found = defaultdict(list), defaultdict(list)
     for r in packing.pack(pieces, 64, group_pieces=100).collect():
         assert r.length * 4 == len(r.ids) and (r.piece == 0 or r.length == 64)
