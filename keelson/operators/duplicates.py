@@ -58,9 +58,3 @@ def losing_ids(df: DataFrame, group: str, id_col: str) -> DataFrame:
     joined = pairs.join(first, pairs[group].eqNullSafe(first[group]))
     lose = (joined[id_col] > joined["_first"]) | (joined["copies"] > 1)
     return joined.where(lose).select(joined[id_col]).distinct()
-
-
-def delete_losing_ids(df: DataFrame, group: str, id_col: str) -> tuple[DataFrame, DataFrame]:
-    """(remaining rows, deleted ids): every row holding a losing id goes, in any group."""
-    ids = losing_ids(df, group, id_col)
-    return df.join(ids, id_col, "left_anti"), ids

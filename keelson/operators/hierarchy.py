@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelson.session import shared_dir
+
 REACHABLE, LOOP, MISSING = "reachable", "loop", "missing manager"
 ACTIVE = "active"
 CHAIN_SEPARATOR = " -> "
@@ -35,6 +37,7 @@ def resolve_paths(nodes: DataFrame, id_col: str = "employee_id", parent_col: str
         F.col(label_col).alias("chain"),
         F.when(F.col(parent_col).isNull(), F.lit(REACHABLE)).otherwise(F.lit(ACTIVE)).alias("status"),
     )
+    shared_dir(nodes.sparkSession)  # sets the checkpoint folder where none is set
     state = _loop_check(state).checkpoint(eager=True)
     # Finished nodes are set aside once; each round rewrites only the nodes still walking.
     finished = [state.where(F.col("status") != ACTIVE)]

@@ -8,9 +8,11 @@ order while every task handles one range.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelson.session import shared_dir
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -35,6 +37,7 @@ def number_rows(df: DataFrame, order: list, name: str = "row_number", start: int
     reaches the driver.
     """
     spark = df.sparkSession
+    shared_dir(spark)  # sets the checkpoint folder where none is set
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = (df.repartitionByRange(n, *order_cols)
@@ -45,13 +48,9 @@ def number_rows(df: DataFrame, order: list, name: str = "row_number", start: int
     ranged = ranged.checkpoint(eager=True)
     sizes = {r["_range"]: r["n"] for r in
              ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, total = [], start
-    for part in sorted(sizes):
-        offsets.append((part, total))
-        total += sizes[part]
-    if not offsets:
-        return ranged.withColumn(name, F.lit(None).cast("long")).drop("_range", "_position"), 0
-    lookup: Column = F.create_map(*[F.lit(v) for pair in offsets for v in pair])
-    offset_col = F.element_at(lookup, F.col("_range")).cast("long")
-    return (ranged.withColumn(name, (offset_col + F.col("_position")).cast("long"))
-            .drop("_range", "_position")), total - start
+    offsets, total = [], start  # by range, so a row finds its own by position
+    for part in range(max(sizes, default=0) + 1):
+        offsets.append(total)
+        total += sizes.get(part, 0)
+    offset = F.get(F.lit(offsets).cast("array<bigint>"), F.col("_range"))
+    return ranged.withColumn(name, offset + F.col("_position")).drop("_range", "_position"), total - start

@@ -82,13 +82,11 @@ def last_two_difference(df: DataFrame, key: str, order: list[str], value: str,
     """Per key with at least two rows: ``value`` of its largest row by ``order`` minus that
     of its second largest (``order`` must tell a key's rows apart; NULL values give NULL).
 
-    Two aggregates and one join on the key instead of a window: the newest row per key,
-    then the newest row below it. Both aggregates are reduced on the map side, and the
-    join meets one row per key, so a key holding a third of the rows is split across
-    tasks rather than sorted in one.
+    Spark keeps only each key's two largest rows on every task before the shuffle, so a key
+    holding a third of the rows arrives as a few.
     """
-    rows = df.select(key, F.struct(*order).alias("_o"), F.col(value).alias("_v"))
-    first = rows.groupBy(key).agg(F.max(F.struct("_o", "_v")).alias("_first"))
-    below = rows.join(first, key).where(F.col("_o") < F.col("_first._o"))
-    second = below.groupBy(key).agg(F.max(F.struct("_o", "_v")).alias("_second"))
-    return first.join(second, key).select(key, (F.col("_first._v") - F.col("_second._v")).alias(name))
+    newest = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in order])
+    last = df.select(key, *order, value).withColumn("_n", F.row_number().over(newest)).where(F.col("_n") <= 2)
+    first, second = [F.max(F.when(F.col("_n") == n, F.col(value))) for n in (1, 2)]
+    return (last.groupBy(key).agg((first - second).alias(name), F.max("_n").alias("_rows"))
+            .where(F.col("_rows") == 2).drop("_rows"))

@@ -156,6 +156,10 @@ class DimensionLoader:
     whose instant is not after it is skipped, so no batch is ever applied twice. Closed
     versions are written once; current versions are read back from the files of the last
     committed batch, which also keeps every plan short.
+
+    If rows of an applied batch turn up later, ``apply_all`` goes back to the state before it
+    and applies again from there, under new sequence numbers. Their commit takes the place of
+    all batches from that instant on.
     """
 
     def __init__(self, spark: SparkSession, root: str, reinsert: bool = True):
@@ -163,23 +167,38 @@ class DimensionLoader:
         self.root = root.rstrip("/")
         self.reinsert = reinsert
         self.commits = CommitLog(spark, f"{self.root}/_commits", COMMIT_SCHEMA, "batch_seq")
-        self._last: dict | None = None
+        self._applied: list[dict] | None = None
 
     @property
     def batches_path(self) -> str:
         return f"{self.root}/batches"
 
-    def state(self) -> dict:
-        """The last committed batch: {"batch_seq", "batch_ts"} (sequence 0 before any)."""
-        if self._last is None:
-            self._last = self.commits.last() or {"batch_seq": 0, "batch_ts": None}
-        return self._last
+    def applied(self) -> list[dict]:
+        """The committed batches {"batch_seq", "batch_ts"} that count, in time order.
+
+        A batch committed later replaces those of its instant and after.
+        """
+        if self._applied is None:
+            self._applied = []
+            for r in self.commits.read().where("batch_seq > 0").orderBy("batch_seq").collect():
+                self._applied = [b for b in self._applied if b["batch_ts"] < r["batch_ts"]]
+                self._applied.append({"batch_seq": r["batch_seq"], "batch_ts": r["batch_ts"]})
+        return self._applied
+
+    def state(self, before: dt.datetime | None = None) -> dict:
+        """The last batch that counts, or the last one before an instant (sequence 0 if none)."""
+        earlier = [b for b in self.applied() if before is None or b["batch_ts"] < before]
+        return earlier[-1] if earlier else {"batch_seq": 0, "batch_ts": None}
+
+    def _next_seq(self) -> int:
+        last = self.commits.last()
+        return 1 + (last["batch_seq"] if last else 0)
 
     def declare(self) -> None:
         """Create the empty dimension (commit 0) if it does not exist yet."""
         if self.commits.last() is None:
             self.commits.append({"batch_seq": 0, "batch_ts": None, "committed_at": dt.datetime.now()})
-        self._last = None
+        self._applied = None
 
     def applied_through(self) -> dt.datetime | None:
         return self.state()["batch_ts"]
@@ -204,7 +223,7 @@ class DimensionLoader:
         done = state["batch_ts"]
         if done is not None and as_of <= done:
             return False
-        seq = state["batch_seq"] + 1
+        seq = self._next_seq()
         ts = wall_clock(as_of)
         clean, rejected = clean_batch(conform(batch, STAGING_SCHEMA))
         current = self._kind("current", state["batch_seq"]).select(*VERSION_COLUMNS)
@@ -216,12 +235,16 @@ class DimensionLoader:
          .write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("kind").parquet(f"{self.batches_path}/batch_seq={seq}"))
         self.commits.append({"batch_seq": seq, "batch_ts": as_of, "committed_at": dt.datetime.now()})
-        self._last = {"batch_seq": seq, "batch_ts": as_of}
+        self._applied = None
         return True
 
-    def apply_all(self, feed: DataFrame, ts_col: str = "snapshot_ts") -> int:
+    def apply_all(self, feed: DataFrame, ts_col: str = "snapshot_ts",
+                  again_from: dt.datetime | None = None) -> int:
         """Apply every batch of ``feed`` after the last commit, in time order; returns how many.
 
+        With ``again_from``, batches from that instant on are applied again, and ``feed`` must
+        hold them whole.
+
         All pending batches are computed in one job, set-based, from each key's current
         version followed by its clean staged rows in time order (at most one per batch).
         The job writes the same per-batch folders as applying the batches one by one,
@@ -229,13 +252,13 @@ class DimensionLoader:
         states. One shuffle on the key serves all batches instead of one full outer join
         per batch.
         """
-        state = self.state()
+        state = self.state(before=again_from)
         done = state["batch_ts"]
         pending = feed if done is None else feed.where(F.col(ts_col) > wall_clock(done))
         instants = batch_instants(pending, ts_col)
         if not instants:
             return 0
-        seqs = {ts: state["batch_seq"] + i + 1 for i, ts in enumerate(instants)}
+        seqs = {ts: seq for seq, ts in enumerate(instants, self._next_seq())}
         staged = pending.select(F.col(ts_col).alias("_ts"), *[F.col(c) for c in STAGED])
         clean, rejected = clean_batch(staged, batch="_ts")
         seed = (self._kind("current", state["batch_seq"])
@@ -270,17 +293,19 @@ class DimensionLoader:
         now = dt.datetime.now()
         self.commits.append_all([{"batch_seq": n, "batch_ts": ts, "committed_at": now}
                                  for ts, n in seqs.items()])
-        last = instants[-1]
-        self._last = {"batch_seq": seqs[last], "batch_ts": last}
+        self._applied = None
         return len(instants)
 
+    def _sequence_numbers(self) -> list[int]:
+        return [b["batch_seq"] for b in self.applied()]
+
     def read(self) -> DataFrame:
         """The committed dimension: closed history plus the current versions."""
         seq = self.state()["batch_seq"]
         if seq == 0:
             return self.spark.createDataFrame([], DIMENSION_SCHEMA)
         stored = self._stored()
-        wanted = (((F.col("kind") == "closed") & (F.col("batch_seq") <= seq))
+        wanted = (((F.col("kind") == "closed") & F.col("batch_seq").isin(self._sequence_numbers()))
                   | ((F.col("kind") == "current") & (F.col("batch_seq") == seq)))
         return stored.where(wanted).select(*VERSION_COLUMNS)
 
@@ -289,7 +314,8 @@ class DimensionLoader:
         seq = self.state()["batch_seq"]
         if seq == 0:
             return self.spark.createDataFrame([], QUARANTINE_SCHEMA)
-        refused = self._stored().where((F.col("kind") == "rejected") & (F.col("batch_seq") <= seq))
+        refused = self._stored().where((F.col("kind") == "rejected")
+                                       & F.col("batch_seq").isin(self._sequence_numbers()))
         return refused.select(*QUARANTINE_SCHEMA.fieldNames())
 
 

@@ -90,22 +90,15 @@ def scd2_merge_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     return scd.merge(scd.initial_load(first, t1), second, t2, reinsert=False)
 
 
-# Dimension folders loaded in this application, per feed: reports on the dimension reuse
-# the committed load, and a second call only applies snapshots that arrived since.
-_LOADED: dict[tuple, str] = {}
-
-
 def load_dimension(spark: SparkSession, data_dir: str, reinsert: bool = True,
                    root: str | None = None) -> scd.DimensionLoader:
-    """Run the incremental loader over the whole snapshot feed; returns the loader."""
-    cache_key = (spark.sparkContext.applicationId, data_dir, reinsert)
-    if root is None:
-        root = _LOADED.get(cache_key) or run_dir(spark, "employee_dimension")
-    loader = scd.DimensionLoader(spark, root, reinsert)
+    """Run the incremental loader over the whole snapshot feed; returns the loader.
+
+    Loads into a fresh folder, or resumes the load under ``root``.
+    """
+    loader = scd.DimensionLoader(spark, root or run_dir(spark, "employee_dimension"), reinsert)
     loader.declare()
-    scd.load_feed(loader, _feed(spark, data_dir))
-    _LOADED[cache_key] = root
-    return loader
+    return scd.load_feed(loader, _feed(spark, data_dir))
 
 
 def employee_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -204,8 +204,11 @@ VERSION_ORDER = ["recorded_at", "quantity", "order_amount"]
 
 
 def latest_versions(sales: DataFrame) -> DataFrame:
-    """One row per sales_id: its most recently recorded version (map-side reduced per id)."""
-    return ranking.latest_per_key(sales, "sales_id", VERSION_ORDER)
+    """One row per sales_id: its most recently recorded version.
+
+    Few ids repeat, so rows are shuffled by id first and sorted once, not before and after.
+    """
+    return ranking.latest_per_key(sales.repartition("sales_id"), "sales_id", VERSION_ORDER)
 
 
 def sales_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,40 +326,31 @@ WHERE NOT EXISTS (SELECT 1 FROM product_sales s WHERE s.product_id = p.product_i
 
 # ---------------------------------------------------------------- approximate
 
-def approx_distinct_buyers(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per product, in one aggregation."""
+def approx_distinct_buyers(spark: SparkSession, data_dir: str, log_registers: int = 14) -> DataFrame:
+    """Estimated distinct customers per product, within about 1%, in one aggregation.
+
+    The sketches stay small for products with few customers.
+    """
     return _sales(spark, data_dir).groupBy("product_id").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("buyers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_registers)).cast("bigint").alias("buyers"))
 
 
-def approx_top_products(spark: SparkSession, data_dir: str, share: float = 0.05,
-                        candidate_share: float = 0.04) -> DataFrame:
-    """Products holding at least ``share`` of all sale lines.
+def approx_top_products(spark: SparkSession, data_dir: str, share: float = 0.05) -> DataFrame:
+    """Products holding at least ``share`` of all sale lines, in one pass.
 
-    A frequent-items summary (Misra-Gries style, merged across partitions) finds every
-    product above ``candidate_share`` in one pass; at most 1/candidate_share candidates
-    reach the driver. A second scan counts only those candidates, so the shares reported
-    are exact and no product below ``share`` is reported.
+    Lines are counted per product on every task; the total runs over these few counts.
     """
-    sales = _sales(spark, data_dir).select("product_id")
-    found = sales.where(F.col("product_id").isNotNull()).stat.freqItems(["product_id"], candidate_share)
-    candidates = [c for c in found.collect()[0][0] if c is not None]
-    if not candidates:
-        return spark.createDataFrame([], "product_id bigint, row_share double")
-    total = F.count(F.lit(1))
-    counts = sales.agg(total.alias("_all"),
-                       *[F.count_if(F.col("product_id") == F.lit(c)).alias(f"c{i}")
-                         for i, c in enumerate(candidates)]).first()
-    rows = [(c, counts[f"c{i}"] / counts["_all"]) for i, c in enumerate(candidates)]
-    return (spark.createDataFrame(rows, "product_id bigint, row_share double")
-            .where(F.col("row_share") >= share))
-
-
-def revenue_forecast(spark: SparkSession, data_dir: str, history_months: int = 12) -> DataFrame:
+    counts = _sales(spark, data_dir).groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    of_all = F.col("n") / F.sum("n").over(Window.partitionBy())
+    return (counts.select("product_id", of_all.alias("row_share"))
+            .where(F.col("product_id").isNotNull() & (F.col("row_share") >= share)))
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-month revenue forecast per product from its monthly history.
 
-    Monthly revenue per product comes from the latest line versions; each product's last
-    ``history_months`` months with sales feed a least-squares trend (``regr_slope`` and
+    Monthly revenue per product comes from the latest line versions; all of a product's
+    months with sales feed a least-squares trend (``regr_slope`` and
     ``regr_intercept`` over the month index, computed as aggregates, no UDF). The
     forecast for the month after the product's last month is the trend value, floored at
     zero; the mean of the last three months is reported alongside as a baseline.
@@ -367,10 +361,9 @@ def revenue_forecast(spark: SparkSession, data_dir: str, history_months: int = 1
         F.coalesce(F.sum("order_amount"), F.lit(0)).cast("decimal(20,2)").alias("revenue"))
     idx = (F.year("month_start") * 12 + F.month("month_start")).cast("int")
     w = Window.partitionBy("product_id").orderBy(F.col("month_start").desc())
-    recent = monthly.withColumn("t", idx).withColumn("_back", F.row_number().over(w)) \
-        .where(F.col("_back") <= history_months)
+    months = monthly.withColumn("t", idx).withColumn("_back", F.row_number().over(w))
     y = F.col("revenue").cast("double")
-    fit = recent.groupBy("product_id").agg(
+    fit = months.groupBy("product_id").agg(
         F.max("t").alias("_last_t"), F.max("month_start").alias("last_month"),
         F.count(F.lit(1)).alias("months_observed"),
         F.regr_slope(y, F.col("t").cast("double")).alias("_slope"),
@@ -385,3 +378,36 @@ def revenue_forecast(spark: SparkSession, data_dir: str, history_months: int = 1
         F.round(forecast, 2).cast("decimal(20,2)").alias("forecast_revenue"),
         F.round("_avg3", 2).cast("decimal(20,2)").alias("trailing_3_month_avg"),
         F.col("months_observed").cast("bigint"))
+
+
+def rolling_three_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue per product with its average over this month and the two before it.
+
+    Calendar months without lines count as 0, months before the product's first do not count.
+    """
+    month = F.year("sale_date") * 12 + F.month("sale_date")
+    monthly = latest_versions(_sales(spark, data_dir)).groupBy(
+        "product_id", month.alias("m"), F.date_format("sale_date", "yyyy-MM").alias("month")).agg(
+        F.coalesce(F.sum(_line_value()), F.lit(0)).cast("decimal(31,2)").alias("revenue"))
+    by_month = Window.partitionBy("product_id").orderBy("m")
+    three = F.sum("revenue").over(by_month.rangeBetween(-2, 0))
+    observed = F.least(F.col("m") - F.min("m").over(by_month) + 1, F.lit(3))
+    return monthly.select("product_id", "month", "revenue", rounded_ratio(
+        cents(three), observed * 100, 2, "decimal(38,2)").alias("rolling_avg_3_months"))
+
+
+ROLLING_THREE_MONTH_REVENUE_SQL = """
+WITH l AS (""" + SALES_LATEST_VERSION_SQL + """),
+m AS (SELECT product_id, date_trunc('month', sale_date) AS d, coalesce(sum(quantity * price), 0) AS revenue
+      FROM l GROUP BY 1, 2),
+f AS (SELECT product_id, min(d) AS first FROM m GROUP BY 1),
+s AS (SELECT a.product_id, a.d, a.revenue, sum(b.revenue) AS total,
+             least(3, date_diff('month', any_value(f.first), a.d) + 1) AS n
+      FROM m a JOIN f ON a.product_id IS NOT DISTINCT FROM f.product_id
+      JOIN m b ON a.product_id IS NOT DISTINCT FROM b.product_id
+              AND date_diff('month', b.d, a.d) BETWEEN 0 AND 2
+      GROUP BY 1, 2, 3)
+SELECT product_id, strftime(d, '%Y-%m') AS month, CAST(revenue AS DECIMAL(31,2)) AS revenue,
+       CAST(CAST((CAST(total * 100 AS HUGEINT) * 2 + n) // (2 * n) AS DECIMAL(38,0)) / 100 AS DECIMAL(38,2))
+       AS rolling_avg_3_months FROM s
+"""

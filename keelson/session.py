@@ -59,6 +59,7 @@ def shared_dir(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         path = tempfile.mkdtemp(prefix="keelson-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
@@ -66,15 +67,3 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/keelson/{name}/{uuid.uuid4().hex[:12]}"
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder that the calling job created itself in this run.
-
-    Only for folders under ``run_dir`` that the caller wrote; never for a path that came
-    from an argument, a setting or the data.
-    """
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hadoop_path, True)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +25,16 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The parquet folder at ``path``, or None if there is none; any other error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def append(df: DataFrame, path: str) -> None:
     """Append rows to a parquet folder; each job commits its files atomically."""
     df.write.mode("append").parquet(path)
@@ -42,9 +53,7 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 def create(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Declare an empty parquet table at ``path`` unless files already exist there."""
-    try:
-        spark.read.schema(schema).parquet(path).limit(0).collect()
-    except Exception:
+    if read_if_exists(spark, path, schema) is None:
         spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
 
 
@@ -62,10 +71,8 @@ class CommitLog:
         self.order = order
 
     def read(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(self.schema).parquet(self.path)
-        except Exception:
-            return self.spark.createDataFrame([], self.schema)
+        found = read_if_exists(self.spark, self.path, self.schema)
+        return self.spark.createDataFrame([], self.schema) if found is None else found
 
     def last(self) -> dict | None:
         row = self.read().orderBy(F.desc(self.order)).limit(1).collect()

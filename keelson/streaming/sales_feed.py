@@ -1,41 +1,42 @@
 """Sale lines read as a stream: a latest-version table and daily product revenue kept current.
 
 Lines arrive in ``recorded_at`` order, re-sent or corrected under the same ``sales_id``
-and up to 60 days after their sale date, so no watermark may drop them. Each micro-batch
-is reduced to the newest version per ``sales_id`` and upserted into a target table
-partitioned by the month of ``sale_date``:
-
-* months where none of the micro-batch's ids exists yet only receive appended files;
-* months holding an older version of one of its ids are merged (newest version wins)
-  and rewritten with dynamic partition overwrite.
-
-Daily revenue is then recomputed for exactly the days the micro-batch touched, from the
-upserted lines of those days, and replaces those days in a small table partitioned by
-month. Corrections therefore replace, never add.
-
-Every step is idempotent (the newest version is order-independent, a replayed append
-turns its months into merged ones, a recomputed day is a function of the target), so a
-micro-batch replayed after a failure, or a restart from the checkpoint, loses and counts
-no line twice. Results that overwrite the partitions they were read from are first
-staged under the run folder and read back. A sale line is assumed to keep its
-``sale_date`` across versions (corrections change quantity and amount), so older
-versions are looked for only in the months of the new ones.
+and up to 60 days after their sale date, so no watermark may drop them. A correction may
+change anything but the id, the sale date included.
+
+Each micro-batch is reduced to the newest version per ``sales_id`` and written to a folder
+of its own; no file of another micro-batch is ever touched. Readers merge by ``sales_id``
+and take the newest version. At the end of a run the merged lines are written as a new
+version of the table, which a commit record then puts in place of the micro-batches it
+covers, so later readers merge little.
+
+Daily revenue is kept as changes: a micro-batch looks up the previous version of each of
+its ids, wherever it is, and writes what the new version adds to its day and takes from the
+old one. The changes sum up to the revenue.
+
+What a micro-batch writes depends only on the micro-batches before it, so one replayed
+after a failure writes the same rows to the same folder, and a restart loses and counts no
+line twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keelson.plans.sales import SALES_LATEST_VERSION_SQL, latest_versions
-from keelson.session import remove_own_folder, run_dir
-from keelson.sources.store import materialize
+from keelson.session import run_dir
+from keelson.sources.store import VersionedTable, materialize, read_if_exists
 from keelson.sources.tables import SCHEMAS
 
 SALES_SCHEMA = SCHEMAS["product_sales"]
 SALE_COLUMNS = SALES_SCHEMA.fieldNames()
-MONTH = "sale_month"
-DAILY_COLUMNS = ["product_id", "sale_date", "line_count", "revenue"]
+BATCH = T.StructField("batch_id", T.LongType())
+CHANGE_SCHEMA = T.StructType([
+    T.StructField("product_id", T.LongType()), T.StructField("sale_date", T.DateType()),
+    T.StructField("lines", T.LongType()), T.StructField("priced_lines", T.LongType()),
+    T.StructField("revenue", T.DecimalType(31, 2)), BATCH])
 
 
 def table_stream(spark: SparkSession, source_dir: str, table: str,
@@ -48,76 +49,70 @@ def table_stream(spark: SparkSession, source_dir: str, table: str,
     return reader.parquet(source_dir)
 
 
-def _read_months(spark: SparkSession, path: str, months: list) -> DataFrame | None:
-    """Rows of the month partitions ``months`` of a table written by this module, or None."""
-    try:
-        table = spark.read.parquet(path)
-    except Exception:
-        return None
-    return table.where(F.col(MONTH).isin(months))
-
-
-def _write_months(df: DataFrame, path: str, mode: str, tiebreak: str) -> None:
-    """Write partitioned by month, each file one contiguous, day-sorted slice.
-
-    A range partitioning on (month, day, ``tiebreak``) gives every task a contiguous run
-    of days: few files per month, tight per-day statistics for later day filters, and a
-    month or even a day holding a third of the lines still spread over many tasks.
-    """
-    (df.repartitionByRange(MONTH, "sale_date", tiebreak).sortWithinPartitions(MONTH, "sale_date")
-     .write.mode(mode).option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MONTH).parquet(path))
-
-
-def _staged(df: DataFrame, path: str) -> DataFrame:
-    """Fix the rows in ``path`` before the partitions they were read from are overwritten."""
-    return materialize(df, path)
-
-
 class LatestSalesSink:
-    """``foreachBatch`` sink: upsert by sales_id, optionally refresh daily product revenue."""
+    """``foreachBatch`` sink: upsert by sales_id, optionally keep daily product revenue."""
 
-    def __init__(self, root: str, daily: bool = False):
-        self.target = f"{root}/product_sales"
-        self.daily = f"{root}/daily_product_revenue" if daily else None
-        self.staging = f"{root}/_staging"
+    def __init__(self, spark: SparkSession, root: str, daily: bool = False):
+        self.spark = spark
+        self.arrived = f"{root}/arrived"
+        self.changes = f"{root}/daily_changes" if daily else None
+        self.table = VersionedTable(spark, f"{root}/product_sales", SALES_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        staging = f"{self.staging}/batch_id={batch_id}"
-        newest = _staged(latest_versions(batch.select(*SALE_COLUMNS))
-                         .withColumn(MONTH, F.trunc("sale_date", "month")), f"{staging}/newest")
-        # One value per month (day) in the micro-batch: bounded by the lateness window.
-        months = [r[0] for r in newest.select(MONTH).distinct().collect()]
-        if not months:
-            return
-        existing = _read_months(spark, self.target, months)
-        dirty = []
-        if existing is not None:
-            hits = existing.select("sales_id", MONTH).join(newest.select("sales_id"), "sales_id", "left_semi")
-            dirty = [r[0] for r in hits.select(MONTH).distinct().collect()]
-        if dirty:
-            in_dirty = F.col(MONTH).isin(dirty)
-            merged = latest_versions(existing.where(in_dirty).select(*SALE_COLUMNS, MONTH)
-                                     .unionByName(newest.where(in_dirty)))
-            _write_months(_staged(merged, f"{staging}/merged"), self.target, "overwrite", "sales_id")
-            fresh = newest.where(~in_dirty)
-        else:
-            fresh = newest
-        _write_months(fresh, self.target, "append", "sales_id")
-        if self.daily:
-            self._refresh_days(spark, newest, months, staging)
-        remove_own_folder(spark, staging)
-
-    def _refresh_days(self, spark: SparkSession, newest: DataFrame, months: list, staging: str) -> None:
-        days = [r[0] for r in newest.select("sale_date").distinct().collect()]
-        lines = _read_months(spark, self.target, months).where(F.col("sale_date").isin(days))
-        recomputed = daily_revenue(lines).withColumn(MONTH, F.trunc("sale_date", "month"))
-        current = _read_months(spark, self.daily, months)
-        if current is not None:
-            kept = current.where(~F.col("sale_date").isin(days)).select(*DAILY_COLUMNS, MONTH)
-            recomputed = _staged(kept.unionByName(recomputed), f"{staging}/daily")
-        _write_months(recomputed, self.daily, "overwrite", "product_id")
+        if batch_id <= self._merged_through():
+            return  # replayed after its lines were merged into the table
+        newest = materialize(latest_versions(batch.select(*SALE_COLUMNS)), f"{self.arrived}/batch_id={batch_id}")
+        if self.changes:
+            ids = newest.select("sales_id")
+            before = latest_versions(self._versions(before=batch_id).join(ids, "sales_id", "left_semi"))
+            after = latest_versions(before.unionByName(newest.select(*SALE_COLUMNS)))
+            materialize(revenue_changes(before, after), f"{self.changes}/batch_id={batch_id}")
+
+    def _merged_through(self) -> int:
+        """The last micro-batch whose lines the table holds."""
+        head = self.table.latest()
+        return int(head[2]) if head else -1
+
+    def _versions(self, before: int | None = None) -> DataFrame:
+        """The table's lines and all versions that arrived since, up to micro-batch ``before``."""
+        arrived = read_if_exists(self.spark, self.arrived, T.StructType([*SALES_SCHEMA.fields, BATCH]))
+        if arrived is None:
+            return self.table.read()
+        arrived = arrived.where(F.col("batch_id") > self._merged_through())
+        if before is not None:
+            arrived = arrived.where(F.col("batch_id") < before)
+        return self.table.read().unionByName(arrived.drop("batch_id"))
+
+    def lines(self) -> DataFrame:
+        """The latest version of every sale line."""
+        return latest_versions(self._versions())
+
+    def merge(self) -> None:
+        """Write the latest versions as the table, in place of the micro-batches so far."""
+        arrived = read_if_exists(self.spark, self.arrived, T.StructType([*SALES_SCHEMA.fields, BATCH]))
+        last = arrived.agg(F.max("batch_id")).first()[0] if arrived is not None else None
+        if last is not None and last > self._merged_through():
+            self.table.replace(self.lines(), label=str(last))
+
+    def daily_revenue(self) -> DataFrame:
+        """Line count and revenue per product and sale date, from all changes so far."""
+        changes = read_if_exists(self.spark, self.changes, CHANGE_SCHEMA)
+        if changes is None:
+            changes = self.spark.createDataFrame([], CHANGE_SCHEMA)
+        days = changes.groupBy("product_id", "sale_date").agg(
+            F.sum("lines").alias("line_count"), F.sum("priced_lines").alias("priced"),
+            F.sum("revenue").cast("decimal(31,2)").alias("revenue"))
+        return days.where("line_count > 0").select(
+            "product_id", "sale_date", "line_count", F.when(F.col("priced") > 0, F.col("revenue")).alias("revenue"))
+
+
+def revenue_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What replacing the lines ``before`` by ``after`` changes per product and sale date."""
+    value = F.col("quantity") * F.col("price")
+    signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+    return signed.groupBy("product_id", "sale_date").agg(
+        F.sum("sign").alias("lines"), F.sum(F.when(value.isNotNull(), F.col("sign")).otherwise(0)).alias("priced_lines"),
+        F.coalesce(F.sum(value * F.col("sign")), F.lit(0)).cast("decimal(31,2)").alias("revenue"))
 
 
 def daily_revenue(lines: DataFrame) -> DataFrame:
@@ -130,27 +125,24 @@ def daily_revenue(lines: DataFrame) -> DataFrame:
 def run_sales_feed(spark: SparkSession, source_dir: str, root: str, daily: bool = False,
                    max_files_per_trigger: int | None = None) -> LatestSalesSink:
     """Process every sale-line file available in ``source_dir`` and stop (restartable)."""
-    sink = LatestSalesSink(root, daily)
+    sink = LatestSalesSink(spark, root, daily)
     query = (table_stream(spark, source_dir, "product_sales", max_files_per_trigger)
              .writeStream.foreachBatch(sink)
              .option("checkpointLocation", f"{root}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    sink.merge()
     return sink
 
 
 def streaming_sales_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of every sale line, maintained from the sale-line stream."""
-    sink = run_sales_feed(spark, data_dir, run_dir(spark, "sales_feed"))
-    return spark.read.schema(SALES_SCHEMA).parquet(sink.target).select(*SALE_COLUMNS)
+    return run_sales_feed(spark, data_dir, run_dir(spark, "sales_feed")).table.read()
 
 
 def streaming_daily_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue per product maintained from the sale-line stream (each line once, latest version)."""
-    sink = run_sales_feed(spark, data_dir, run_dir(spark, "sales_feed"), daily=True)
-    return (spark.read.parquet(sink.daily)
-            .select(F.col("product_id").cast("bigint"), F.col("sale_date").cast("date"),
-                    F.col("line_count").cast("bigint"), F.col("revenue").cast("decimal(31,2)")))
+    return run_sales_feed(spark, data_dir, run_dir(spark, "sales_feed"), daily=True).daily_revenue()
 
 
 DAILY_PRODUCT_REVENUE_SQL = """

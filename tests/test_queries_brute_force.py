@@ -96,7 +96,7 @@ def test_approx_distinct_buyers(spark, data_dir):
 
 def test_approx_famous_percent(spark, data_dir):
     follows = _table(data_dir, "follows")
-    users = follows.user_id.nunique(dropna=False)
+    users = follows.user_id.nunique()
     followers = follows.groupby("user_id", dropna=False).follower_id.nunique(dropna=True)
     rows = customers.approx_famous_percent(spark, data_dir).collect()
     got = {r.user_id: r.famous_percent for r in rows}
@@ -116,9 +116,9 @@ def test_preview_rows(spark, data_dir):
     by_id = emp.set_index("employee_id")
     for r in rows:
         stored = by_id.loc[r.employee_id]
-        for col in ("name", "department", "gender"):
+        for col in stored.index:
             value = stored[col]
-            assert r[col] == (None if pd.isna(value) else value)
+            assert r[col] == (None if pd.isna(value) else value), col
 
 
 def test_revenue_forecast_is_consistent(spark, data_dir):
@@ -184,7 +184,7 @@ def test_revenue_forecast_matches_least_squares(spark, data_dir):
     got = {r.product_id: r for r in sales.revenue_forecast(spark, data_dir).collect()}
     assert len(got) == monthly.index.get_level_values(0).nunique()
     for product, series in monthly.groupby(level=0):
-        recent = series.droplevel(0).sort_index().iloc[-12:]
+        recent = series.droplevel(0).sort_index()
         t = np.array([p.year * 12 + p.month for p in recent.index], dtype=float)
         y = recent.to_numpy(dtype=float)
         if len(t) > 1 and np.ptp(t) > 0:
@@ -196,3 +196,102 @@ def test_revenue_forecast_matches_least_squares(spark, data_dir):
         assert row.months_observed == len(t)
         assert float(row.forecast_revenue) == pytest.approx(max(trend, 0.0), abs=0.02)
         assert float(row.trailing_3_month_avg) == pytest.approx(y[-3:].mean(), abs=0.01)
+
+
+NOON = pd.Timestamp("2025-06-15 12:00:00")
+
+
+def _ids(df, *columns) -> list:
+    return sorted(tuple(r[c] for c in columns) for r in df.collect())
+
+
+def test_lapsed_customers(spark, data_dir):
+    orders = _table(data_dir, "customer_orders").dropna(subset=["customer_id", "order_date"])
+    newest = pd.to_datetime(orders.order_date)[pd.to_datetime(orders.order_date) >= NOON - pd.DateOffset(months=3)] \
+        .groupby(orders.customer_id).max()
+    lapsed = set(newest[newest < NOON - pd.DateOffset(months=1)].index)
+    expected = sorted((c,) for c in _table(data_dir, "customers").customer_id if c in lapsed)
+    assert _ids(customers.lapsed_customers(spark, data_dir), "customer_id") == expected
+
+
+def test_renewed_subscriptions(spark, data_dir):
+    subs = _table(data_dir, "subscriptions")
+    start, end = pd.to_datetime(subs.start_date), pd.to_datetime(subs.end_date)
+    week = NOON - pd.Timedelta(days=7)
+    renewing = set(subs.customer_id[start >= week])
+    old = subs[(end >= NOON - pd.Timedelta(days=30)) & (start <= week)]
+    expected = sorted((c, s) for c, s in zip(old.customer_id, old.subscription_id) if c in renewing)
+    assert _ids(customers.renewed_subscriptions(spark, data_dir), "customer_id", "subscription_id") == expected
+
+
+def test_delete_duplicates_and_its_list_of_ids(spark, data_dir, monkeypatch):
+    root = customers.run_dir(spark, "delete_test")
+    monkeypatch.setattr(customers, "run_dir", lambda *_: root)
+    accounts = _table(data_dir, "customers")
+    seen, gone = set(), set()
+    for row in accounts.sort_values("customer_id", kind="stable").itertuples():
+        email = None if pd.isna(row.email) else row.email
+        if email in seen:
+            gone.add(row.customer_id)
+        seen.add(email)
+    kept = customers.delete_duplicates(spark, data_dir)
+    assert _ids(kept, "customer_id") == sorted((c,) for c in accounts.customer_id if c not in gone)
+    assert _ids(spark.read.parquet(f"{root}/deleted_ids"), "customer_id") == sorted((c,) for c in gone)
+
+
+def test_nth_highest_salaries(spark, data_dir):
+    values = sorted(set(_table(data_dir, "employees").salary.dropna()), reverse=True)
+    assert workforce.second_highest_salary(spark, data_dir).first()[0] == values[1]
+    assert workforce.third_highest_salary(spark, data_dir).first()[0] == values[2]
+
+
+def test_last_two_score_diff(spark, data_dir):
+    reviews = _table(data_dir, "evaluations").sort_values(["evaluation_date", "evaluation_id"])
+    expected = {}
+    for employee, scores in reviews.groupby("employee_id").evaluation_score:
+        if len(scores) > 1:
+            change = scores.iloc[-1] - scores.iloc[-2]
+            expected[employee] = None if pd.isna(change) else int(change)
+    got = workforce.last_two_score_diff(spark, data_dir).collect()
+    assert {r.employee_id: r.score_difference for r in got} == expected and len(got) == len(expected)
+
+
+def test_org_hierarchy(spark, data_dir):
+    emp = _table(data_dir, "employees")
+    name = {int(e): (None if pd.isna(n) else n) for e, n in zip(emp.employee_id, emp.name)}
+    expected = {}
+    for e, (reason, path) in _walk(emp).items():
+        if reason is None:
+            names = [name[p] for p in path]
+            expected[e] = None if None in names else " -> ".join(names)
+    got = {r.employee_id: r.chain_of_command for r in workforce.org_hierarchy(spark, data_dir).collect()}
+    assert got == expected
+
+
+def test_service_and_hire_windows(spark, tmp_path):
+    """Made-up employees on both sides of every bound, with results worked out by hand."""
+    dates = [("2023-06-15", None), ("2023-06-14", None), ("2020-02-29", "2022-02-28"), ("2020-02-29", "2022-03-01"),
+             ("2024-06-15", None), ("2024-06-16", None), ("2025-06-15", "2025-06-15"), ("2025-06-16", None),
+             ("2020-12-31", "2026-01-01"), (None, "2025-01-01"), ("2021-01-01", "2020-12-31")]
+    frame = pd.DataFrame({"employee_id": range(len(dates)), "first_name": "A", "last_name": None,
+                          "hire_date": [d and pd.Timestamp(d).date() for d, _ in dates],
+                          "hire_end_date": [d and pd.Timestamp(d).date() for _, d in dates]})
+    frame.astype({"last_name": "string"}).to_parquet(tmp_path / "employees.parquet")
+    here = str(tmp_path)
+    assert _ids(workforce.hired_within_last_year(spark, here), "employee_id") == [(5,), (6,)]
+    assert _ids(workforce.hired_in_year(spark, here), "employee_id") == [(2,), (3,), (8,)]
+    assert _ids(workforce.over_two_years_service(spark, here), "employee_id", "fullname") == [(1, "A"), (3, "A"), (8, "A")]
+    ended = {r.employee_id: r.days_employed for r in workforce.ended_employment_days(spark, here).collect()}
+    assert ended == {2: 730, 3: 731, 6: 0, 9: None, 10: -1}
+
+
+def test_calendar_year_growth(spark, tmp_path):
+    """Made-up orders, with growth worked out by hand."""
+    rows = [("2021-05-01", "100.00"), ("2021-12-31", "50.00"), ("2022-01-01", "200.00"), ("2024-02-02", None), ("2025-02-02", "1.00")]
+    pd.DataFrame({"order_id": range(5), "order_date": [pd.Timestamp(d).date() for d, _ in rows],
+                  "order_amount": [v and Decimal(v) for _, v in rows]}).to_parquet(tmp_path / "customer_orders.parquet")
+    got = [tuple(r) for r in customers.calendar_year_growth(spark, str(tmp_path)).orderBy("year").collect()]
+    d = Decimal
+    assert got == [(2021, d("150.00"), None, None), (2022, d("200.00"), d("150.00"), d("33.33")),
+                   (2024, d("0.00"), d("200.00"), d("-100.00")), (2025, d("1.00"), d("0.00"), None)]
+

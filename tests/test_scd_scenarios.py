@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from hashlib import sha1
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -13,17 +14,19 @@ from keelson.operators import scd
 from keelson.session import run_dir
 from keelson.sources.tables import STAGING_SCHEMA
 
-# Tracked values (department_id, job_title, salary) and their upper-case hex SHA-1 digests.
-DIGESTS = {
-    "A1": ((101, "Data Analyst", "75000.00"), "3F57AD9EB01E36522A88C0C0DFACD57C98B1A22A"),
-    "A2": ((102, "Software Engineer", "95000.00"), "21D18720801D804E7E88F6A35BA8336A2F7B5BC8"),
-    "A3": ((103, "Software Engineer", "98000.00"), "D7763575D7AC72AD312939D83D0A1E7C7BC0CC8B"),
-    "B1": ((10, "Analyst", "60000.00"), "556FB47B7A062455FB36A631EDC5B46A5F661C78"),
-    "B2": ((20, "Engineer", "80000.00"), "233205F1340B0B254133BF7956B016EC68737CE9"),
-    "B3": ((30, "Manager", "95000.00"), "882F45F8AF69253F0BEDC736ECE6232F2508E5B2"),
-    "B4": ((10, "Senior Analyst", "65000.00"), "70BC23261738B7C39C4B7E6FD8D329FDDCBDE369"),
-    "N0": ((None, None, None), "C65F37B2CB1AE26C89E9B4F26E2CA9E9CDE4AE5B"),
+# Made-up tracked values: department_id, job_title, salary.
+VALUES = {
+    "A1": (41, "Cartographer", "51200.00"),
+    "A2": (42, "Beekeeper", "47350.50"),
+    "A3": (43, "Beekeeper", "49000.00"),
+    "B1": (7, "Glazier", "38800.00"),
+    "B2": (8, "Archivist", "44100.00"),
+    "B3": (9, "Lockkeeper", "52750.25"),
+    "B4": (7, "Master Glazier", "43900.00"),
+    "N0": (None, None, None),
 }
+DIGESTS = {label: (row, sha1("|".join("" if v is None else str(v) for v in row).encode()).hexdigest().upper())
+           for label, row in VALUES.items()}
 T1, T2, T3 = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1), dt.datetime(2025, 3, 1)
 
 
@@ -52,8 +55,8 @@ def test_digests(spark):
 
 
 def test_scenario_a(spark):
-    first = _stage(spark, [(1, "Alice Johnson", "A1"), (2, "Bob Smith", "A2")])
-    second = _stage(spark, [(1, "Alice Johnson", "A1"), (2, "Bob Smith", "A3")])
+    first = _stage(spark, [(1, "Wren Oduya", "A1"), (2, "Ilse Tamm", "A2")])
+    second = _stage(spark, [(1, "Wren Oduya", "A1"), (2, "Ilse Tamm", "A3")])
     dim = scd.initial_load(first, T1)
     assert _rows(dim) == [(1, "A1", True, T1, None), (2, "A2", True, T1, None)]
     literal = scd.merge(dim, second, T2, reinsert=False)
@@ -65,10 +68,10 @@ def test_scenario_a(spark):
 
 
 def test_scenario_b(spark):
-    t_load, t_merge = dt.datetime(2025, 4, 23, 10, 0), dt.datetime(2025, 4, 23, 10, 5)
-    stage = _stage(spark, [(1, "Alice Smith", "B1"), (2, "Bob Johnson", "B2"), (3, "Clara Adams", "B3")])
+    t_load, t_merge = dt.datetime(2025, 2, 11, 8, 30), dt.datetime(2025, 2, 11, 9, 45)
+    stage = _stage(spark, [(1, "Pio Varga", "B1"), (2, "Noor Eklund", "B2"), (3, "Juno Abara", "B3")])
     dim = scd.merge(scd.initial_load(stage.limit(0), t_load), stage, t_load)
-    corrected = _stage(spark, [(1, "Alice Smith", "B4"), (2, "Bob Johnson", "B2"), (3, "Clara Adams", "B3")])
+    corrected = _stage(spark, [(1, "Pio Varga", "B4"), (2, "Noor Eklund", "B2"), (3, "Juno Abara", "B3")])
     assert _rows(scd.merge(dim, corrected, t_merge)) == [
         (1, "B1", False, t_load, t_merge), (1, "B4", True, t_merge, None),
         (2, "B2", True, t_load, None), (3, "B3", True, t_load, None)]
