@@ -83,7 +83,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity and offending sentences, learned from four fifths of the labels."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.ToxicityModel.fit(docs.join(labels.where(~held_out()), "doc_id"))
+    model = toxicity.ToxicityModel.fit(docs, labels.where(~held_out()))
     return model.score(docs).select("doc_id", held_out().alias("held_out"), "score",
                                     (F.col("score") >= 0.5).cast("int").alias("predicted"), "sentences")
 

@@ -14,11 +14,19 @@ def bounded_sample(rows: DataFrame, size: int, by: str | None = None, id_col: st
     Rows are chosen by a hash of their id against a share computed from the exact counts, so
     the choice is the same however the rows are partitioned.
     """
-    place = F.pmod(F.xxhash64(F.lit(7), id_col), F.lit(_RANGE))
     if by is None:
-        return rows.where(place < int(min(1.0, size / max(1, rows.count())) * _RANGE))
+        return rows.where(in_share(size / max(1, rows.count()), id_col))
     share = rows.groupBy(by).agg((F.lit(size) / F.count(F.lit(1)) * _RANGE).alias("_share"))
-    return rows.join(F.broadcast(share), by).where(place < F.col("_share")).drop("_share")
+    return rows.join(F.broadcast(share), by).where(_place(id_col) < F.col("_share")).drop("_share")
+
+
+def _place(id_col: str) -> Column:
+    return F.pmod(F.xxhash64(F.lit(7), F.col(id_col).cast("long")), F.lit(_RANGE))
+
+
+def in_share(share: float, id_col: str = "doc_id") -> Column:
+    """True for this share of all ids; tables filtered alike keep the same ids."""
+    return _place(id_col) < int(min(1.0, share) * _RANGE)
 
 
 def held_out(id_col: str = "doc_id") -> Column:

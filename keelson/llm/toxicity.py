@@ -5,7 +5,7 @@ noisy-or: P = 1 - (1 - background) * product(1 - p(sentence)). Only documents ca
 Fitting the combined probability to them teaches the sentence scorer which sentences
 offend, and applying the scorer locates them.
 
-Words enter the scorer if, over all labelled documents, they are far more frequent in
+Words enter the scorer if, over the training documents, they are far more frequent in
 toxic ones than chance allows. A sentence without such a word is not toxic, however many
 of them a long document has.
 """
@@ -19,8 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.sampling import bounded_sample
+from keelson.llm.sampling import in_share
 from keelson.llm.words import hashed_words
+from keelson.session import run_dir
+from keelson.sources.store import materialize
 
 LEAST_Z = 5.0  # standard errors between a word's shares in toxic and other documents
 LEAST_SHARE = 0.002  # of toxic documents that have the word
@@ -92,14 +94,17 @@ class ToxicityModel:
         self.vocabulary, self.weights, self.bias, self.background = vocabulary, weights, bias, background
 
     @classmethod
-    def fit(cls, docs: DataFrame, sample: int = 50_000) -> ToxicityModel:
-        """Learn from labelled documents (doc_id, text, toxic); rows missing any are left out.
+    def fit(cls, docs: DataFrame, labels: DataFrame, sample: int = 30_000) -> ToxicityModel:
+        """Learn from documents (doc_id, text) and labels (doc_id, toxic 0 or 1).
 
-        The words are chosen by counts over all rows, their weights fitted on about ``sample``
-        documents, of which only the telling words reach the driver. Without documents of both
-        labels, or without telling words, every text gets the share of toxic documents.
+        About ``sample`` labelled documents are used, all if there are fewer; those without text
+        or label are left out. Only their telling words reach the driver. Without documents of
+        both labels, or without telling words, every text gets the share of toxic documents.
         """
-        docs = docs.where("text IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "text", "toxic")
+        labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "toxic")
+        chosen = in_share(sample / max(1, labels.count()))  # on both sides, so few texts are shuffled
+        docs = materialize(docs.where(chosen & F.col("text").isNotNull()).select("doc_id", "text")
+                           .join(labels.where(chosen), "doc_id"), run_dir(docs.sparkSession, "toxicity_sample"))
         vocabulary = telling_words(word_counts(docs))
         if not len(vocabulary):
             share = docs.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
@@ -113,15 +118,19 @@ class ToxicityModel:
                      pa.array([r[1] for r in rows], pa.list_(pa.int64())), batch.column(2)],
                     ["doc_id", "places", "sentences", "toxic"])
 
-        rows = (bounded_sample(docs, sample).select("doc_id", F.col("text").cast("binary"), F.col("toxic").cast("int"))
-                .mapInArrow(found, "doc_id long, places array<long>, sentences array<long>, toxic int")
-                .toPandas().sort_values("doc_id", ignore_index=True))
+        known = materialize(
+            docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), F.col("toxic").cast("int"))
+            .mapInArrow(found, "doc_id long, places array<long>, sentences array<long>, toxic int"),
+            run_dir(docs.sparkSession, "toxicity_words"))
+        rows = known.where("size(places) > 0").toPandas().sort_values("doc_id", ignore_index=True)
+        others = {r["toxic"]: r["count"] for r in known.where("size(places) = 0").groupBy("toxic").count().collect()}
         sizes = rows["places"].map(len).to_numpy()
         places, inside = np.concatenate(rows["places"].to_list()), np.concatenate(rows["sentences"].to_list())
         doc = np.repeat(np.arange(len(rows)), sizes)
         _, first, sentence = np.unique(np.stack([doc, inside]), axis=1, return_index=True, return_inverse=True)
-        weights, bias, background = _fit_noisy_or(places.astype(np.int64), sentence.ravel(), doc[first],
-                                                  rows["toxic"].to_numpy() == 1, len(vocabulary))
+        toxic = np.concatenate([rows["toxic"].to_numpy() == 1, *[np.full(n, label == 1) for label, n in others.items()]])
+        weights, bias, background = _fit_noisy_or(places.astype(np.int64), sentence.ravel(), doc[first], toxic,
+                                                  len(vocabulary))
         return cls(vocabulary, weights, bias, background)
 
     def score(self, docs: DataFrame) -> DataFrame:

@@ -50,8 +50,8 @@ def test_toxic_sentences_are_found(documents, spark):
             text = ". ".join(parts)
         rows.append((i, text))
         labels[i] = toxic
-    train = documents(rows[:600]).join(spark.createDataFrame([*labels.items(), (5000, 1)], "doc_id long, toxic int"), "doc_id")
-    model = ToxicityModel.fit(train)
+    model = ToxicityModel.fit(documents(rows[:600]), spark.createDataFrame(
+        [*labels.items(), (5000, 1), (None, 1)], "doc_id long, toxic int"))
     odd = [(2000, None), (2001, ""), (2002, "Grobnix!"), (2003, prose(draw) * 3000)]
     out = {r.doc_id: r for r in model.score(documents([*rows[600:], *odd])).collect()}
     assert all((out[i].score >= 0.5) == labels[i] for i in range(600, 900))
@@ -62,8 +62,8 @@ def test_toxic_sentences_are_found(documents, spark):
 
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)], [(1, None)]])
 def test_toxicity_without_both_labels(documents, spark, labels):
-    train = documents([(1, "a b"), (2, "c")]).join(spark.createDataFrame(labels, "doc_id long, toxic int"), "doc_id")
-    out = ToxicityModel.fit(train).score(documents([(1, "a b"), (3, None)])).collect()
+    model = ToxicityModel.fit(documents([(1, "a b"), (2, "c")]), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    out = model.score(documents([(1, "a b"), (3, None)])).collect()
     assert len(out) == 2 and all(0 <= r.score < 0.5 for r in out)
 
 
