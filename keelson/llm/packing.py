@@ -10,14 +10,14 @@ sequences each.
 
 from __future__ import annotations
 
+import base64
 import functools
-import itertools
-import os
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,66 +25,18 @@ from keelson.session import run_dir
 from keelson.sources.store import materialize
 
 GROUP_PIECES = 50_000  # pieces packed by one task
-_KNOWN_WORDS = 400_000  # words whose ids a worker remembers, in about 80 MB
-
-
-class TokenIds:
-    """Token ids of whole texts as little-endian unsigned 32-bit bytes.
-
-    Byte-level BPE treats a word after one space or line break alike wherever it stands, and
-    splits punctuation from its end. So the ids of words are remembered and texts are put
-    together from them. A text where white space adjoins more white space is encoded as a
-    whole, because there the tokenizer's splitting depends on what follows.
-    """
-
-    def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}  # by word; after a space unless it starts with a line break
-        self._endings: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def _learn(self, words: set[str]) -> None:
-        ended = {}
-        for word in words:
-            stem = word.rstrip(".,;:!?")
-            if stem != word and stem[-1:].isascii() and stem[-1:].isalnum():
-                ended[word] = stem
-        new = [w for w in {ended.get(w, w) for w in words} if w not in self._known]
-        self._known.update(zip(new, self._encode([w if w[0] == "\n" else " " + w for w in new])))
-        for word, stem in ended.items():
-            ending = word[len(stem):]
-            if ending not in self._endings:
-                self._endings[ending] = self._encode([ending])[0]
-            self._known[word] = self._known[stem] + self._endings[ending]
-
-    def __call__(self, text: str) -> bytes:
-        first, *words = text.replace("\n", " \n").split(" ")
-        unknown = {w for w in words if w not in self._known}
-        if not first or first[-1].isspace() or any(
-                not w or w[-1].isspace() or w.removeprefix("\n")[0].isspace() for w in unknown):
-            return self._encode([text])[0]
-        if len(self._known) > _KNOWN_WORDS:  # the frequent words are those met first
-            self._known = dict(itertools.islice(self._known.items(), _KNOWN_WORDS // 2))
-            unknown = {w for w in words if w not in self._known}
-        if unknown:
-            self._learn(unknown)
-        return self._encode([first])[0] + b"".join(map(self._known.__getitem__, words))
+# How byte-level BPE splits a text before it merges bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @functools.lru_cache(maxsize=1)
-def _token_ids(tokenizer_json: str) -> TokenIds:
-    """One encoder per worker process, kept between its tasks."""
-    return TokenIds(tokenizer_json)
+def _encoding(ranks: bytes) -> tiktoken.Encoding:
+    """The tokenizer of a rank file's content; one per worker process, kept between its tasks."""
+    tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=tokens, special_tokens={})
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_token: int = 2,
+def token_pieces(docs: DataFrame, rank_file: str, capacity: int = 1024, end_token: int = 2,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, piece, start, length, ids) of every row of ``docs``.
 
@@ -92,21 +44,23 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end
     empty and is the end token alone. Documents of up to ``capacity`` tokens are one piece.
     Longer ones are cut into pieces of ``capacity`` tokens, the first of which is shorter
     where the length leaves a remainder. ``ids`` holds little-endian unsigned 32-bit ids.
+
+    ``rank_file`` is a byte-level BPE vocabulary in tiktoken's format. Strings that stand for
+    special tokens are ordinary text.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        tokenizer_json = file.read()
-    end = np.array([end_token], "<u4").tobytes()
+    with open(rank_file, "rb") as file:
+        ranks = file.read()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _token_ids(tokenizer_json)
+        encoding = _encoding(ranks)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):  # keeps the ids held at once small
                 part, rows = batch.slice(at, 512), []
                 for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = (encode(text) if text else b"") + end
-                    size = len(ids) // 4
+                    ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), end_token).astype("<u4")
+                    size = len(ids)
                     starts = [0, *range(size % capacity or capacity, size, capacity)]
-                    rows += [(doc, k, a, b - a, ids[4 * a:4 * b])
+                    rows += [(doc, k, a, b - a, ids[a:b].tobytes())
                              for k, (a, b) in enumerate(zip(starts, [*starts[1:], size]))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, kind) for column, kind in zip(zip(*rows), PIECE_TYPES)], PIECE_NAMES)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import functools
 import os
-import pathlib
 from collections import defaultdict
 
 import numpy as np
@@ -14,27 +13,24 @@ from tokenizers import Tokenizer
 
 from keelson.llm import packing
 
-TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+SAME_VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 @functools.cache
 def plain_tokenizer() -> Tokenizer:
-    found = Tokenizer.from_file(TOKENIZER)
+    found = Tokenizer.from_file(SAME_VOCABULARY)
     found.encode_special_tokens = True
     return found
 
 
-@functools.cache
-def remembering() -> packing.TokenIds:
-    return packing.TokenIds(pathlib.Path(TOKENIZER).read_text(encoding="utf-8"))
-
-
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from(["word", " ", "  ", "\n", "it's", " ", "é9", "<|endoftext|>", ",", "\x1c", "\t"])))
-def test_remembered_words_give_the_same_ids(parts):
+@given(st.lists(st.sampled_from(["word", " ", "  ", "\n", "it's", " ", "é9", "<|endoftext|>", ",", "\x1c", "\t"]) | st.text()))
+def test_ids_equal_those_of_another_library(parts):
     text = "".join(parts)
-    expected = plain_tokenizer().encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(remembering()(text), "<u4").tolist() == expected
+    with open(RANKS, "rb") as file:
+        found = packing._encoding(file.read()).encode_to_numpy(text, disallowed_special=())
+    assert found.tolist() == plain_tokenizer().encode(text, add_special_tokens=False).ids
 
 
 @given(st.lists(st.integers(1, 20), max_size=60))
@@ -54,7 +50,7 @@ def test_each_length_goes_to_the_tightest_open_bin(lengths):
 def test_sequences_hold_every_document_whole(documents):
     texts = {1: "Some words. " * 900, 2: None, 3: "", 4: "short one", 5: "short one", 6: "a\n b  c " * 50, 7: "x" * 300_000}
     docs = documents(list(texts.items()))
-    pieces = packing.token_pieces(docs, TOKENIZER, 64)
+    pieces = packing.token_pieces(docs, RANKS, 64)
     sequences, found = defaultdict(list), defaultdict(list)
     for r in packing.pack(pieces, 64, group_pieces=100).collect():
         assert r.length * 4 == len(r.ids) and (r.piece == 0 or r.length == 64)
@@ -70,5 +66,5 @@ def test_sequences_hold_every_document_whole(documents):
 
 
 def test_empty_table(documents):
-    pieces = packing.token_pieces(documents([]), TOKENIZER)
+    pieces = packing.token_pieces(documents([]), RANKS)
     assert packing.pack(pieces).count() == 0
