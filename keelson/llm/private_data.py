@@ -13,6 +13,7 @@ between such islands is never searched.
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 from collections.abc import Iterable, Iterator
@@ -27,6 +28,7 @@ from keelson.llm.sampling import bounded_sample
 
 KINDS = ["email", "ip", "card", "phone"]
 LONGEST = 17  # tokens in a span
+_SCORED = 4096  # spans scored at once
 _LOCAL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
@@ -47,6 +49,12 @@ def luhn(digits: str) -> bool:
     return (doubled + sum(map(int, digits[-1::-2]))) % 10 == 0
 
 
+def _address_part(digits: str) -> bool:
+    """Whether a number of any length is at most 255."""
+    value = digits.lstrip("0")
+    return len(value) <= 3 and int(value or "0") <= 255
+
+
 def pattern_spans(text: str) -> list[Span]:
     """(kind, start, end) of standard forms, by kind and start; overlaps only between kinds.
 
@@ -68,7 +76,7 @@ def pattern_spans(text: str) -> list[Span]:
             spans.append(("email", start, last := domain.end()))
         at = text.find("@", domain.end() if domain and start < at else at + 1)
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(map(_address_part, m[0].split("."))):
             spans.append(("ip", *m.span()))
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
@@ -112,7 +120,7 @@ def span_features(span: str) -> list[bool]:
     dotted = len(numbers) == 4 and span == ".".join(numbers)
     return [True, bool(_DOMAIN.search(span)) and span.count("@") == 1 and " " not in span,
             any(c.isalpha() for c in separators), dotted, dotted and all(len(n) <= 3 and int(n) <= 255 for n in numbers),
-            len(digits) < 8, 8 <= len(digits) <= 15, 16 <= len(digits) <= 19, len(digits) > 12 and luhn(digits),
+            len(digits) < 8, 8 <= len(digits) <= 15, 16 <= len(digits) <= 19, 12 < len(digits) < 20 and luhn(digits),
             span[0] == "+", "(" in span and ")" in span, len(numbers) == 1, len(numbers) >= 3,
             not (span[0].isalnum() or span[0] in "+(") or not span[-1].isalnum(), "." in separators,
             len(digits) in (10, 11), bool(_DATE.fullmatch(span))]
@@ -123,6 +131,61 @@ def _log_sum(a: float, b: float) -> float:
     return max(a, b) + math.log1p(math.exp(-abs(a - b)))
 
 
+def token_bounds(text: str) -> list[int]:
+    """Where tokens start, and the text's end."""
+    return [0, *(m.end() for m in _TOKEN.finditer(text))]
+
+
+def possible_spans(text: str, bounds: list[int]) -> Iterator[tuple[int, int]]:
+    """All spans of up to ``LONGEST`` tokens that could be private, by end, as boundary numbers.
+
+    They hold a digit or @, consist of ``_CHARACTERS``, and do not cut a word.
+    """
+    edge = [i for i, b in enumerate(bounds)
+            if not (0 < b < len(text) and text[b - 1].isascii() and text[b - 1].isalnum()
+                    and text[b].isascii() and text[b].isalnum())]
+    first = 0
+    for k, j in enumerate(edge):
+        while j - edge[first] > LONGEST:
+            first += 1
+        for i in edge[first:k]:
+            if (not text[bounds[i]].isspace() and not text[bounds[j] - 1].isspace()
+                    and _TRIGGER.search(text, bounds[i], bounds[j]) and _CHARACTERS.fullmatch(text, bounds[i], bounds[j])):
+                yield i, j
+
+
+def features_of(text: str, bounds: list[int], spans: list[tuple[int, int]]) -> np.ndarray:
+    """One row of ``FEATURES`` per span."""
+    return np.array([span_features(text[bounds[i]:bounds[j]]) for i, j in spans], float).reshape(-1, len(FEATURES))
+
+
+def best_segmentation(text: str, weights: np.ndarray) -> list[Span]:
+    """The segmentation of an island with the highest score; tokens outside spans score 0.
+
+    Spans are scored ``_SCORED`` at a time, so a long table of numbers needs little memory.
+    """
+    bounds = token_bounds(text)
+    spans = possible_spans(text, bounds)
+    total, chosen = [0.0], [None]  # best score up to each boundary, and the span ending there
+    while block := list(itertools.islice(spans, _SCORED)):
+        scores = features_of(text, bounds, block) @ weights
+        for (i, j), kind, score in zip(block, scores.argmax(axis=1).tolist(), scores.max(axis=1).tolist()):
+            while len(total) <= j:
+                total.append(total[-1])
+                chosen.append(None)
+            if total[i] + score > total[j]:
+                total[j], chosen[j] = total[i] + score, (i, kind)
+    found, j = [], len(total) - 1
+    while j > 0:
+        if chosen[j] is None:
+            j -= 1
+        else:
+            i, kind = chosen[j]
+            found.append((KINDS[kind], bounds[i], bounds[j]))
+            j = i
+    return found[::-1]
+
+
 @dataclass
 class Lattice:
     """An island's token boundaries and the spans that may be private, as boundary numbers."""
@@ -133,43 +196,10 @@ class Lattice:
 
     @classmethod
     def of(cls, text: str) -> Lattice:
-        """All spans of up to ``LONGEST`` tokens that could be private.
-
-        They hold a digit or @, consist of ``_CHARACTERS``, and do not cut a word.
-        """
-        bounds = [0, *(m.end() for m in _TOKEN.finditer(text))]
-        edge = [i for i, b in enumerate(bounds)
-                if not (0 < b < len(text) and text[b - 1].isascii() and text[b - 1].isalnum()
-                        and text[b].isascii() and text[b].isalnum())]
-        spans, first = [], 0
-        for k, j in enumerate(edge):
-            while j - edge[first] > LONGEST:
-                first += 1
-            spans += [(i, j) for i in edge[first:k] if not text[bounds[i]].isspace() and not text[bounds[j] - 1].isspace()
-                      and _TRIGGER.search(text, bounds[i], bounds[j]) and _CHARACTERS.fullmatch(text, bounds[i], bounds[j])]
-        features = np.array([span_features(text[bounds[i]:bounds[j]]) for i, j in spans], float)
-        return cls(bounds, spans, features.reshape(-1, len(FEATURES)))
-
-    def best(self, weights: np.ndarray) -> list[Span]:
-        """The segmentation with the highest score; tokens outside spans score 0."""
-        scores = self.features @ weights
-        kinds, values = scores.argmax(axis=1).tolist(), scores.max(axis=1, initial=-np.inf).tolist()
-        total, chosen, at = [0.0] * len(self.bounds), [-1] * len(self.bounds), 0
-        for j in range(1, len(self.bounds)):
-            total[j] = total[j - 1]
-            while at < len(self.spans) and self.spans[at][1] == j:
-                if (value := total[self.spans[at][0]] + values[at]) > total[j]:
-                    total[j], chosen[j] = value, at
-                at += 1
-        found, j = [], len(self.bounds) - 1
-        while j > 0:
-            if chosen[j] < 0:
-                j -= 1
-            else:
-                i, end = self.spans[chosen[j]]
-                found.append((KINDS[kinds[chosen[j]]], self.bounds[i], self.bounds[end]))
-                j = i
-        return found[::-1]
+        """The whole lattice of an island, to learn from."""
+        bounds = token_bounds(text)
+        spans = list(possible_spans(text, bounds))
+        return cls(bounds, spans, features_of(text, bounds, spans))
 
     def shares(self, scores: np.ndarray) -> np.ndarray:
         """Each span's probability, given the log of its weight summed over kinds (forward-backward)."""
@@ -273,7 +303,7 @@ def added_spans(text: str, fixed: list[Span], weights: np.ndarray) -> list[Span]
     for start, end in islands(text):
         for a, b in [*((a, b) for a, b in taken if a < end and b > start), (end, end)]:
             if start < a and _TRIGGER.search(text, start, a):
-                found += [(k, start + i, start + j) for k, i, j in Lattice.of(text[start:a]).best(weights)]
+                found += [(k, start + i, start + j) for k, i, j in best_segmentation(text[start:a], weights)]
             start = max(start, b)
     return found
 

@@ -40,6 +40,19 @@ def test_long_runs_take_linear_time():
         pii.pattern_spans(run)
 
 
+def test_numbers_of_any_length():
+    text = "0" * 5000 + "1.2.3.4 and 1.2.3." + "9" * 5000
+    assert pii.pattern_spans(text) == [("ip", 0, 5007)]
+
+
+def test_blocks_of_spans_give_the_same_segmentation(monkeypatch):
+    weights = np.random.default_rng(2).normal(size=(len(pii.FEATURES), len(pii.KINDS)))
+    text = "12 555-0188 7 a@b.c (3) " * 20
+    whole = pii.best_segmentation(text, weights)
+    monkeypatch.setattr(pii, "_SCORED", 3)
+    assert whole and pii.best_segmentation(text, weights) == whole
+
+
 def segmentations(lattice, scores, at=0):
     """Every way to cover an island from boundary ``at`` on, with its score."""
     if at == len(lattice.bounds) - 1:
@@ -59,7 +72,7 @@ def test_dynamic_programs_equal_all_segmentations():
     scores = lattice.features @ weights
     ways = list(segmentations(lattice, scores))
     best = max(ways, key=lambda w: w[0])[1]
-    assert lattice.best(weights) == [
+    assert pii.best_segmentation("+1 (2) a@b.c", weights) == [
         (pii.KINDS[k], lattice.bounds[lattice.spans[s][0]], lattice.bounds[lattice.spans[s][1]]) for s, k in best]
     weight = np.exp([w for w, _ in ways])
     share = [sum(x for x, (_, way) in zip(weight, ways) if any(s == t for t, _ in way)) / weight.sum()
