@@ -24,17 +24,18 @@ CHAIN_SEPARATOR = " -> "
 
 
 def resolve_paths(nodes: DataFrame, id_col: str = "employee_id", parent_col: str = "manager_id",
-                  label_col: str = "name", max_rounds: int = 64) -> DataFrame:
+                  label_col: str | None = "name", max_rounds: int = 64) -> DataFrame:
     """Per node: ``status`` (reachable, loop, missing manager), ``path`` (ids root..node)
     and ``chain`` (labels root..node joined by `` -> ``, NULL if any label is NULL).
 
-    ``nodes`` must hold each id once.
+    ``nodes`` must hold each id once. Without a ``label_col`` every chain is NULL, which
+    spares the rounds from carrying the labels.
     """
     state = nodes.select(
         F.col(id_col).alias("id"),
         F.col(parent_col).alias("anc"),
         F.array(F.col(id_col)).alias("path"),
-        F.col(label_col).alias("chain"),
+        (F.col(label_col) if label_col else F.lit(None).cast("string")).alias("chain"),
         F.when(F.col(parent_col).isNull(), F.lit(REACHABLE)).otherwise(F.lit(ACTIVE)).alias("status"),
     )
     shared_dir(nodes.sparkSession)  # sets the checkpoint folder where none is set
