@@ -1,9 +1,10 @@
 """Removal of passages that repeat across documents, by overlapping three-line windows.
 
-Every three consecutive lines that are not blank form a window. Windows are compared over
-the whole corpus by a 128-bit hash. The first occurrence of a repeated window, in order of
-doc_id and position, stays; all lines that a later occurrence covers go. Each removed line
-is therefore still present at an earlier place.
+Every three consecutive lines that are not blank form a window. One or two lines form one as
+well if they hold many words, so a long paragraph is found between any neighbours. Windows
+are compared over the whole corpus by a 128-bit hash. The first occurrence of a repeated
+window, in order of doc_id and position, stays; all lines that a later occurrence covers go.
+Each removed line is therefore still present at an earlier place.
 
 All steps are built-in DataFrame functions. Occurrences are reduced to one first place per
 window before they are joined back, so a passage that a third of all documents share is
@@ -21,25 +22,30 @@ from keelson.sources.store import materialize
 _BLANK = r"^\s*$"
 
 
-def _window_starts(lines: Column, size: int) -> Column:
+def _windows(lines: Column, size: int, passage_words: int) -> Column:
     """Per window: the positions of its lines and two hashes of their text."""
-    filled = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: ~F.get(lines, i).rlike(_BLANK))
+    filled = F.filter(F.transform(lines, lambda line, i: F.struct(
+        i.alias("place"), F.regexp_count(line, F.lit(r"\S+")).alias("words"))), lambda line: line["words"] > 0)
 
-    def window(at: Column, filled: Column) -> Column:
-        places = F.slice(filled, at + 1, size)
+    def window(run: Column, length: int) -> Column:
+        places = run["place"]
         texts = F.transform(places, lambda i: F.get(lines, i))
         return F.struct(places.alias("places"), F.xxhash64(texts).alias("h1"),
-                        F.xxhash64(F.lit(size), F.reverse(texts)).alias("h2"))
+                        F.xxhash64(F.lit(length), F.reverse(texts)).alias("h2"))
 
-    def windows(filled: Column) -> Column:
-        count = F.size(filled) - (size - 1)
-        return F.when(count > 0, F.transform(F.sequence(F.lit(0), count - 1), lambda at: window(at, filled)))
+    def runs(filled: Column, length: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(filled) - (length - 1), F.lit(1)))
+        found = F.filter(F.transform(starts, lambda at: F.slice(filled, at, length)), lambda run: F.size(run) == length)
+        if length < size:
+            found = F.filter(found, lambda run: F.aggregate(run["words"], F.lit(0), lambda a, b: a + b) >= passage_words)
+        return F.transform(found, lambda run: window(run, length))
 
-    # A one-element array binds the positions once instead of repeating their expression.
-    return F.flatten(F.filter(F.transform(F.array(filled), windows), lambda w: w.isNotNull()))
+    # A one-element array binds the lines once instead of repeating their expression.
+    return F.flatten(F.transform(F.array(filled), lambda filled: F.concat(*[runs(filled, n + 1) for n in range(size)])))
 
 
-def repeated_lines(docs: DataFrame, size: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_lines(docs: DataFrame, size: int = 3, id_col: str = "doc_id", text_col: str = "text",
+                   passage_words: int = 50) -> DataFrame:
     """(doc_id, places): the line positions, from 0, that later occurrences of windows cover.
 
     Only documents with such lines return a row. Rows without doc_id or text take no part,
@@ -49,7 +55,7 @@ def repeated_lines(docs: DataFrame, size: int = 3, id_col: str = "doc_id", text_
     windows = materialize(
         docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
         .select(F.col(id_col).alias("doc_id"), lines.alias("lines"))
-        .select("doc_id", F.explode(_window_starts(F.col("lines"), size)).alias("w"))
+        .select("doc_id", F.explode(_windows(F.col("lines"), size, passage_words)).alias("w"))
         .select("doc_id", "w.places", "w.h1", "w.h2"), run_dir(docs.sparkSession, "line_windows"))
     place = F.struct("doc_id", "places")
     first = materialize(
@@ -60,15 +66,15 @@ def repeated_lines(docs: DataFrame, size: int = 3, id_col: str = "doc_id", text_
 
 
 def drop_repeated_lines(docs: DataFrame, size: int = 3, id_col: str = "doc_id", text_col: str = "text",
-                        removed_col: str | None = None) -> DataFrame:
-    """``docs`` with the later occurrences of repeated ``size``-line windows cut from the texts.
+                        removed_col: str | None = None, passage_words: int = 50) -> DataFrame:
+    """``docs`` with the later occurrences of repeated windows cut from the texts.
 
-    Returns every row and column. Texts without repeated windows, null and empty texts and
-    texts of fewer than ``size`` lines stay as they are; a text of which only blank lines
-    would be left becomes empty. ``removed_col`` names a column to add with the number of
+    A window has ``size`` lines, or fewer that hold at least ``passage_words`` words. Returns
+    every row and column. Texts without repeated windows and null and empty texts stay as they
+    are; a text of which only blank lines would be left becomes empty. ``removed_col`` names a column to add with the number of
     lines removed.
     """
-    found = repeated_lines(docs, size, id_col, text_col).select(
+    found = repeated_lines(docs, size, id_col, text_col, passage_words).select(
         F.col("doc_id").alias("_repeated_id"), F.col("places").alias("_repeated_places"))
     lines, places = F.split(F.col(text_col), "\n"), F.col("_repeated_places")
     kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains(places, i)), "\n")

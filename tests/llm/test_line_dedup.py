@@ -7,17 +7,19 @@ import random
 from keelson.llm.line_dedup import drop_repeated_lines
 
 
-def plain_removal(docs: dict[int, str], size: int = 3) -> dict[int, str]:
+def plain_removal(docs: dict[int, str], size: int = 3, passage_words: int = 50) -> dict[int, str]:
     seen, out = set(), {}
     for doc, text in sorted(docs.items()):
         lines = (text or "").split("\n")
         filled = [i for i, line in enumerate(lines) if line.strip()]
         gone = set()
-        for at in range(len(filled) - size + 1):
-            places = filled[at:at + size]
-            window = tuple(lines[i] for i in places)
-            gone |= set(places) if window in seen else set()
-            seen.add(window)
+        for at in range(len(filled)):
+            for length in range(1, size + 1):
+                places = filled[at:at + length]
+                window = tuple(lines[i] for i in places)
+                if len(places) == length and (length == size or len(" ".join(window).split()) >= passage_words):
+                    gone |= set(places) if window in seen else set()
+                    seen.add(window)
         left = "\n".join(line for i, line in enumerate(lines) if i not in gone)
         out[doc] = text if not gone else left if left.strip() else ""
     return out
@@ -36,6 +38,15 @@ def test_later_windows_go(documents):
     assert by_id[506].text == "k"
 
 
+def test_long_passages_go_between_any_neighbours(documents):
+    line, half, other = "w " * 50, "u " * 25, "v " * 25
+    docs = {1: f"a\n{line}\nb\n{half}\n{other}\nc", 2: f"d\n{line}\ne\n{half}\n\n{other}\nf", 3: f"g\n{half}\nh\n{other}",
+            4: line, 5: "w " * 49, 6: "w " * 49}
+    out = {r.doc_id: r.text for r in drop_repeated_lines(documents(list(docs.items()))).collect()}
+    assert out == plain_removal(docs)
+    assert out == docs | {2: "d\ne\n\nf", 4: ""}
+
+
 def test_odd_rows_and_clashing_columns(documents):
     text = "a\nb\nc"
     rows = [(1, text), (2, text), (2, text), (None, text), (None, None)]
