@@ -336,3 +336,62 @@ SELECT employee_id, full_name, department_id,
        CASE WHEN job_title = 'Analyst' THEN CAST(65000 AS DECIMAL(10,2)) ELSE salary END AS salary
 FROM employee_snapshots WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM employee_snapshots)
 """
+
+
+# ---------------------------------------------------------------- staff movements
+
+def workforce_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot and department: headcount, joiners, leavers and transfers since the snapshot before.
+
+    Every employee's presence in one snapshot is compared with the snapshots around it, and
+    what it adds to its own and its earlier department is summed up.
+    """
+    staged = _feed(spark, data_dir)
+    present = staged.where("employee_id IS NOT NULL").groupBy("snapshot_ts", "employee_id").agg(
+        F.when((F.min("department_id") == F.max("department_id")) & (F.count("department_id") == F.count(F.lit(1))),
+               F.min("department_id")).alias("department_id"))
+    # One row per monthly extract, so numbering them in one task is cheap at any size of the feed.
+    in_order = Window.orderBy("snapshot_ts")
+    extracts = staged.select("snapshot_ts").distinct().select(
+        "snapshot_ts", F.row_number().over(in_order).alias("at"), F.lead("snapshot_ts").over(in_order).alias("next_ts"))
+    own = Window.partitionBy("employee_id").orderBy("at")
+    stays = present.join(extracts, "snapshot_ts").select(
+        "snapshot_ts", "next_ts", "at", "department_id",
+        F.coalesce(F.lag("at").over(own) == F.col("at") - 1, F.lit(False)).alias("was_here"),
+        F.lag("department_id").over(own).alias("earlier"),
+        F.coalesce(F.lead("at").over(own) == F.col("at") + 1, F.lit(False)).alias("stays"))
+    moved = F.col("was_here") & ~F.col("earlier").eqNullSafe(F.col("department_id"))
+    counts = ["headcount", "joined", "left_count", "moved_in", "moved_out"]
+
+    def change(when, ts: str, department: str, **counted):
+        return F.when(when, F.struct(F.col(ts).alias("snapshot_ts"), F.col(department).alias("department_id"), *[
+            F.coalesce(counted.get(c, F.lit(False)), F.lit(False)).cast("long").alias(c) for c in counts]))
+
+    later = F.col("at") > 1
+    changes = F.array(
+        change(later, "snapshot_ts", "department_id", headcount=F.lit(True), joined=~F.col("was_here"), moved_in=moved),
+        change(later & moved, "snapshot_ts", "earlier", moved_out=F.lit(True)),
+        change(~F.col("stays") & F.col("next_ts").isNotNull(), "next_ts", "department_id", left_count=F.lit(True)))
+    return (stays.select(F.explode(changes).alias("c")).where("c IS NOT NULL").select("c.*")
+            .groupBy("snapshot_ts", "department_id").agg(*[F.sum(c).alias(c) for c in counts]))
+
+
+WORKFORCE_TURNOVER_SQL = """
+WITH p AS (SELECT snapshot_ts AS ts, employee_id AS e,
+                  CASE WHEN count(DISTINCT coalesce(department_id, -1)) = 1 THEN min(department_id) END AS d
+           FROM employee_snapshots WHERE employee_id IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT ts, lag(ts) OVER (ORDER BY ts) AS before
+      FROM (SELECT DISTINCT snapshot_ts AS ts FROM employee_snapshots)),
+n AS (SELECT t.ts, p.e, p.d FROM t JOIN p ON p.ts = t.ts WHERE before IS NOT NULL),
+b AS (SELECT t.ts, p.e, p.d FROM t JOIN p ON p.ts = t.before),
+x AS (SELECT coalesce(n.ts, b.ts) AS ts, n.e AS ne, n.d AS nd, b.e AS be, b.d AS bd
+      FROM n FULL JOIN b ON n.ts = b.ts AND n.e = b.e),
+c AS (SELECT ts, nd AS d, 1 AS h, CASE WHEN be IS NULL THEN 1 ELSE 0 END AS j, 0 AS l,
+             CASE WHEN be IS NOT NULL AND nd IS DISTINCT FROM bd THEN 1 ELSE 0 END AS i, 0 AS o
+      FROM x WHERE ne IS NOT NULL
+      UNION ALL SELECT ts, bd, 0, 0, CASE WHEN ne IS NULL THEN 1 ELSE 0 END, 0, CASE WHEN ne IS NULL THEN 0 ELSE 1 END
+      FROM x WHERE be IS NOT NULL AND (ne IS NULL OR nd IS DISTINCT FROM bd))
+SELECT ts AS snapshot_ts, d AS department_id, CAST(sum(h) AS BIGINT) AS headcount, CAST(sum(j) AS BIGINT) AS joined,
+       CAST(sum(l) AS BIGINT) AS left_count, CAST(sum(i) AS BIGINT) AS moved_in, CAST(sum(o) AS BIGINT) AS moved_out
+FROM c GROUP BY 1, 2
+"""

@@ -145,6 +145,20 @@ def streaming_daily_product_revenue(spark: SparkSession, data_dir: str) -> DataF
     return run_sales_feed(spark, data_dir, run_dir(spark, "sales_feed"), daily=True).daily_revenue()
 
 
+def product_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue per product maintained from the sale-line stream, late and corrected lines applied."""
+    days = run_sales_feed(spark, data_dir, run_dir(spark, "sales_feed"), daily=True).daily_revenue()
+    return days.groupBy("product_id", F.date_format("sale_date", "yyyy-MM").alias("month")).agg(
+        F.sum("line_count").alias("line_count"), F.sum("revenue").cast("decimal(31,2)").alias("revenue"))
+
+
+PRODUCT_REVENUE_BY_MONTH_SQL = """
+WITH l AS (""" + SALES_LATEST_VERSION_SQL + """)
+SELECT product_id, strftime(sale_date, '%Y-%m') AS month, count(*) AS line_count,
+       CAST(sum(quantity * price) AS DECIMAL(31,2)) AS revenue FROM l GROUP BY 1, 2
+"""
+
+
 DAILY_PRODUCT_REVENUE_SQL = """
 WITH l AS (""" + SALES_LATEST_VERSION_SQL + """)
 SELECT product_id, sale_date, count(*) AS line_count,
