@@ -1,13 +1,13 @@
-"""Benchmark decontamination: rare n-gram seeds and Smith-Waterman alignment.
+"""Benchmark decontamination: shared word trigrams and Smith-Waterman alignment.
 
 Test items and documents are compared as sequences of words, without case or punctuation.
-Of every run of ``SPAN`` word trigrams of an item, the one that is rarest in the corpus
-becomes a seed, so any copied stretch of a dozen words holds one. Documents meet items by
-a join on seeds, and each meeting is scored by local alignment of the item with the words
-around the seed, which finds edited and paraphrased copies as well as exact ones.
+Documents meet items by a join on all word trigrams of the items. The trigrams that an item
+shares with a region of a document bound their alignment score, and every region that can
+still reach the least score is aligned with the item. So edited copies are found as well as
+exact ones, however many other copies the corpus holds.
 
-Both scans of the corpus first ask a bitmap of fixed size which trigrams can matter, so
-that only a small part of them is counted or joined.
+Both scans of the corpus first ask a bitmap of fixed size which trigrams or documents can
+matter, so that only a small part of them is joined.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm.words import hashed_words, ngrams
@@ -24,7 +24,6 @@ from keelson.session import run_dir
 from keelson.sources.store import materialize
 
 SEED_WORDS = 3
-SPAN = 8  # consecutive trigrams of an item of which the rarest is a seed
 PASSAGE = 128  # words; longer items are searched as overlapping passages of this length
 LEAST_WORDS = 8  # that must align, in passages at least this long
 BITMAP_BITS = 1 << 24
@@ -64,30 +63,31 @@ def passages(items: DataFrame) -> DataFrame:
             .mapInArrow(cut, "item_id long, passage int, words binary, grams array<long>"))
 
 
-def _bitmap(grams: DataFrame) -> np.ndarray:
-    """One bit per hashed ``gram``; at most ``BITMAP_BITS`` bits reach the driver."""
-    place = F.pmod("gram", F.lit(BITMAP_BITS)) + 1  # Spark's bitmaps count from 1
+def _bitmap(keys: DataFrame) -> np.ndarray:
+    """One bit per hashed ``key``; at most ``BITMAP_BITS`` bits reach the driver."""
+    place = F.pmod("key", F.lit(BITMAP_BITS)) + 1  # Spark's bitmaps count from 1
     found = np.zeros(BITMAP_BITS // 8, np.uint8)
-    for r in (grams.groupBy(F.bitmap_bucket_number(place).alias("part"))
+    for r in (keys.groupBy(F.bitmap_bucket_number(place).alias("part"))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()):
         found[(r["part"] - 1) * 4096:r["part"] * 4096] |= np.frombuffer(r["bits"], np.uint8)
     return found
 
 
-def _scan(docs: DataFrame, bitmap: np.ndarray, rows: Callable, schema: str) -> DataFrame:
-    """``rows(doc_id, words, grams, places)`` of each document; ``places`` are the bitmap's grams."""
-    size = np.uint64(BITMAP_BITS)
+def _marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The places of the 64-bit ``keys`` that the bitmap may hold."""
+    bit = keys.view(np.uint64) % np.uint64(BITMAP_BITS)
+    return np.flatnonzero(bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+
+
+def _scan(docs: DataFrame, rows: Callable, schema: str, bitmap: np.ndarray | None = None) -> DataFrame:
+    """``rows(doc_id, words)`` of each document, or of those whose doc_id the bitmap may hold."""
 
     def scanned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = _words(text or b"")
-                grams = _grams(words)
-                bit = grams % size
-                places = np.flatnonzero(bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
-                if len(places):
-                    found.append(rows(doc, words, grams.view(np.int64), places))
+            if bitmap is not None:
+                batch = batch.take(pa.array(_marked(bitmap, batch.column(0).fill_null(0).to_numpy())))
+            found = [rows(doc, _words(text or b""))
+                     for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
             if found:
                 yield pa.RecordBatch.from_pydict({name: pa.concat_arrays([f[name] for f in found]) for name in found[0]})
 
@@ -95,24 +95,39 @@ def _scan(docs: DataFrame, bitmap: np.ndarray, rows: Callable, schema: str) -> D
             .mapInArrow(scanned, schema))
 
 
-def seeds(docs: DataFrame, parts: DataFrame) -> DataFrame:
-    """(gram, item_id, passage, words): for every run of an item's trigrams the rarest in ``docs``.
+def _last_region(words: np.ndarray, stride: int) -> int:
+    """Number of the last region: each is two strides long and starts one after the region before."""
+    return max(0, (len(words) - 1) // stride - 1)
+
+
+def _enough(matched: Column, size: Column, least: float) -> Column:
+    """Whether an alignment score makes a copy of an item or passage of ``size`` words."""
+    return (matched / size >= least) & ((matched >= LEAST_WORDS) | (matched == size))
+
+
+def candidates(docs: DataFrame, parts: DataFrame, stride: int, least: float) -> DataFrame:
+    """(doc_id, region, item_id, passage) of all regions of ``docs`` that may hold a copy.
 
-    Trigrams that no document has are passed over, as they find nothing.
+    An alignment of m matches and e edits has at most e + 1 unbroken runs, so its words share
+    at least m - 2 (e + 1) trigrams. Its score m - e is therefore at most half of the item's
+    words plus the shared trigrams plus 2.
     """
-    grams = parts.select("item_id", "passage", F.posexplode("grams").alias("at", "gram"))
+    grams = parts.select("item_id", "passage", (F.length("words") / 4).cast("long").alias("size"), F.explode("grams").alias("gram"))
+    bitmap = _bitmap(grams.select(F.col("gram").alias("key")))
 
-    def counted(doc, words, grams, places):
-        gram, count = np.unique(grams[places], return_counts=True)
-        return {"gram": pa.array(gram), "count": pa.array(count)}
+    def shared(doc, words):
+        grams = _grams(words).view(np.int64)
+        places = _marked(bitmap, grams)
+        last = _last_region(words, stride)
+        found = {pair for back in (0, 1) for pair in
+                 zip(grams[places].tolist(), np.clip(places // stride - back, 0, last).tolist())}
+        return {"gram": pa.array([g for g, _ in found], pa.int64()), "doc_id": pa.array([doc] * len(found), pa.int64()),
+                "region": pa.array([r for _, r in found], pa.int64())}
 
-    counts = (_scan(docs, _bitmap(grams.select("gram")), counted, "gram long, count long")
-              .groupBy("gram").agg(F.sum("count").alias("count")))
-    run = Window.partitionBy("item_id", "passage").orderBy("at").rangeBetween(0, SPAN - 1)
-    rarest = (grams.join(counts, "gram")
-              .select("item_id", "passage", F.min(F.struct("count", "gram")).over(run).alias("rarest"))
-              .select("item_id", "passage", "rarest.gram").distinct())
-    return rarest.join(parts.select("item_id", "passage", "words"), ["item_id", "passage"])
+    most = F.least("size", F.floor((F.col("size") + F.col("count") + 2) / 2))
+    return (_scan(docs, shared, "gram long, doc_id long, region long").join(grams, "gram")
+            .groupBy("doc_id", "region", "item_id", "passage", "size").count()
+            .where(_enough(most, F.col("size"), least)).select("doc_id", "region", "item_id", "passage"))
 
 
 def local_alignment(items: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -149,10 +164,9 @@ def _aligned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(at, _ALIGNED)
             items, texts = part.column(2).to_pylist(), part.column(3).to_pylist()
             matched = local_alignment(_padded(items, 0), _padded(texts, 1)).astype(np.int64)
-            sizes = np.array([len(i) // 4 for i in items])
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(1), pa.array(matched), pa.array(matched / sizes)],
-                ["doc_id", "item_id", "matched", "score"])
+                [part.column(0), part.column(1), pa.array(matched), pa.array([len(i) // 4 for i in items], pa.int64())],
+                ["doc_id", "item_id", "matched", "size"])
 
 
 def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.6) -> DataFrame:
@@ -160,24 +174,29 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.6) -> DataF
 
     ``score`` is the best alignment over the length of the item or, for items of over
     ``PASSAGE`` words, of one of its passages: 1 for an exact copy. Copies score at least
-    ``least``, with at least ``LEAST_WORDS`` words or the whole item aligned. Null and empty
-    texts match nothing. Rows repeating a doc_id count as one document.
+    ``least``, with at least ``LEAST_WORDS`` words or the whole item aligned. With ``least``
+    over 4/7 every copy is found; below, those without three words in a row of the item are
+    not. Null and empty texts match nothing. Rows repeating a doc_id count as one document.
     """
     spark = docs.sparkSession
     parts = materialize(passages(items), run_dir(spark, "benchmark_passages"))
-    chosen = materialize(seeds(docs, parts), run_dir(spark, "benchmark_seeds"))
-    reach = (parts.agg(F.max(F.length("words"))).first()[0] or 0) // 4
-
-    def around(doc, words, grams, places):
-        near = [words[max(0, p - reach):p + reach + SEED_WORDS].tobytes() for p in places.tolist()]
-        return {"gram": pa.array(grams[places]), "doc_id": pa.array([doc] * len(near), pa.int64()), "near": pa.array(near, pa.binary())}
-
-    hits = _scan(docs, _bitmap(chosen.select("gram")), around, "gram long, doc_id long, near binary")
-    scores = (hits.join(chosen, "gram").select("doc_id", "item_id", "words", "near")
-              .mapInArrow(_aligned, "doc_id long, item_id long, matched long, score double"))
-    enough = (F.col("score") >= least) & ((F.col("matched") >= LEAST_WORDS) | (F.col("score") == 1))
-    return (scores.where(enough).groupBy("doc_id", "item_id")
-            .agg(F.max("score").alias("score"), F.max("matched").alias("matched")))
+    longest = (parts.agg(F.max(F.length("words"))).first()[0] or 0) // 4
+    stride = int((2 - least) * longest) + 1  # no copy is longer, so each lies within a region
+    chosen = materialize(candidates(docs, parts, stride, least), run_dir(spark, "benchmark_candidates"))
+
+    def regions(doc, words):
+        numbers = range(_last_region(words, stride) + 1)
+        return {"doc_id": pa.array([doc] * len(numbers), pa.int64()), "region": pa.array(numbers, pa.int64()),
+                "near": pa.array([words[k * stride:(k + 2) * stride].tobytes() for k in numbers], pa.binary())}
+
+    near = _scan(docs, regions, "doc_id long, region long, near binary",
+                 _bitmap(chosen.select(F.coalesce("doc_id", F.lit(0)).alias("key"))))
+    pairs = chosen.join(parts.select("item_id", "passage", "words"), ["item_id", "passage"])
+    scores = (near.join(pairs, near["doc_id"].eqNullSafe(pairs["doc_id"]) & (near["region"] == pairs["region"]))
+              .select(near["doc_id"], "item_id", "words", "near")
+              .mapInArrow(_aligned, "doc_id long, item_id long, matched long, size long"))
+    return (scores.where(_enough(F.col("matched"), F.col("size"), least)).groupBy("doc_id", "item_id")
+            .agg(F.max(F.col("matched") / F.col("size")).alias("score"), F.max("matched").alias("matched")))
 
 
 def without_benchmarks(docs: DataFrame, items: DataFrame, least: float = 0.6) -> DataFrame:

@@ -60,3 +60,34 @@ def test_copies_are_found_and_clean_documents_stay(spark, documents):
     assert kept.columns == docs.columns
     assert kept.count() == len(rows) - len(expected) - 1
     assert contaminated(docs, table.limit(0)).count() == 0 and contaminated(documents([]), table).count() == 0
+
+
+def test_edited_copies_are_found_beside_exact_ones(spark, documents):
+    words = [f"word{i}" for i in range(40)]
+    edited = [f"new{i}" if i % 8 == 7 else w for i, w in enumerate(words)]
+    docs = documents([(1, " ".join(words)), (2, " ".join(edited)), (None, " ".join(edited))])
+    items = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.score, r.matched) for r in contaminated(docs, items).collect()}
+    assert found == {(1, 7, 1.0, 40), (2, 7, 31 / 40, 31), (None, 7, 31 / 40, 31)}  # 35 words less 4 changes between them
+
+
+def test_all_alignments_of_the_least_score_are_found(spark, documents):
+    draw = random.Random(3)
+    items = {i: [draw.randrange(2, 60) for _ in range(draw.randrange(3, 40))] for i in range(12)}
+    texts = {}
+    for doc in range(240):
+        copy = list(items[doc % 12])
+        for _ in range(draw.randrange(len(copy) // 3 + 1)):
+            at = draw.randrange(len(copy))
+            copy[at:at + draw.randrange(2)] = [draw.randrange(60, 99)] * draw.randrange(2)
+        ahead = [draw.randrange(2, 99) for _ in range(draw.randrange(150))]
+        texts[doc] = ahead + copy + ahead[:20]
+    expected = set()
+    for doc, text in texts.items():
+        for item, words in items.items():
+            matched = int(local_alignment(np.array([words], np.uint32), np.array([text], np.uint32))[0])
+            if matched / len(words) >= 0.6 and (matched >= 8 or matched == len(words)):
+                expected.add((doc, item, matched))
+    docs = documents([(doc, " ".join(map(str, text))) for doc, text in texts.items()])
+    table = spark.createDataFrame([(i, " ".join(map(str, w))) for i, w in items.items()], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.matched) for r in contaminated(docs, table).collect()} == expected
