@@ -27,13 +27,14 @@ from keelson.sources.store import materialize
 GROUP_PIECES = 50_000  # pieces packed by one task
 # How byte-level BPE splits a text before it merges bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}  # declared by the vocabulary beside its ranks
 
 
 @functools.lru_cache(maxsize=1)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     """The tokenizer of a rank file's content; one per worker process, kept between its tasks."""
     tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=tokens, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=tokens, special_tokens=SPECIAL_TOKENS)
 
 
 def token_pieces(docs: DataFrame, rank_file: str, capacity: int = 1024, end_token: int = 2,
@@ -45,8 +46,8 @@ def token_pieces(docs: DataFrame, rank_file: str, capacity: int = 1024, end_toke
     Longer ones are cut into pieces of ``capacity`` tokens, the first of which is shorter
     where the length leaves a remainder. ``ids`` holds little-endian unsigned 32-bit ids.
 
-    ``rank_file`` is a byte-level BPE vocabulary in tiktoken's format. Strings that stand for
-    special tokens are ordinary text.
+    ``rank_file`` is a byte-level BPE vocabulary in tiktoken's format. The strings of
+    ``SPECIAL_TOKENS`` are one token each, also inside a text.
     """
     with open(rank_file, "rb") as file:
         ranks = file.read()
@@ -57,7 +58,7 @@ def token_pieces(docs: DataFrame, rank_file: str, capacity: int = 1024, end_toke
             for at in range(0, batch.num_rows, 512):  # keeps the ids held at once small
                 part, rows = batch.slice(at, 512), []
                 for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), end_token).astype("<u4")
+                    ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_token).astype("<u4")
                     size = len(ids)
                     starts = [0, *range(size % capacity or capacity, size, capacity)]
                     rows += [(doc, k, a, b - a, ids[a:b].tobytes())

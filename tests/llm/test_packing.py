@@ -19,9 +19,7 @@ SAME_VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 @functools.cache
 def plain_tokenizer() -> Tokenizer:
-    found = Tokenizer.from_file(SAME_VOCABULARY)
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(SAME_VOCABULARY)
 
 
 @settings(max_examples=300, deadline=None)
@@ -29,7 +27,7 @@ def plain_tokenizer() -> Tokenizer:
 def test_ids_equal_those_of_another_library(parts):
     text = "".join(parts)
     with open(RANKS, "rb") as file:
-        found = packing._encoding(file.read()).encode_to_numpy(text, disallowed_special=())
+        found = packing._encoding(file.read()).encode_to_numpy(text, allowed_special="all")
     assert found.tolist() == plain_tokenizer().encode(text, add_special_tokens=False).ids
 
 
@@ -48,7 +46,8 @@ def test_each_length_goes_to_the_tightest_open_bin(lengths):
 
 
 def test_sequences_hold_every_document_whole(documents):
-    texts = {1: "Some words. " * 900, 2: None, 3: "", 4: "short one", 5: "short one", 6: "a\n b  c " * 50, 7: "x" * 300_000}
+    texts = {1: "Some words. " * 900, 2: None, 3: "", 4: "short one", 5: "short one", 6: "a\n b  c " * 50, 7: "x" * 300_000,
+             8: "one <|endoftext|> two<|endoftext|>"}
     docs = documents(list(texts.items()))
     pieces = packing.token_pieces(docs, RANKS, 64)
     sequences, found = defaultdict(list), defaultdict(list)
