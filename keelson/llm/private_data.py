@@ -2,17 +2,20 @@
 
 Patterns find addresses, numbers and phone calls written in their standard form, and what
 they find always stays. The random field adds what is written differently, such as a phone
-number without its plus sign. It scores whole spans (how many digits they have, whether the
+number without its plus sign, an address with its signs spelled out ("[at]", "dot") or an
+IPv6 address. It scores whole spans (how many digits they have, whether the
 check digit is right, how they are separated) rather than single characters, and dynamic
 programming over all spans of bounded length chooses boundaries and kinds together.
 
 It learns from the patterns' own findings in a bounded sample of the corpus and from
-rewritten copies of them. Only words with a digit or @ can belong to a span, so the text
-between such islands is never searched.
+rewritten copies of them. Only words with a digit or @ and spelled-out addresses can belong
+to a span, so the text between such islands is never searched.
 """
 
 from __future__ import annotations
 
+import bisect
+import ipaddress
 import itertools
 import math
 import re
@@ -39,6 +42,14 @@ _TOKEN = re.compile(r"[A-Za-z]+|[0-9]+|.", re.DOTALL)
 _DIGITS = re.compile(r"[0-9]+")
 _CHARACTERS = re.compile(r"[A-Za-z0-9 @._%+()/-]+")  # that any form of any kind uses
 _DATE = re.compile(r"[0-9]{1,4}([-./])[0-9]{1,2}\1[0-9]{1,4}")
+_DOT = r"(?: ?[\[({<](?:dot|\.)[\])}>] ?| dot )"  # spelled out or in brackets
+_NAME, _HOST = r"[a-z0-9_%+-]++", r"[a-z0-9-]++"
+_SPELLED_EMAIL = re.compile(
+    rf"(?<![\w.%+-]){_NAME}(?:(?:\.|{_DOT}){_NAME}){{0,4}}"
+    rf"(?: ?[\[({{<]at[\])}}>] ?{_HOST}(?:(?:\.|{_DOT}){_HOST}){{1,6}}|(?: at |@){_HOST}(?:{_DOT}{_HOST}){{1,6}})", re.IGNORECASE | re.ASCII)
+_SPELLED_IP = re.compile(rf"(?<![\w.])[0-9]{{1,3}}(?:{_DOT}[0-9]{{1,3}}){{3}}(?!\w)", re.IGNORECASE)
+_SPELLED = re.compile(r"[\[({<](?:at|dot|\.)[\])}>]| dot ", re.IGNORECASE)  # in all spelled-out forms
+_IPV6 = re.compile(r"(?<![\w:.])[0-9a-f:]{3,39}+(?![\w:])", re.IGNORECASE)
 
 Span = tuple[str, int, int]
 
@@ -88,8 +99,30 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
+def _is_ipv6(value: str) -> bool:
+    """Whether an address is valid; all that are in use outside one host's memory hold a digit."""
+    try:
+        return bool(_DIGITS.search(value) and ipaddress.IPv6Address(value))
+    except ValueError:
+        return False
+
+
+def other_forms(text: str) -> dict[tuple[int, int], str]:
+    """(start, end) and kind of addresses with their signs spelled out and of IPv6 addresses."""
+    found = {}
+    if _SPELLED.search(text):
+        found |= {m.span(): "email" for m in _SPELLED_EMAIL.finditer(text)}
+        found |= {m.span(): "ip" for m in _SPELLED_IP.finditer(text) if all(map(_address_part, _DIGITS.findall(m[0])))}
+    if text.count(":") > 1:
+        found |= {m.span(): "ipv6" for m in _IPV6.finditer(text) if m[0].count(":") > 1 and _is_ipv6(m[0])}
+    return found
+
+
 def islands(text: str) -> list[tuple[int, int]]:
-    """(start, end) of runs of words with a digit or @, one space apart; other text is never private."""
+    """(start, end) of runs of words that may be private, one space apart; other text never is.
+
+    These words have a digit or @ or belong to a spelled-out address.
+    """
     found: list[list[int]] = []
     trigger = _TRIGGER.search(text)
     while trigger:
@@ -104,16 +137,34 @@ def islands(text: str) -> list[tuple[int, int]]:
         else:
             found.append([start, end])
         trigger = _TRIGGER.search(text, end)
+    if _SPELLED.search(text):
+        last = 0
+        for start, end in sorted(m.span() for form in (_SPELLED_EMAIL, _SPELLED_IP) for m in form.finditer(text)):
+            if end <= last:
+                continue
+            while start > last and not text[start - 1].isspace():
+                start -= 1
+            while end < len(text) and not text[end].isspace():
+                end += 1
+            found.append([start, end])
+            last = end
+        runs, found = sorted(found), []
+        for start, end in runs:
+            if found and start - found[-1][1] <= 1:
+                found[-1][1] = max(end, found[-1][1])
+            else:
+                found.append([start, end])
     return [(a, b) for a, b in found]
 
 
 FEATURES = ["any", "address sign and domain", "letters", "four dotted numbers", "parts up to 255", "under 8 digits",
             "8 to 15 digits", "16 to 19 digits", "right check digit", "plus", "brackets", "one number",
-            "three or more numbers", "odd ends", "dots", "10 or 11 digits", "date"]
+            "three or more numbers", "odd ends", "dots", "10 or 11 digits", "date",
+            "spelled-out email", "spelled-out IP address", "IPv6 address"]
 
 
 def span_features(span: str) -> list[bool]:
-    """The whole-span features of ``FEATURES``, in their order."""
+    """The whole-span features of ``FEATURES``, in their order, but for those of ``other_forms``."""
     numbers = _DIGITS.findall(span)
     digits = "".join(numbers)
     separators = set(span) - set("0123456789")
@@ -136,11 +187,13 @@ def token_bounds(text: str) -> list[int]:
     return [0, *(m.end() for m in _TOKEN.finditer(text))]
 
 
-def possible_spans(text: str, bounds: list[int]) -> Iterator[tuple[int, int]]:
+def possible_spans(text: str, bounds: list[int], others: dict[tuple[int, int], str]) -> Iterator[tuple[int, int]]:
     """All spans of up to ``LONGEST`` tokens that could be private, by end, as boundary numbers.
 
-    They hold a digit or @, consist of ``_CHARACTERS``, and do not cut a word.
+    They hold a digit or @, consist of ``_CHARACTERS``, and do not cut a word. Those in
+    ``others`` need none of this and may be longer.
     """
+    starts = {b: a for a, b in others}
     edge = [i for i, b in enumerate(bounds)
             if not (0 < b < len(text) and text[b - 1].isascii() and text[b - 1].isalnum()
                     and text[b].isascii() and text[b].isalnum())]
@@ -148,15 +201,22 @@ def possible_spans(text: str, bounds: list[int]) -> Iterator[tuple[int, int]]:
     for k, j in enumerate(edge):
         while j - edge[first] > LONGEST:
             first += 1
+        other = bisect.bisect_left(bounds, starts[bounds[j]]) if bounds[j] in starts else None
+        if other is not None:
+            yield other, j
         for i in edge[first:k]:
-            if (not text[bounds[i]].isspace() and not text[bounds[j] - 1].isspace()
+            if (i != other and not text[bounds[i]].isspace() and not text[bounds[j] - 1].isspace()
                     and _TRIGGER.search(text, bounds[i], bounds[j]) and _CHARACTERS.fullmatch(text, bounds[i], bounds[j])):
                 yield i, j
 
 
-def features_of(text: str, bounds: list[int], spans: list[tuple[int, int]]) -> np.ndarray:
+def features_of(text: str, bounds: list[int], spans: list[tuple[int, int]], others: dict[tuple[int, int], str]) -> np.ndarray:
     """One row of ``FEATURES`` per span."""
-    return np.array([span_features(text[bounds[i]:bounds[j]]) for i, j in spans], float).reshape(-1, len(FEATURES))
+    rows = []
+    for i, j in spans:
+        form = others.get((bounds[i], bounds[j]))
+        rows.append([*span_features(text[bounds[i]:bounds[j]]), form == "email", form == "ip", form == "ipv6"])
+    return np.array(rows, float).reshape(-1, len(FEATURES))
 
 
 def best_segmentation(text: str, weights: np.ndarray) -> list[Span]:
@@ -164,11 +224,11 @@ def best_segmentation(text: str, weights: np.ndarray) -> list[Span]:
 
     Spans are scored ``_SCORED`` at a time, so a long table of numbers needs little memory.
     """
-    bounds = token_bounds(text)
-    spans = possible_spans(text, bounds)
+    bounds, others = token_bounds(text), other_forms(text)
+    spans = possible_spans(text, bounds, others)
     total, chosen = [0.0], [None]  # best score up to each boundary, and the span ending there
     while block := list(itertools.islice(spans, _SCORED)):
-        scores = features_of(text, bounds, block) @ weights
+        scores = features_of(text, bounds, block, others) @ weights
         for (i, j), kind, score in zip(block, scores.argmax(axis=1).tolist(), scores.max(axis=1).tolist()):
             while len(total) <= j:
                 total.append(total[-1])
@@ -197,9 +257,9 @@ class Lattice:
     @classmethod
     def of(cls, text: str) -> Lattice:
         """The whole lattice of an island, to learn from."""
-        bounds = token_bounds(text)
-        spans = list(possible_spans(text, bounds))
-        return cls(bounds, spans, features_of(text, bounds, spans))
+        bounds, others = token_bounds(text), other_forms(text)
+        spans = list(possible_spans(text, bounds, others))
+        return cls(bounds, spans, features_of(text, bounds, spans, others))
 
     def shares(self, scores: np.ndarray) -> np.ndarray:
         """Each span's probability, given the log of its weight summed over kinds (forward-backward)."""
@@ -231,7 +291,13 @@ def rewritten(kind: str, value: str) -> list[str]:
     if kind == "card":
         digits = "".join(_DIGITS.findall(value))
         return [".".join(re.findall(".{1,4}", digits)), "/".join(re.findall(".{1,4}", digits))]
-    return []
+    if kind == "email":
+        name, host = value.split("@")
+        return [f"{name} [at] {host.replace('.', ' [dot] ')}", f"{name}(at){host}", f"{name} at {host.replace('.', ' dot ')}",
+                f"{name}@{host.replace('.', '[.]')}"]
+    a, b, c, d = map(int, value.split("."))
+    return [value.replace(".", "[.]"), value.replace(".", " dot "), f"2002:{a:02x}{b:02x}:{c:02x}{d:02x}::1",
+            f"2001:db8:0:0:{a:x}:{b:x}:{c:x}:{d:x}"]
 
 
 def fit_weights(examples: list[tuple[str, list[Span]]], steps: int = 100, rate: float = 0.3, decay: float = 0.01) -> np.ndarray:
@@ -302,7 +368,7 @@ def added_spans(text: str, fixed: list[Span], weights: np.ndarray) -> list[Span]
     found = []
     for start, end in islands(text):
         for a, b in [*((a, b) for a, b in taken if a < end and b > start), (end, end)]:
-            if start < a and _TRIGGER.search(text, start, a):
+            if start < a and (_TRIGGER.search(text, start, a) or _SPELLED.search(text, start, a)):
                 found += [(k, start + i, start + j) for k, i, j in best_segmentation(text[start:a], weights)]
             start = max(start, b)
     return found

@@ -38,6 +38,8 @@ def test_patterns_find_the_leftmost_matches(text):
 def test_long_runs_take_linear_time():
     for run in ("a" * 300_000, "1" * 300_000, "1." * 100_000, "+1" * 100_000, "a@" * 100_000, "1 " * 100_000):
         pii.pattern_spans(run)
+    for run in ("a[.]b@" * 30_000, "a dot " * 30_000, "1[.]" * 30_000, "a at b dot " * 20_000):
+        pii.islands(run)
 
 
 def test_numbers_of_any_length():
@@ -85,12 +87,17 @@ def test_learned_spans_add_to_the_patterns(documents):
                 f"key a{i}b{i}c9, on 2024-01-{i % 28 + 1:02d}") for i in range(150)]
     odd = [(500, None), (501, ""), (502, "ring (212) 555-0188 now"), (503, "room 12, 2024-05-06, v2.0, 3.14"),
            (504, "words " * 100_000 + "me@x.org"), (505, "x@" * 20_000)]
+    others = {"anna [at] example [dot] com": "email", "Jo.Ann(at)mail.example.org": "email", "bob at example dot com": "email",
+              "eve7@example[.]net": "email", "2001:db8::8a2e:370:7334": "ip", "fe80::1:2": "ip", "10[.]1[.]2[.]3": "ip"}
+    odd += [(600 + k, f"write to {form}, or wait at home: 10:30:45, std::max") for k, form in enumerate(others)]
     weights = pii.learned_weights(documents(rows))
     out = {r.doc_id: r.spans for r in pii.private_spans(documents([*rows, *odd]), weights).collect()}
     for i, text in rows:
         standard = [(s.kind, s.start, s.end) for s in out[i] if s.standard]
         assert standard == pii.pattern_spans(text) and len(standard) == len(out[i]) == 3
     assert [(s.kind, s.start, s.end, s.standard) for s in out[502]] == [("phone", 5, 19, False)]
+    for k, (form, kind) in enumerate(others.items()):
+        assert [(s.kind, s.start, s.end, s.standard) for s in out[600 + k]] == [(kind, 9, 9 + len(form), False)], form
     assert [out[i] for i in (500, 501, 503)] == [[], [], []]
     assert [(s.kind, s.start) for s in out[504]] == [("email", 600_000)]
 
