@@ -12,6 +12,7 @@ A fragment is solved for every state it can start and end in, and the solutions
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import itertools
 from collections.abc import Iterable, Iterator
@@ -42,7 +43,8 @@ Solution = tuple[int, str]  # cost and the initials of the edits
 Table = dict[tuple[int, int], Solution]  # by first and last state
 
 
-def cheapest_edits(turns: list[tuple[str, int]], start: int = START, ends: Iterable[int] = COMPLETE) -> Solution | None:
+@functools.lru_cache(maxsize=1 << 16)  # short conversations often have the same roles and faults
+def cheapest_edits(turns: tuple[tuple[str, int], ...], start: int = START, ends: tuple[int, ...] = COMPLETE) -> Solution | None:
     """The cheapest edits of turns (role initial, fault) that lead from state ``start`` to one of ``ends``.
 
     A depth-first search with an explicit stack. A prefix is given up if its cost and the least
@@ -52,7 +54,6 @@ def cheapest_edits(turns: list[tuple[str, int]], start: int = START, ends: Itera
     bounds = [0] * (len(turns) + 1)  # of the turns from each on, wherever the roles lead
     for at in reversed(range(len(turns))):
         bounds[at] = bounds[at + 1] + (DELETE if turns[at][1] else KEEP)
-    ends = set(ends)
     best: Solution | None = None
     reached: dict[tuple[int, int], Solution] = {}
     stack = [(0, "", 0, start)]
@@ -101,7 +102,7 @@ def _folded(tables: list[Table]) -> Table:
 def _solved(turns: list[tuple[str, int]]) -> Table:
     """The solutions of a fragment between all states."""
     return _folded([{(a, b): found for a in STATES for b in STATES
-                     if (found := cheapest_edits(turns[at:at + SEGMENT], a, [b]))}
+                     if (found := cheapest_edits(tuple(turns[at:at + SEGMENT]), a, (b,)))}
                     for at in range(0, len(turns), SEGMENT)])
 
 
@@ -165,7 +166,7 @@ def _fragments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             solutions = [{"start": a, "end": b, "cost": cost, "audit": audit} for (a, b), (cost, audit) in _solved(turns).items()]
             found.append((conv, part, *ends, illegal, None, None, solutions))
         else:
-            solved = cheapest_edits(turns) if len(turns) <= SEGMENT else _complete(_solved(turns))
+            solved = cheapest_edits(tuple(turns)) if len(turns) <= SEGMENT else _complete(_solved(turns))
             found.append((conv, part, *ends, illegal, *solved, None))
         first = False
         if len(found) == 1000 or group is None:

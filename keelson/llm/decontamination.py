@@ -1,10 +1,11 @@
 """Benchmark decontamination: shared word trigrams and Smith-Waterman alignment.
 
 Test items and documents are compared as sequences of words, without case or punctuation.
-Documents meet items by a join on all word trigrams of the items. The trigrams that an item
-shares with a region of a document bound their alignment score, and every region that can
-still reach the least score is aligned with the item. So edited copies are found as well as
-exact ones, however many other copies the corpus holds.
+Documents meet items by a join on the items' word trigrams. A copy shares a known number of
+trigrams with its item, so the most common ones, up to one less than that number, need not be
+looked up: phrases that many documents hold are no seeds. The shared trigrams bound the
+alignment score, and every region that can still reach the least score is aligned with the
+item. So edited copies are found as well as exact ones, however many other copies there are.
 
 Both scans of the corpus first ask a bitmap of fixed size which trigrams or documents can
 matter, so that only a small part of them is joined.
@@ -16,7 +17,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.llm.words import hashed_words, ngrams
@@ -26,6 +27,7 @@ from keelson.sources.store import materialize
 SEED_WORDS = 3
 PASSAGE = 128  # words; longer items are searched as overlapping passages of this length
 LEAST_WORDS = 8  # that must align, in passages at least this long
+COMMON = 1e-3  # share of all documents from which a trigram is left out where it can be
 BITMAP_BITS = 1 << 24
 _ALIGNED = 256  # pairs aligned at once
 
@@ -36,13 +38,14 @@ def _words(text: bytes) -> np.ndarray:
 
 
 def _grams(words: np.ndarray) -> np.ndarray:
-    return ngrams(words.astype(np.uint64), SEED_WORDS)
+    """The trigrams; one or two words are a seed as a whole."""
+    return ngrams(words.astype(np.uint64), min(SEED_WORDS, max(1, len(words))))
 
 
 def passages(items: DataFrame) -> DataFrame:
     """(item_id, passage, words, grams) of test items (item_id, text).
 
-    Items of fewer words than a seed cannot be told from chance and return nothing.
+    Items without words return nothing.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,7 +55,7 @@ def passages(items: DataFrame) -> DataFrame:
                 words = _words(text or b"")
                 for k, at in enumerate(range(0, max(1, len(words) - PASSAGE // 2), PASSAGE // 2)):
                     part = words[at:at + PASSAGE]
-                    if len(part) >= SEED_WORDS:
+                    if len(part):
                         rows.append((item, k, part.tobytes(), _grams(part).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[i] for r in rows], kind) for i, kind in
@@ -110,8 +113,9 @@ def candidates(docs: DataFrame, parts: DataFrame, stride: int, least: float) ->
 
     An alignment of m matches and e edits has at most e + 1 unbroken runs, so its words share
     at least m - 2 (e + 1) trigrams. Its score m - e is therefore at most half of the item's
-    words plus the shared trigrams plus 2.
+    words plus the shared trigrams plus 2. Trigrams that are not looked up count as shared.
     """
+    spark = docs.sparkSession
     grams = parts.select("item_id", "passage", (F.length("words") / 4).cast("long").alias("size"), F.explode("grams").alias("gram"))
     bitmap = _bitmap(grams.select(F.col("gram").alias("key")))
 
@@ -124,10 +128,26 @@ def candidates(docs: DataFrame, parts: DataFrame, stride: int, least: float) ->
         return {"gram": pa.array([g for g, _ in found], pa.int64()), "doc_id": pa.array([doc] * len(found), pa.int64()),
                 "region": pa.array([r for _, r in found], pa.int64())}
 
-    most = F.least("size", F.floor((F.col("size") + F.col("count") + 2) / 2))
-    return (_scan(docs, shared, "gram long, doc_id long, region long").join(grams, "gram")
-            .groupBy("doc_id", "region", "item_id", "passage", "size").count()
-            .where(_enough(most, F.col("size"), least)).select("doc_id", "region", "item_id", "passage"))
+    found = materialize(_scan(docs, shared, "gram long, doc_id long, region long"), run_dir(spark, "benchmark_seeds"))
+    seeds = _seeds(grams, found.groupBy("gram").agg(F.count(F.lit(1)).alias("held")), COMMON * docs.count(), least)
+    most = F.least("size", F.floor((F.col("size") + F.col("skipped") + F.count(F.lit(1)) + 2) / 2))
+    return (found.join(seeds, "gram").groupBy("doc_id", "region", "item_id", "passage", "size", "skipped")
+            .agg(most.alias("most")).where(_enough(F.col("most"), F.col("size"), least))
+            .select("doc_id", "region", "item_id", "passage"))
+
+
+def _seeds(grams: DataFrame, counts: DataFrame, common: float, least: float) -> DataFrame:
+    """``grams`` to look up, with the number ``skipped`` of their passage.
+
+    A copy must score at least s of n words, so it shares at least 2 s - n - 2 trigrams. One
+    less may be skipped: the most frequent ones, if over ``common`` regions hold them.
+    """
+    score = F.greatest(F.ceil(F.col("size") * least - 1e-9), F.least(F.lit(LEAST_WORDS), "size"))
+    passage = Window.partitionBy("item_id", "passage")
+    places = F.count(F.lit(1)).over(passage.orderBy(F.desc("held"), "gram"))  # of this trigram and more frequent ones
+    skip = (F.col("held") > common) & (places <= 2 * score - F.col("size") - 3)
+    return (grams.join(counts, "gram").withColumn("skip", skip)
+            .withColumn("skipped", F.count_if("skip").over(passage)).where("NOT skip").drop("skip", "held"))
 
 
 def local_alignment(items: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -176,7 +196,7 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.6) -> DataF
     ``PASSAGE`` words, of one of its passages: 1 for an exact copy. Copies score at least
     ``least``, with at least ``LEAST_WORDS`` words or the whole item aligned. With ``least``
     over 4/7 every copy is found; below, those without three words in a row of the item are
-    not. Null and empty texts match nothing. Rows repeating a doc_id count as one document.
+    not. Items of one or two words are found only as whole texts. Null and empty texts match nothing. Rows repeating a doc_id count as one document.
     """
     spark = docs.sparkSession
     parts = materialize(passages(items), run_dir(spark, "benchmark_passages"))

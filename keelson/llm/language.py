@@ -98,17 +98,26 @@ class LanguageModel:
         docs = docs.where("text IS NOT NULL AND lang IS NOT NULL AND text != ''")
         idf = inverse_frequencies(docs)
 
+        def weighted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at in range(0, batch.num_rows, _BLOCK):
+                    part = batch.slice(at, _BLOCK)
+                    vectors = [v.tobytes() for v in unit_vectors(part.column(2).to_pylist(), idf)]
+                    yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(vectors, pa.binary())],
+                                                     ["doc_id", "lang", "vector"])
+
         def fitted(rows: pd.DataFrame) -> pd.DataFrame:
-            rows = rows.sort_values("doc_id")
-            vectors = np.vstack([unit_vectors(rows["text"].iloc[i:i + _BLOCK].tolist(), idf)
-                                 for i in range(0, len(rows), _BLOCK)])
+            rows = rows.sort_values(["doc_id", "vector"])
+            vectors = np.frombuffer(b"".join(rows["vector"]), np.float32).reshape(len(rows), -1)
             vectors = vectors[vectors.any(axis=1)]
             if not len(vectors):
                 return pd.DataFrame({"lang": [], "centroid": [], "reach": []})
             found, reach = clusters(vectors, centroids)
             return pd.DataFrame({"lang": rows["lang"].iloc[0], "centroid": [c.tobytes() for c in found], "reach": reach})
 
-        rows = (bounded_sample(docs.select("doc_id", "text", "lang"), per_language, by="lang")
+        sample = bounded_sample(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", "text"), per_language, by="lang")
+        rows = (sample.select("doc_id", "lang", "text")
+                .mapInArrow(weighted, "doc_id long, lang string, vector binary")  # of one size, however long the texts
                 .groupBy("lang").applyInPandas(fitted, "lang string, centroid binary, reach double")
                 .orderBy("lang", "centroid").collect())
         centres = np.array([np.frombuffer(r["centroid"], np.float32) for r in rows], np.float32)

@@ -46,23 +46,24 @@ def _windows(lines: Column, size: int, passage_words: int) -> Column:
 
 def repeated_lines(docs: DataFrame, size: int = 3, id_col: str = "doc_id", text_col: str = "text",
                    passage_words: int = 50) -> DataFrame:
-    """(doc_id, places): the line positions, from 0, that later occurrences of windows cover.
+    """(doc_id, digest, places): the line positions, from 0, that later occurrences of windows cover.
 
-    Only documents with such lines return a row. Rows without doc_id or text take no part,
-    and rows repeating a doc_id with the same text count as one document.
+    Only documents with such lines return a row. Rows without doc_id or text take no part.
+    Rows repeating a doc_id count as one document if their texts are equal, else as several;
+    ``digest``, the text's xxhash64, tells those apart.
     """
     lines = F.split(F.col(text_col), "\n")
     windows = materialize(
         docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
-        .select(F.col(id_col).alias("doc_id"), lines.alias("lines"))
-        .select("doc_id", F.explode(_windows(F.col("lines"), size, passage_words)).alias("w"))
-        .select("doc_id", "w.places", "w.h1", "w.h2"), run_dir(docs.sparkSession, "line_windows"))
-    place = F.struct("doc_id", "places")
+        .select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("digest"), lines.alias("lines"))
+        .select("doc_id", "digest", F.explode(_windows(F.col("lines"), size, passage_words)).alias("w"))
+        .select("doc_id", "digest", "w.places", "w.h1", "w.h2"), run_dir(docs.sparkSession, "line_windows"))
+    place = F.struct("doc_id", "digest", "places")
     first = materialize(
         windows.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .where("first != last").drop("last"), run_dir(docs.sparkSession, "repeated_windows"))
     later = windows.join(first, ["h1", "h2"]).where(place != F.col("first"))
-    return later.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("places"))
+    return later.groupBy("doc_id", "digest").agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("places"))
 
 
 def drop_repeated_lines(docs: DataFrame, size: int = 3, id_col: str = "doc_id", text_col: str = "text",
@@ -71,16 +72,17 @@ def drop_repeated_lines(docs: DataFrame, size: int = 3, id_col: str = "doc_id",
 
     A window has ``size`` lines, or fewer that hold at least ``passage_words`` words. Returns
     every row and column. Texts without repeated windows and null and empty texts stay as they
-    are; a text of which only blank lines would be left becomes empty. ``removed_col`` names a column to add with the number of
-    lines removed.
+    are; a text of which only blank lines would be left becomes empty. ``removed_col`` names a
+    column to add with the number of lines removed.
     """
     found = repeated_lines(docs, size, id_col, text_col, passage_words).select(
-        F.col("doc_id").alias("_repeated_id"), F.col("places").alias("_repeated_places"))
+        F.col("doc_id").alias("_repeated_id"), F.col("digest").alias("_repeated_digest"), F.col("places").alias("_repeated_places"))
     lines, places = F.split(F.col(text_col), "\n"), F.col("_repeated_places")
     kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains(places, i)), "\n")
     text = (F.when(places.isNull(), F.col(text_col))
             .when(kept.rlike(_BLANK), F.lit("")).otherwise(kept))
-    out = docs.join(found, F.col(id_col) == F.col("_repeated_id"), "left").withColumn(text_col, text)
+    same = (F.col(id_col) == F.col("_repeated_id")) & (F.xxhash64(text_col) == F.col("_repeated_digest"))
+    out = docs.join(found, same, "left").withColumn(text_col, text)
     if removed_col:
         out = out.withColumn(removed_col, F.coalesce(F.size(places), F.lit(0)).cast("int"))
-    return out.drop("_repeated_id", "_repeated_places")
+    return out.drop("_repeated_id", "_repeated_digest", "_repeated_places")

@@ -88,9 +88,17 @@ def block_neighbours(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray
     return found
 
 
-def _arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _layers(table: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(ids, vectors) of the distinct rows, split so that no id is twice in a layer."""
     vectors = table.column("vector").combine_chunks()
-    return table.column("vec_id").to_numpy(), vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    ids, vectors = table.column("vec_id").to_numpy(), vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    order = np.lexsort([*vectors.T, ids]) if len(np.unique(ids)) < len(ids) else np.arange(len(ids))
+    ids, vectors = ids[order], vectors[order]
+    new = np.append(True, (ids[1:] != ids[:-1]) | (vectors[1:] != vectors[:-1]).any(axis=1))
+    ids, vectors = ids[new], vectors[new]
+    starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    layer = np.arange(len(ids)) - np.repeat(starts, np.diff(np.append(starts, len(ids))))
+    return [(ids[layer == k], vectors[layer == k]) for k in range(layer.max() + 1)]
 
 
 def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, id_col: str = "vec_id",
@@ -99,7 +107,8 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, id_col
 
     ``score`` is the Euclidean distance in double precision; equal distances rank by smaller
     vec_id, and a query never finds its own id. Vectors that are null or zero or hold null or
-    non-finite components take no part. Only vectors of equal length are compared.
+    non-finite components take no part. Only vectors of equal length are compared. Several
+    vectors under one id, as query or candidate, are as near as the nearest of them.
     """
     queries, candidates = usable(queries, id_col, vector_col), usable(candidates, id_col, vector_col)
     query_blocks = max(1, -(-queries.count() // QUERY_BLOCK))
@@ -113,12 +122,14 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, id_col
     right = candidates.select("*", length, F.pmod(place, F.lit(blocks)).cast("int").alias("c"), every(query_blocks).alias("q"))
 
     def met(some: pa.Table, others: pa.Table) -> pa.Table:
-        rows = block_neighbours(*_arrays(some), *_arrays(others), k) if len(some) and len(others) else []
+        rows = [row for queries in _layers(some) for candidates in _layers(others)
+                for row in block_neighbours(*queries, *candidates, k)] if len(some) and len(others) else []
         return pa.table([pa.array([r[i] for r in rows], kind) for i, kind in
                          enumerate([pa.int64(), pa.int64(), pa.float64()])], ["query_id", "vec_id", "score"])
 
     keys = ["length", "q", "c"]
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(met, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    nearest = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    return (nearest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import os
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,6 +21,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from keelson.session import run_dir
 from keelson.sources.store import materialize
@@ -37,6 +39,22 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=tokens, special_tokens=SPECIAL_TOKENS)
 
 
+@functools.lru_cache(maxsize=1)
+def _patient_encoding(vocabulary: bytes) -> Tokenizer:
+    return Tokenizer.from_buffer(vocabulary)
+
+
+def token_ids(text: str, ranks: bytes, vocabulary: bytes) -> np.ndarray:
+    """The text's token ids; ``vocabulary`` states the same tokens as ``ranks`` for the slower tokenizer.
+
+    The faster one gives up on a million white-space characters in a row.
+    """
+    try:
+        return _encoding(ranks).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_patient_encoding(vocabulary).encode(text, add_special_tokens=False).ids)
+
+
 def token_pieces(docs: DataFrame, rank_file: str, capacity: int = 1024, end_token: int = 2,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, piece, start, length, ids) of every row of ``docs``.
@@ -46,19 +64,19 @@ def token_pieces(docs: DataFrame, rank_file: str, capacity: int = 1024, end_toke
     Longer ones are cut into pieces of ``capacity`` tokens, the first of which is shorter
     where the length leaves a remainder. ``ids`` holds little-endian unsigned 32-bit ids.
 
-    ``rank_file`` is a byte-level BPE vocabulary in tiktoken's format. The strings of
-    ``SPECIAL_TOKENS`` are one token each, also inside a text.
+    ``rank_file`` is a byte-level BPE vocabulary in tiktoken's format. The same vocabulary in
+    the format of tokenizers lies beside it, under the same name with suffix ``.json``. The
+    strings of ``SPECIAL_TOKENS`` are one token each, also inside a text.
     """
-    with open(rank_file, "rb") as file:
-        ranks = file.read()
+    with open(rank_file, "rb") as file, open(os.path.splitext(rank_file)[0] + ".json", "rb") as same:
+        ranks, vocabulary = file.read(), same.read()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):  # keeps the ids held at once small
                 part, rows = batch.slice(at, 512), []
                 for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_token).astype("<u4")
+                    ids = np.append(token_ids(text or "", ranks, vocabulary), end_token).astype("<u4")
                     size = len(ids)
                     starts = [0, *range(size % capacity or capacity, size, capacity)]
                     rows += [(doc, k, a, b - a, ids[a:b].tobytes())

@@ -162,6 +162,18 @@ class QualityModel:
             scored, "doc_id long, quality double, content_quality double, metadata_quality double")
 
 
+def document_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, quality, content_quality, metadata_quality) of every row of ``docs``.
+
+    All three are 0.5 if the labels cannot teach a model.
+    """
+    model = QualityModel.fit(docs, labels)
+    if model:
+        return model.score(docs)
+    unknown = [F.lit(0.5).alias(name) for name in ("quality", "content_quality", "metadata_quality")]
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), *unknown)
+
+
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose quality is at least ``least``, with all their columns.
 

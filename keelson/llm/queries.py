@@ -90,11 +90,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of good quality, from its text and from its page metadata."""
-    docs = _table(spark, data_dir, "documents")
-    model = quality.QualityModel.fit(docs, _table(spark, data_dir, "labels"))
-    if model is None:
-        raise ValueError("labels need at least ten documents of good and of bad quality")
-    return model.score(docs).withColumn("keep", F.col("quality") >= 0.5)
+    scores = quality.document_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return scores.withColumn("keep", F.col("quality") >= 0.5)
 
 
 def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ def bounded_sample(rows: DataFrame, size: int, by: str | None = None, id_col: st
     if by is None:
         return rows.where(in_share(size / max(1, rows.count()), id_col))
     share = rows.groupBy(by).agg((F.lit(size) / F.count(F.lit(1)) * _RANGE).alias("_share"))
-    return rows.join(F.broadcast(share), by).where(_place(id_col) < F.col("_share")).drop("_share")
+    return rows.join(share, by).where(_place(id_col) < F.col("_share")).drop("_share")
 
 
 def _place(id_col: str) -> Column:

@@ -36,7 +36,7 @@ def outcome(turns, edits):
 def test_no_other_edits_are_cheaper(turns):
     every = (edits for size in range(len(turns) + 3) for edits in itertools.product(EDITS, repeat=size)
              if sum(e[0] != "I" for e in edits) == len(turns))
-    assert repair.cheapest_edits(turns) == min(filter(None, (outcome(turns, edits) for edits in every)))
+    assert repair.cheapest_edits(tuple(turns)) == min(filter(None, (outcome(turns, edits) for edits in every)))
 
 
 def plain_repair(turns):

@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from keelson.llm import decontamination
 from keelson.llm.decontamination import PASSAGE, contaminated, local_alignment, without_benchmarks
 
 
@@ -51,14 +53,14 @@ def test_copies_are_found_and_clean_documents_stay(spark, documents):
         rows.append((i, body))
     part = " ".join(items[50].split()[150:300])
     rows += [(1000, f"{text(9)} {part}"), (1001, None), (1002, ""), (1003, text(50_000)), (None, "one two"), (1004, items[0]), (1004, items[0])]
-    expected |= {(1000, 50), (1004, 0)}
+    expected |= {(1000, 50), (1004, 0), (None, 53)}  # a text of two words is found as a whole
     docs = documents([(*r, None, None, 1, "x") for r in rows], ", score string")
     table = spark.createDataFrame(list(items.items()), "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in contaminated(docs, table).collect()}
     assert found == expected
     kept = without_benchmarks(docs, table)
     assert kept.columns == docs.columns
-    assert kept.count() == len(rows) - len(expected) - 1
+    assert kept.count() == len(rows) - len(expected)  # one id is there twice, and rows without id stay
     assert contaminated(docs, table.limit(0)).count() == 0 and contaminated(documents([]), table).count() == 0
 
 
@@ -71,7 +73,9 @@ def test_edited_copies_are_found_beside_exact_ones(spark, documents):
     assert found == {(1, 7, 1.0, 40), (2, 7, 31 / 40, 31), (None, 7, 31 / 40, 31)}  # 35 words less 4 changes between them
 
 
-def test_all_alignments_of_the_least_score_are_found(spark, documents):
+@pytest.mark.parametrize("common", [0, decontamination.COMMON])
+def test_all_alignments_of_the_least_score_are_found(spark, documents, monkeypatch, common):
+    monkeypatch.setattr(decontamination, "COMMON", common)
     draw = random.Random(3)
     items = {i: [draw.randrange(2, 60) for _ in range(draw.randrange(3, 40))] for i in range(12)}
     texts = {}
@@ -91,3 +95,13 @@ def test_all_alignments_of_the_least_score_are_found(spark, documents):
     docs = documents([(doc, " ".join(map(str, text))) for doc, text in texts.items()])
     table = spark.createDataFrame([(i, " ".join(map(str, w))) for i, w in items.items()], "item_id long, text string")
     assert {(r.doc_id, r.item_id, r.matched) for r in contaminated(docs, table).collect()} == expected
+
+
+def test_the_most_common_trigrams_are_no_seeds(spark):
+    grams = spark.createDataFrame([(1, 0, 40, g) for g in [*range(37), 0]] + [(2, 0, 3, 0)],
+                                  "item_id long, passage int, size long, gram long")
+    counts = spark.createDataFrame([(g, 5000 - g if g < 10 else 3) for g in range(37)], "gram long, held long")
+    found = decontamination._seeds(grams, counts, 100, 0.6).collect()
+    # A copy of the 40 words shares 6 trigrams, so 5 places may go: both of trigram 0 and those of 1 to 3.
+    assert {(r.gram, r.skipped) for r in found if r.item_id == 1} == {(g, 5) for g in range(4, 37)}
+    assert {(r.gram, r.skipped) for r in found if r.item_id == 2} == {(0, 0)}

@@ -58,6 +58,12 @@ def test_odd_rows_and_clashing_columns(documents):
     assert drop_repeated_lines(documents([])).count() == 0
 
 
+def test_a_repeated_id_with_another_text_is_another_document(documents):
+    texts = [(1, "a\nb\nc"), (2, "a\nb\nc\nd"), (2, "p\nq\nr\ns"), (2, "p\nq\nr\ns"), (3, "q\nr\ns\nt")]
+    out = [(r.doc_id, r.text) for r in drop_repeated_lines(documents(texts)).collect()]
+    assert sorted(out) == [(1, "a\nb\nc"), (2, "d"), (2, "p\nq\nr\ns"), (2, "p\nq\nr\ns"), (3, "t")]
+
+
 def test_only_builtin_functions_run(documents):
     plan = drop_repeated_lines(documents([(1, "a\nb\nc")]))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Pandas" not in plan

@@ -5,14 +5,18 @@ All texts are made up of random syllables and placeholder words.
 
 from __future__ import annotations
 
+import math
 import random
+import re
 
 import numpy as np
 import pytest
 
+from keelson.llm import language, quality
 from keelson.llm.language import LanguageModel
-from keelson.llm.quality import QualityModel, keep_good
+from keelson.llm.quality import QualityModel, document_quality, keep_good
 from keelson.llm.toxicity import ToxicityModel
+from keelson.llm.words import hashed_words
 
 SYLLABLES = {"xa": ["ba", "lo", "mi", "re", "tu"], "xb": ["schk", "tzen", "grü", "pf", "ung"]}
 
@@ -86,5 +90,62 @@ def test_quality_drops_junk_and_keeps_clean_documents(documents, spark):
     wrong = [i for i in range(400, 800) if (i in ids) != labels[i]]
     assert len(wrong) <= 8 and np.mean([labels[i] for i in wrong] or [0]) <= 1
     assert keep_good(docs, known.limit(0)).count() == docs.count()
+    assert [r.quality for r in document_quality(docs, known.limit(0)).collect()] == [0.5] * docs.count()
     model = QualityModel.fit(docs, known)
     assert model.score(documents([])).count() == 0
+
+
+def plain_trigrams(text: str) -> dict[int, int]:
+    letters = [ord(c) if ord(c) > 127 or c.isalpha() else 32 for c in text.lower()]
+    counts: dict[int, int] = {}
+    for a, b, c in zip(letters, letters[1:], letters[2:]):
+        mixed = (a * 0x9E3779B1 + b * 0x85EBCA77 + c * 0xC2B2AE3D) % 2**32
+        bucket = (mixed ^ mixed >> 15) % language.BUCKETS
+        counts[bucket] = counts.get(bucket, 0) + 1
+    return counts
+
+
+def test_language_is_that_of_the_largest_plain_cosine(documents):
+    draw = random.Random(4)
+    rows = [(i, prose(draw, lang), lang, "s", 1) for i in range(60) for lang in [draw.choice(["xa", "xb"])]]
+    model = LanguageModel.fit(documents(rows))
+    frequency = np.zeros(language.BUCKETS)
+    for r in rows:
+        frequency[list(plain_trigrams(r[1]))] += 1
+    texts = {i: f"{prose(draw, 'xa', 1)} {prose(draw, 'xb', draw.randrange(1, 4))}" for i in range(20)}
+    for r in model.predict(documents(list(texts.items()))).collect():
+        weights = {b: math.log(1 + n) * math.log(61 / (frequency[b] + 1)) for b, n in plain_trigrams(texts[r.doc_id]).items()}
+        length = math.sqrt(sum(w * w for w in weights.values()))
+        cosines = [sum(w * float(c[b]) for b, w in weights.items()) / length for c in model.centroids]
+        assert r.score == pytest.approx(max(cosines), abs=1e-4)
+        assert r.lang == model.languages[cosines.index(max(cosines))]
+
+
+def test_toxicity_is_a_plain_noisy_or_of_sentences(documents):
+    known = {"grobnix": 3.0, "flurbo": 1.5, "dunk": -0.5}  # placeholder insults
+    hashes = {int(hashed_words(w.encode())[0][0]): w for w in known}
+    vocabulary = np.sort(np.array(list(hashes), np.uint64))
+    model = ToxicityModel(vocabulary, np.array([known[hashes[int(h)]] for h in vocabulary]), -2.0, 0.05)
+    draw = random.Random(6)
+    texts = {i: "".join(draw.choice(["grobnix ", "Flurbo ", "dunk ", "word ", "other, ", "end. ", "end! ", "\n"]) for _ in range(25))
+             for i in range(40)}
+    for r in model.score(documents(list(texts.items()))).collect():
+        clean = 0.95
+        for sentence in re.split(r"[.!?\n]", texts[r.doc_id].lower()):
+            words = set(re.findall(r"\w+", sentence)) & set(known)
+            if words:
+                clean *= 1 - 1 / (1 + math.exp(2.0 - sum(known[w] for w in words)))
+        assert r.score == pytest.approx(1 - clean)
+
+
+def test_quality_measures_equal_plain_counts():
+    text = "The cat, the cat THE end!! 12 | x\nthe cat the"
+    words = re.findall(r"[a-z0-9]+", text.lower())
+    phrases = list(zip(words, words[1:], words[2:]))
+    found = dict(zip(quality.CONTENT + quality.METADATA, quality.measures(text.encode())))
+    assert found["repeated_phrases"] == pytest.approx(1 - len(set(phrases)) / len(phrases))
+    assert found["repeated_neighbours"] == sum(a == b for a, b in zip(words, words[1:])) / len(words)
+    assert found["top_word"] == max(map(words.count, words)) / len(words)
+    assert found["upper_case"] == pytest.approx(sum(map(str.isupper, text)) / len(text))
+    assert found["exclamations"] == pytest.approx(2 / len(text))
+    assert found["digits"] == pytest.approx(2 / len(text))

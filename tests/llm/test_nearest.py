@@ -34,6 +34,16 @@ def test_neighbours_equal_brute_force(spark, monkeypatch, block):
         np.testing.assert_allclose([s for _, s in near], distance[order], rtol=1e-12)
 
 
+def test_repeated_ids_are_listed_once(spark):
+    rows = [(0, [0.0, 1.0]), (0, [0.0, 1.0]), (1, [0.0, 2.0]), (1, [0.0, 9.0]), (2, [0.0, 3.0]), (2, [0.0, 3.0]), (3, [0.0, 4.0]),
+            (4, [0.0, 5.0]), (10, [0.0, 1.0]), (10, [0.0, 6.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    out = nearest.nearest_neighbours(table.where("vec_id % 10 = 0"), table, 4).orderBy("query_id", "rank").collect()
+    assert [tuple(r) for r in out] == [
+        (0, 1, 10, 0.0), (0, 2, 1, 1.0), (0, 3, 2, 2.0), (0, 4, 3, 3.0),
+        (10, 1, 0, 0.0), (10, 2, 1, 1.0), (10, 3, 4, 1.0), (10, 4, 2, 2.0)]
+
+
 def test_fewer_candidates_than_asked_for(spark):
     table = spark.createDataFrame([(0, [1.0]), (1, [2.0]), (2, [4.0])], "vec_id long, embedding array<double>")
     out = nearest.nearest_neighbours(table.where("vec_id = 0"), table, 10)

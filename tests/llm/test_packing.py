@@ -7,6 +7,7 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -31,6 +32,12 @@ def test_ids_equal_those_of_another_library(parts):
     assert found.tolist() == plain_tokenizer().encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("text", [" " * 2_000_000, "a" + "\n" * 2_000_000 + "b", " \n" * 1_000_000 + "<|endoftext|>"])
+def test_very_long_white_space_is_tokenized(documents, text):
+    pieces = packing.token_pieces(documents([(1, text)]), RANKS, 1 << 22).collect()
+    assert np.frombuffer(pieces[0].ids, "<u4").tolist() == [*plain_tokenizer().encode(text, add_special_tokens=False).ids, 2]
+
+
 @given(st.lists(st.integers(1, 20), max_size=60))
 def test_each_length_goes_to_the_tightest_open_bin(lengths):
     bins, offsets = packing.best_fit_decreasing(np.array(lengths, np.int64), 20)
