@@ -376,6 +376,27 @@ def _versions_close_only(rows: DataFrame) -> DataFrame:
                          "_v.start_date", "_v.end_date").select(*STAGED, "row_hash", "start_date", "end_date")
 
 
+def _staged(feed: DataFrame, ts_col: str) -> DataFrame:
+    return feed.select(F.col(ts_col).alias("_ts"), *STAGED)
+
+
+def feed_versions(feed: DataFrame, ts_col: str = "snapshot_ts") -> DataFrame:
+    """The dimension that loading every snapshot of ``feed`` gives, computed without a load.
+
+    For reports over history that no stored dimension covers: it needs one shuffle on the key
+    and one per snapshot and key for cleaning, and writes nothing.
+    """
+    clean, _ = clean_batch(_staged(feed, ts_col), batch="_ts")
+    versions = _versions_from_changes(with_row_hash(clean))
+    return versions.withColumn("is_current", F.col("end_date").isNull()).select(*VERSION_COLUMNS)
+
+
+def feed_rejections(feed: DataFrame, ts_col: str = "snapshot_ts") -> DataFrame:
+    """The staged rows that loading every snapshot of ``feed`` refuses, with batch instant and reason."""
+    _, rejected = clean_batch(_staged(feed, ts_col), batch="_ts")
+    return rejected.withColumnRenamed("_ts", "batch_ts").select(*QUARANTINE_SCHEMA.fieldNames())
+
+
 def batch_instants(feed: DataFrame, ts_col: str = "snapshot_ts") -> list[dt.datetime]:
     """Distinct batch instants of a snapshot feed, in time order (one value per batch)."""
     return [r[0] for r in feed.select(ts_col).distinct().orderBy(ts_col).collect()]

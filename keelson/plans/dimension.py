@@ -2,7 +2,8 @@
 
 The feed ``employee_snapshots`` holds full monthly extracts of the HR system; every
 distinct ``snapshot_ts`` is one batch. Loads write to a fresh folder under the session's
-shared folder (``spark.checkpoint.dir``) and return what they committed.
+shared folder (``spark.checkpoint.dir``) and return what they committed. Reports on the
+dimension compute its versions from the feed and write nothing.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from keelson.operators import scd
 from keelson.operators.keys import with_row_numbers
 from keelson.session import run_dir
 from keelson.sources.store import VersionedTable
-from keelson.sources.tables import STAGING_SCHEMA, read_table
+from keelson.sources.tables import DIMENSION_SCHEMA, STAGING_SCHEMA, read_table
 
 STAGING_COLUMNS = [f.name for f in STAGING_SCHEMA.fields]
 VERSION_COLUMNS = list(scd.VERSION_COLUMNS)
@@ -60,21 +61,23 @@ def staging_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("distinct_rows").cast("bigint"))
 
 
+def _merged_batches(spark: SparkSession, data_dir: str, n: int, reinsert: bool = True) -> DataFrame:
+    """The dimension after the first ``n`` snapshots, or after those there are."""
+    feed, dim = _feed(spark, data_dir), None
+    for ts in _first_batches(feed, n):
+        clean, _ = scd.clean_batch(_batch(feed, ts).select(*STAGING_COLUMNS))
+        dim = scd.merge(dim, clean, ts, reinsert) if dim else scd.initial_load(clean, ts)
+    return dim or spark.createDataFrame([], DIMENSION_SCHEMA)
+
+
 def scd2_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """First load: the clean rows of the earliest snapshot, all current from that instant."""
-    feed = _feed(spark, data_dir)
-    (t1,) = _first_batches(feed, 1)
-    clean, _ = scd.clean_batch(_batch(feed, t1).select(*STAGING_COLUMNS))
-    return scd.initial_load(clean, t1)
+    return _merged_batches(spark, data_dir, 1)
 
 
 def scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second snapshot merged into the dimension made from the first (full type 2 merge)."""
-    feed = _feed(spark, data_dir)
-    t1, t2 = _first_batches(feed, 2)
-    first, _ = scd.clean_batch(_batch(feed, t1).select(*STAGING_COLUMNS))
-    second, _ = scd.clean_batch(_batch(feed, t2).select(*STAGING_COLUMNS))
-    return scd.merge(scd.initial_load(first, t1), second, t2, reinsert=True)
+    return _merged_batches(spark, data_dir, 2)
 
 
 def scd2_merge_literal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,11 +86,7 @@ def scd2_merge_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     Keys whose tracked columns changed end at the second snapshot and have no current
     version until they are staged again; new keys are inserted.
     """
-    feed = _feed(spark, data_dir)
-    t1, t2 = _first_batches(feed, 2)
-    first, _ = scd.clean_batch(_batch(feed, t1).select(*STAGING_COLUMNS))
-    second, _ = scd.clean_batch(_batch(feed, t2).select(*STAGING_COLUMNS))
-    return scd.merge(scd.initial_load(first, t1), second, t2, reinsert=False)
+    return _merged_batches(spark, data_dir, 2, reinsert=False)
 
 
 def load_dimension(spark: SparkSession, data_dir: str, reinsert: bool = True,
@@ -113,7 +112,7 @@ def employee_dimension_load_literal(spark: SparkSession, data_dir: str) -> DataF
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free identity numbers for every version, in order of start_date then employee_id."""
-    dim = load_dimension(spark, data_dir).read()
+    dim = scd.feed_versions(_feed(spark, data_dir))
     numbered = with_row_numbers(dim.select("employee_id", "start_date"),
                                 ["start_date", "employee_id"], name="dim_id")
     return numbered.select("dim_id", "employee_id", "start_date")
@@ -159,8 +158,8 @@ def dimension_as_of(versions: DataFrame, facts: DataFrame, key: str, instant) ->
 
 def dimension_as_of_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every performance review with the department and job title valid on the review day."""
-    dim = load_dimension(spark, data_dir).read().select("employee_id", "department_id", "job_title",
-                                                       "start_date", "end_date")
+    dim = scd.feed_versions(_feed(spark, data_dir)).select("employee_id", "department_id", "job_title",
+                                                          "start_date", "end_date")
     reviews = read_table(spark, data_dir, "evaluations").select(
         "evaluation_id", "employee_id", "evaluation_date")
     day = F.col("evaluation_date").cast("timestamp_ntz")
@@ -176,10 +175,9 @@ def headcount_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     instants is one value per batch.
     """
     feed = _feed(spark, data_dir)
-    loader = load_dimension(spark, data_dir)
     instants = scd.batch_instants(feed)
-    dim = loader.read().select("department_id", "start_date", "end_date")
-    all_ts = F.array(*[wall_clock(t) for t in instants])
+    dim = scd.feed_versions(feed).select("department_id", "start_date", "end_date")
+    all_ts = F.array(*[wall_clock(t) for t in instants]).cast("array<timestamp_ntz>")
     covered = F.filter(all_ts, lambda t: (t >= F.col("start_date")) &
                        (F.col("end_date").isNull() | (t < F.col("end_date"))))
     return (dim.select("department_id", F.explode(covered).alias("snapshot_ts"))
@@ -189,8 +187,7 @@ def headcount_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recorded change of department, with the old and the new department."""
-    dim = load_dimension(spark, data_dir).read()
-    return transfers(dim)
+    return transfers(scd.feed_versions(_feed(spark, data_dir)))
 
 
 def transfers(dim: DataFrame) -> DataFrame:
@@ -212,12 +209,12 @@ def changes(dim: DataFrame, column: str, from_name: str, to_name: str) -> DataFr
 
 def salary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of salary recorded in the employee dimension, with the old and new salary."""
-    return changes(load_dimension(spark, data_dir).read(), "salary", "from_salary", "to_salary")
+    return changes(scd.feed_versions(_feed(spark, data_dir)), "salary", "from_salary", "to_salary")
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged rows the dimension load refused, counted per snapshot and reason."""
-    refused = load_dimension(spark, data_dir).quarantine()
+    refused = scd.feed_rejections(_feed(spark, data_dir))
     return refused.groupBy("batch_ts", "reason").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_distinct("employee_id").alias("distinct_ids"))
@@ -225,7 +222,7 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged rows the dimension load refused (NULL or conflicting employee_id), by batch."""
-    return load_dimension(spark, data_dir).quarantine()
+    return scd.feed_rejections(_feed(spark, data_dir))
 
 
 # ---------------------------------------------------------------- results stated in SQL

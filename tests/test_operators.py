@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import os
 import random
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -12,8 +14,9 @@ from pyspark.sql import functions as F
 
 from keelson.functions import numeric
 from keelson.operators import duplicates, hierarchy, keys, ranking, scd
+from keelson.plans import dimension
 from keelson.session import run_dir
-from keelson.sources.tables import STAGING_SCHEMA
+from keelson.sources.tables import STAGING_SCHEMA, read_table
 
 T1, T2, T3 = dt.datetime(2025, 1, 1, 6), dt.datetime(2025, 2, 1, 6), dt.datetime(2025, 3, 1, 6)
 
@@ -213,3 +216,22 @@ def test_set_based_load_equals_batch_by_batch(spark, reinsert):
     refused = sorted((r.batch_ts, r.employee_id or 0, r.reason) for r in together.quarantine().collect())
     assert refused == sorted((r.batch_ts, r.employee_id or 0, r.reason) for r in one_by_one.quarantine().collect())
     assert together.state()["batch_seq"] == 4
+
+
+def test_versions_computed_from_the_feed_equal_a_load(spark, data_dir):
+    feed = read_table(spark, data_dir, "employee_snapshots")
+    loader = dimension.load_dimension(spark, data_dir)
+    for computed, loaded in ((scd.feed_versions(feed), loader.read()), (scd.feed_rejections(feed), loader.quarantine())):
+        assert computed.columns == loaded.columns
+        assert Counter(computed.collect()) == Counter(loaded.collect())
+
+
+def test_merges_of_a_feed_with_few_snapshots(spark, data_root, tmp_path):
+    feed = read_table(spark, os.path.join(data_root, "sf0.001"), "employee_snapshots")
+    first = feed.agg(F.min("snapshot_ts")).first()[0]
+    for name, rows in (("none", feed.limit(0)), ("one", feed.where(F.col("snapshot_ts") == F.lit(first)))):
+        rows.write.parquet(f"{tmp_path}/{name}/employee_snapshots.parquet")
+    assert dimension.scd2_initial_load(spark, f"{tmp_path}/none").count() == 0
+    assert dimension.scd2_merge(spark, f"{tmp_path}/none").count() == 0
+    one = dimension.scd2_initial_load(spark, f"{tmp_path}/one").count()
+    assert one > 0 and one == dimension.scd2_merge_literal(spark, f"{tmp_path}/one").count()
