@@ -98,3 +98,8 @@ def years_crossed(start: Column, end: dt.date) -> Column:
 def days_between(start: dt.date, end: Column) -> Column:
     """Signed day count from ``start`` to ``end`` (``end`` minus ``start``)."""
     return F.datediff(end, F.lit(start))
+
+
+def micros(ts: Column) -> Column:
+    """Whole microseconds from 1970 to a ``timestamp_ntz``, whatever the session zone."""
+    return F.timestamp_diff("MICROSECOND", wall_clock(dt.datetime(1970, 1, 1)), ts)

@@ -1,4 +1,4 @@
-"""Customer life cycle: account merges, cohorts, subscription periods, lapse risk and influence.
+"""Customer life cycle: account merges, cohorts, subscription periods, lapse risk, influence and settlement.
 
 Constants ending in ``_SQL`` state the results in plain SQL over views named like the tables.
 """
@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from keelson.functions import dates
 from keelson.functions.numeric import rounded_ratio
+from keelson.operators.clustering import local_clustering
 from keelson.operators.components import connected_components
 from keelson.operators.influence import page_rank
+from keelson.operators.settlement import settle
+from keelson.operators.similarity import similar_pairs
 from keelson.session import run_dir
 from keelson.sources.store import materialize
 from keelson.sources.tables import read_table
@@ -193,3 +196,83 @@ def customer_lapse_risk(spark: SparkSession, data_dir: str, cutoff: dt.date = dt
 def follower_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's influence: followers count for more the more influential they are."""
     return page_rank(read_table(spark, data_dir, "follows"), "user_id", "follower_id").withColumnRenamed("member", "user_id")
+
+
+# ---------------------------------------------------------------- settlement
+
+def orders_settled_by_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which payment covers which order of a customer, oldest first, and what stays open on either side.
+
+    Rows without customer and amounts that are NULL, zero or negative take no part.
+    """
+    def side(table: str, day: str, number: str, amount: str) -> DataFrame:
+        return (read_table(spark, data_dir, table).where(F.col("customer_id").isNotNull() & (F.col(amount) > 0))
+                .select(F.col("customer_id").alias("party"), F.col(day).alias("day"), F.col(number).alias("id"),
+                        (F.col(amount) * 100).cast("long").alias("amount")))
+
+    settled = settle(side("customer_orders", "order_date", "order_id", "order_amount"),
+                     side("payments", "transaction_date", "transaction_id", "amount"))
+    return settled.select(F.col("party").alias("customer_id"), F.col("debt_id").alias("order_id"),
+                          F.col("credit_id").alias("transaction_id"),
+                          (F.col("amount").cast("decimal(20,0)") / 100).cast("decimal(10,2)").alias("covered_amount"))
+
+
+ORDERS_SETTLED_BY_PAYMENTS_SQL = """
+WITH o AS (SELECT customer_id, order_id, order_amount AS amount,
+                  sum(order_amount) OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS stop
+           FROM customer_orders WHERE customer_id IS NOT NULL AND order_amount > 0),
+p AS (SELECT customer_id, transaction_id, amount,
+             sum(amount) OVER (PARTITION BY customer_id ORDER BY transaction_date, transaction_id) AS stop
+      FROM payments WHERE customer_id IS NOT NULL AND amount > 0),
+m AS (SELECT customer_id, order_id, transaction_id,
+             least(o.stop, p.stop) - greatest(o.stop - o.amount, p.stop - p.amount) AS covered
+      FROM o JOIN p USING (customer_id)
+      WHERE least(o.stop, p.stop) > greatest(o.stop - o.amount, p.stop - p.amount)),
+a AS (SELECT * FROM m
+      UNION ALL
+      SELECT o.customer_id, order_id, NULL, any_value(o.amount) - coalesce(sum(covered), 0)
+      FROM o LEFT JOIN m USING (customer_id, order_id) GROUP BY 1, 2
+      UNION ALL
+      SELECT p.customer_id, NULL, transaction_id, any_value(p.amount) - coalesce(sum(covered), 0)
+      FROM p LEFT JOIN m USING (customer_id, transaction_id) GROUP BY 1, 3)
+SELECT customer_id, order_id, transaction_id, CAST(covered AS DECIMAL(10,2)) AS covered_amount FROM a WHERE covered > 0
+"""
+
+
+# ---------------------------------------------------------------- circles of followers
+
+def follower_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely knit each user's circle is: the share of their contacts who are in contact."""
+    found = local_clustering(read_table(spark, data_dir, "follows"), "user_id", "follower_id")
+    pairs = F.col("neighbours") * (F.col("neighbours") - 1) / 2
+    return found.select(F.col("node").alias("user_id"), F.col("neighbours").alias("contact_count"), "linked_pairs",
+                        F.when(pairs > 0, F.col("linked_pairs") / pairs).alias("clustering"))
+
+
+FOLLOWER_CLUSTERING_SQL = """
+WITH e AS (SELECT DISTINCT least(user_id, follower_id) AS a, greatest(user_id, follower_id) AS b FROM follows WHERE user_id <> follower_id),
+n AS (SELECT a AS u, b AS v FROM e UNION ALL SELECT b, a FROM e),
+k AS (SELECT u, count(*) AS contacts FROM n GROUP BY u),
+t AS (SELECT x.u, count(*) AS linked FROM n x JOIN n y ON x.u = y.u AND x.v < y.v JOIN e ON e.a = x.v AND e.b = y.v GROUP BY x.u)
+SELECT u AS user_id, contacts AS contact_count, coalesce(linked, 0) AS linked_pairs,
+       coalesce(linked, 0) / nullif(contacts * (contacts - 1) / 2, 0) AS clustering FROM k LEFT JOIN t USING (u)
+"""
+
+
+# ---------------------------------------------------------------- similar names
+
+def customer_name_matches(spark: SparkSession, data_dir: str, most: int = 2) -> DataFrame:
+    """Pairs of customer names at most two edits apart, and names that several accounts hold.
+
+    Names compare in lower case without surrounding white space; blank ones are left out.
+    """
+    name = F.regexp_replace(F.lower("customer_name"), r"(?U)^\s+|\s+$", "")
+    held = materialize(
+        read_table(spark, data_dir, "customers").select(name.alias("name"), "customer_id").where("name <> ''")
+        .groupBy("name").agg(F.count_distinct("customer_id").alias("accounts")), run_dir(spark, "customer_names"))
+    pairs = similar_pairs(held, "name", most)
+    found = (pairs.join(held.toDF("a", "accounts_a"), "a").join(held.toDF("b", "accounts_b"), "b")
+             .select(F.col("a").alias("name_a"), F.col("b").alias("name_b"), "distance", "accounts_a", "accounts_b"))
+    same = held.where("accounts > 1").select(F.col("name").alias("name_a"), F.col("name").alias("name_b"), F.lit(0).alias("distance"),
+                                             F.col("accounts").alias("accounts_a"), F.col("accounts").alias("accounts_b"))
+    return found.unionByName(same)

@@ -1,4 +1,4 @@
-"""Declared schemas of the workforce, customer and sales tables, and typed reads.
+"""Declared schemas of the workforce, customer, sales and activity tables, and typed reads.
 
 Every table is read with its declared schema rather than an inferred one, so that a
 file written with a narrower or wider type is coerced (or rejected) at the scan, and
@@ -90,6 +90,14 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("user_id", T.LongType()),
         T.StructField("follower_id", T.LongType()),
     ]),
+    "events": T.StructType([
+        T.StructField("event_id", T.LongType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("props", T.StringType()),
+    ]),
 }
 
 # The staging table of the employee dimension: one snapshot without its timestamp.

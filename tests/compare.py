@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["departments", "products", "employees", "employee_snapshots", "projects", "evaluations",
-          "customers", "customer_orders", "product_sales", "payments", "subscriptions", "follows"]
+          "customers", "customer_orders", "product_sales", "payments", "subscriptions", "follows", "events"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -17,12 +17,12 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from compare import spark_rows
+from compare import assert_same, duck, spark_rows
 from keelson.plans import dimension
 from keelson.plans.sales import latest_versions
 from keelson.session import run_dir
 from keelson.sources.tables import read_table
-from keelson.streaming import dimension_feed, sales_feed
+from keelson.streaming import activity_feed, dimension_feed, sales_feed
 
 
 def _split(data_dir: str, table: str, order: str, pieces: int, out: str) -> list[str]:
@@ -138,3 +138,20 @@ def test_load_follows_a_replaced_feed(spark, odd_dir, tmp_path):
     pq.write_table(rows.set_column(rows.column_names.index("job_title"), "job_title", titles), path)
     spark.catalog.refreshByPath(str(path))
     assert dimension.employee_dimension_load(spark, str(tmp_path)).where("job_title = 'Restated'").count() > 0
+
+
+def test_sessions_do_not_depend_on_arrival_or_restarts(spark, odd_dir, tmp_path):
+    source, parked = tmp_path / "source", tmp_path / "parked"
+    source.mkdir()
+    parked.mkdir()
+    files = _split(odd_dir, "events", "value", 5, str(parked))  # every file holds events of all days
+    for path in files[:2]:
+        shutil.move(path, source)
+    root = run_dir(spark, "activity_feed_test")
+    early = activity_feed.run_activity_feed(spark, str(source), root, max_files_per_trigger=1).sessions()
+    assert early.agg({"event_count": "sum"}).first()[0] > 0
+    shutil.copy(source / os.path.basename(files[0]), source / "events_again.parquet")
+    for path in files[2:]:
+        shutil.move(path, source)
+    sink = activity_feed.run_activity_feed(spark, str(source), root, max_files_per_trigger=2)
+    assert_same(sink.sessions(), duck(odd_dir), activity_feed.ACTIVITY_SESSIONS_SQL)
