@@ -68,3 +68,38 @@ p AS (SELECT *, nullif(lag(user_count) OVER (ORDER BY step), 0) AS before FROM n
 SELECT step, event_type, user_count,
        CAST((user_count * 20000 + before) // (2 * before) AS DECIMAL(18,0)) / 100 AS percent_of_previous FROM p
 """
+
+
+VALUE_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}  # others are numbers
+
+
+def property_profile(events: DataFrame, column: str) -> DataFrame:
+    """Names and value types at the top level of JSON objects in ``column``, with counts, shares and ranges.
+
+    One more row, always there, counts the rows without a JSON object. A name repeated in one
+    object counts once. An object with a name repeated deeper inside counts as broken.
+    """
+    text = F.col(column)
+    whole = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1  # else there is text after the object
+    entries = F.when(whole, F.map_entries(F.from_json(text, "map<string,variant>")))
+    parsed = events.select(entries.alias("entries"))
+    names = F.transform("entries", lambda entry: entry["key"])
+    first = F.filter("entries", lambda entry, i: F.array_position(names, entry["key"]) == i + 1)
+    kind = F.split_part(F.split_part(F.schema_of_variant("entry.value"), F.lit("<"), F.lit(1)), F.lit("("), F.lit(1))
+    types = F.create_map(*[F.lit(name) for pair in VALUE_TYPES.items() for name in pair])
+    known = parsed.where("entries IS NOT NULL").select(F.explode(first).alias("entry")).select(
+        F.col("entry.key").alias("property"), F.coalesce(F.element_at(types, kind), F.lit("number")).alias("value_type"),
+        F.try_variant_get("entry.value", "$", "double").alias("number"))
+    number = F.when(F.col("value_type") == "number", F.col("number"))
+    found = known.groupBy("property", "value_type").agg(
+        F.count(F.lit(1)).alias("event_count"), F.min(number).alias("min_number"), F.max(number).alias("max_number"))
+    without = parsed.agg(F.count_if(F.col("entries").isNull()).alias("event_count"))
+    total = events.agg(F.count(F.lit(1))).scalar()
+    return found.unionByName(without, allowMissingColumns=True).select(
+        "property", "value_type", "event_count", rounded_ratio(F.col("event_count") * 100, total, 2, "decimal(5,2)").alias("share_percent"),
+        "min_number", "max_number")
+
+
+def event_property_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The free-form properties of events: which occur, with what types, how often and in what range."""
+    return property_profile(read_table(spark, data_dir, "events"), "props")
