@@ -36,14 +36,6 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     return builder.getOrCreate()
 
 
-def apply_runtime_conf(spark: SparkSession) -> None:
-    """Apply the runtime-settable part of DEFAULT_CONF to an existing session."""
-    for key, value in DEFAULT_CONF.items():
-        if key.startswith("spark.ui."):
-            continue
-        spark.conf.set(key, value)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
