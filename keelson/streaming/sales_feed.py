@@ -10,9 +10,9 @@ and take the newest version. At the end of a run the merged lines are written as
 version of the table, which a commit record then puts in place of the micro-batches it
 covers, so later readers merge little.
 
-Daily revenue is kept as changes: a micro-batch looks up the previous version of each of
-its ids, wherever it is, and writes what the new version adds to its day and takes from the
-old one. The changes sum up to the revenue.
+Daily revenue is computed anew from the merged lines, which a run has just written, so a
+micro-batch costs no more than its own lines however large the table has grown. Asked for
+between two merges, it is computed from the lines that have arrived by then.
 
 What a micro-batch writes depends only on the micro-batches before it, so one replayed
 after a failure writes the same rows to the same folder, and a restart loses and counts no
@@ -33,10 +33,9 @@ from keelson.sources.tables import SCHEMAS
 SALES_SCHEMA = SCHEMAS["product_sales"]
 SALE_COLUMNS = SALES_SCHEMA.fieldNames()
 BATCH = T.StructField("batch_id", T.LongType())
-CHANGE_SCHEMA = T.StructType([
+DAY_SCHEMA = T.StructType([
     T.StructField("product_id", T.LongType()), T.StructField("sale_date", T.DateType()),
-    T.StructField("lines", T.LongType()), T.StructField("priced_lines", T.LongType()),
-    T.StructField("revenue", T.DecimalType(31, 2)), BATCH])
+    T.StructField("line_count", T.LongType()), T.StructField("revenue", T.DecimalType(31, 2))])
 
 
 def table_stream(spark: SparkSession, source_dir: str, table: str,
@@ -55,64 +54,53 @@ class LatestSalesSink:
     def __init__(self, spark: SparkSession, root: str, daily: bool = False):
         self.spark = spark
         self.arrived = f"{root}/arrived"
-        self.changes = f"{root}/daily_changes" if daily else None
         self.table = VersionedTable(spark, f"{root}/product_sales", SALES_SCHEMA)
+        self.days = VersionedTable(spark, f"{root}/daily_revenue", DAY_SCHEMA) if daily else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self._merged_through():
-            return  # replayed after its lines were merged into the table
-        newest = materialize(latest_versions(batch.select(*SALE_COLUMNS)), f"{self.arrived}/batch_id={batch_id}")
-        if self.changes:
-            ids = newest.select("sales_id")
-            before = latest_versions(self._versions(before=batch_id).join(ids, "sales_id", "left_semi"))
-            after = latest_versions(before.unionByName(newest.select(*SALE_COLUMNS)))
-            materialize(revenue_changes(before, after), f"{self.changes}/batch_id={batch_id}")
+        if batch_id > self._merged_through():  # else replayed after its lines were merged into the table
+            materialize(latest_versions(batch.select(*SALE_COLUMNS)), f"{self.arrived}/batch_id={batch_id}")
 
     def _merged_through(self) -> int:
         """The last micro-batch whose lines the table holds."""
         head = self.table.latest()
         return int(head[2]) if head else -1
 
-    def _versions(self, before: int | None = None) -> DataFrame:
-        """The table's lines and all versions that arrived since, up to micro-batch ``before``."""
+    def _arrived(self) -> DataFrame | None:
+        """Lines of the micro-batches that the table does not hold yet."""
         arrived = read_if_exists(self.spark, self.arrived, T.StructType([*SALES_SCHEMA.fields, BATCH]))
-        if arrived is None:
-            return self.table.read()
-        arrived = arrived.where(F.col("batch_id") > self._merged_through())
-        if before is not None:
-            arrived = arrived.where(F.col("batch_id") < before)
-        return self.table.read().unionByName(arrived.drop("batch_id"))
+        return None if arrived is None else arrived.where(F.col("batch_id") > self._merged_through())
+
+    def _last_arrived(self) -> int | None:
+        """The last micro-batch that the table does not hold yet, if any."""
+        arrived = self._arrived()
+        return None if arrived is None else arrived.agg(F.max("batch_id")).first()[0]
 
     def lines(self) -> DataFrame:
         """The latest version of every sale line."""
-        return latest_versions(self._versions())
+        arrived = self._arrived()
+        if arrived is None:
+            return self.table.read()
+        return latest_versions(self.table.read().unionByName(arrived.drop("batch_id")))
 
     def merge(self) -> None:
-        """Write the latest versions as the table, in place of the micro-batches so far."""
-        arrived = read_if_exists(self.spark, self.arrived, T.StructType([*SALES_SCHEMA.fields, BATCH]))
-        last = arrived.agg(F.max("batch_id")).first()[0] if arrived is not None else None
-        if last is not None and last > self._merged_through():
+        """Write the latest versions as the table, in place of the micro-batches so far, and its daily revenue."""
+        last = self._last_arrived()
+        if last is not None:
             self.table.replace(self.lines(), label=str(last))
+        if self.days and not self._days_current():
+            self.days.replace(daily_revenue(self.table.read()), label=str(self._merged_through()))
+
+    def _days_current(self) -> bool:
+        """Whether the stored daily revenue was computed from the table as it is."""
+        head = self.days.latest()
+        return head is not None and int(head[2]) == self._merged_through()
 
     def daily_revenue(self) -> DataFrame:
-        """Line count and revenue per product and sale date, from all changes so far."""
-        changes = read_if_exists(self.spark, self.changes, CHANGE_SCHEMA)
-        if changes is None:
-            changes = self.spark.createDataFrame([], CHANGE_SCHEMA)
-        days = changes.groupBy("product_id", "sale_date").agg(
-            F.sum("lines").alias("line_count"), F.sum("priced_lines").alias("priced"),
-            F.sum("revenue").cast("decimal(31,2)").alias("revenue"))
-        return days.where("line_count > 0").select(
-            "product_id", "sale_date", "line_count", F.when(F.col("priced") > 0, F.col("revenue")).alias("revenue"))
-
-
-def revenue_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """What replacing the lines ``before`` by ``after`` changes per product and sale date."""
-    value = F.col("quantity") * F.col("price")
-    signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
-    return signed.groupBy("product_id", "sale_date").agg(
-        F.sum("sign").alias("lines"), F.sum(F.when(value.isNotNull(), F.col("sign")).otherwise(0)).alias("priced_lines"),
-        F.coalesce(F.sum(value * F.col("sign")), F.lit(0)).cast("decimal(31,2)").alias("revenue"))
+        """Line count and revenue per product and sale date, over all lines so far."""
+        if self.days and self._last_arrived() is None and self._days_current():
+            return self.days.read()
+        return daily_revenue(self.lines())
 
 
 def daily_revenue(lines: DataFrame) -> DataFrame:
@@ -142,12 +130,12 @@ def streaming_sales_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_daily_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue per product maintained from the sale-line stream (each line once, latest version)."""
-    return run_sales_feed(spark, data_dir, run_dir(spark, "sales_feed"), daily=True).daily_revenue()
+    return run_sales_feed(spark, data_dir, run_dir(spark, "sales_feed"), daily=True).days.read()
 
 
 def product_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per product maintained from the sale-line stream, late and corrected lines applied."""
-    days = run_sales_feed(spark, data_dir, run_dir(spark, "sales_feed"), daily=True).daily_revenue()
+    days = run_sales_feed(spark, data_dir, run_dir(spark, "sales_feed"), daily=True).days.read()
     return days.groupBy("product_id", F.date_format("sale_date", "yyyy-MM").alias("month")).agg(
         F.sum("line_count").alias("line_count"), F.sum("revenue").cast("decimal(31,2)").alias("revenue"))
 
