@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from keelson.session import shared_dir
@@ -44,12 +44,14 @@ def resolve_paths(nodes: DataFrame, id_col: str = "employee_id", parent_col: str
     finished = [state.where(F.col("status") != ACTIVE)]
     active = state.where(F.col("status") == ACTIVE)
     for _ in range(max_rounds):
-        if active.limit(1).count() == 0:
-            break
         known = reduce(DataFrame.unionByName, finished + [active])
-        jumped = _jump(active, known).checkpoint(eager=True)
+        walking = Observation()
+        jumped = (_jump(active, known).observe(walking, F.count_if(F.col("status") == ACTIVE).alias("nodes"))
+                  .checkpoint(eager=True))
         finished.append(jumped.where(F.col("status") != ACTIVE))
         active = jumped.where(F.col("status") == ACTIVE)
+        if not walking.get.get("nodes"):  # no figure: there was no row to count
+            break
     else:
         raise RuntimeError("hierarchy did not resolve; raise max_rounds")
     return (reduce(DataFrame.unionByName, finished)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keelson.session import run_dir
 from keelson.sources.store import materialize
 
-STEPS = 6  # between two writes
+STEPS = 10  # between two writes
 
 
 def page_rank(follows: DataFrame, followed: str, follower: str, damping: float = 0.85,
