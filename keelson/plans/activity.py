@@ -81,7 +81,7 @@ def property_profile(events: DataFrame, column: str) -> DataFrame:
     """
     text = F.col(column)
     whole = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1  # else there is text after the object
-    entries = F.when(whole, F.map_entries(F.from_json(text, "map<string,variant>")))
+    entries = F.when(whole, F.map_entries(F.from_json(text, "map<string,variant>", {"allowSingleQuotes": "false"})))
     parsed = events.select(entries.alias("entries"))
     names = F.transform("entries", lambda entry: entry["key"])
     first = F.filter("entries", lambda entry, i: F.array_position(names, entry["key"]) == i + 1)

@@ -38,7 +38,7 @@ def plain_profile(texts):
 def test_odd_properties(spark):
     texts = ['{"k": 9, "a": "x", "b": null, "c": [1], "d": {"e": 1}, "f": true, "g": -1.5e3}', '{"k":1,"k":2}', ' { "a" : "5" } ',
              '{"K": 123456789012345678901234567890}', '{"": 0.1, "a b.c": false}', "{}", "[1, 2]", "5", "null", "", None, "{bad",
-             '{"x": 1} more', '{"x": 1}{"y": 2}', '{"x": 1},{"y": 2}', '{"n": NaN}', '{"k": "text"}']
+             '{"x": 1} more', '{"x": 1}{"y": 2}', '{"x": 1},{"y": 2}', '{"n": NaN}', '{"k": "text"}', "{'k': 1}", '{"k": \'x\'}']
     rows = spark.createDataFrame([(t,) for t in texts], "props string")
     found = {tuple(r) for r in property_profile(rows, "props").collect()}
     # Which value of a repeated name counts is open; here it is the first.
