@@ -149,7 +149,9 @@ def _bucket_links(radius: int):
 def fingerprint_links(nodes: DataFrame, radius: int) -> DataFrame:
     """Links (a, b) joining every two nodes (node, fingerprint) within ``radius`` bits.
 
-    Links that follow from others are left out; the connected components are complete.
+    Links that follow from others are left out; the connected components are complete. The
+    bucket entries are many times the nodes that Spark estimates them by, so they are merged
+    with the counts rather than broadcast.
     """
     value = F.col("fingerprint")
     keys = [F.xxhash64(F.lit(v), value.bitwiseAND(F.lit(_signed(mask)).cast("long")))
@@ -158,7 +160,7 @@ def fingerprint_links(nodes: DataFrame, radius: int) -> DataFrame:
     shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     blocks = F.ceil(F.col("members") / BLOCK).cast("long")
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    split = (entries.join(shared, "bucket").withColumn("blocks", blocks).withColumn("own", own)
+    split = (entries.hint("merge").join(shared, "bucket").withColumn("blocks", blocks).withColumn("own", own)
              .select("bucket", "node", "fingerprint", "blocks", "own",
                      F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
              .select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
@@ -184,9 +186,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int =
     links = materialize(fingerprint_links(nodes, radius), f"{work}/links")
     groups = connected_components(links, "a", "b").withColumnRenamed("component", "component_id")
     named = materialize(
-        nodes.join(groups, "node", "left")
+        nodes.hint("merge").join(groups, "node", "left")
         .select("fingerprint", F.coalesce("component_id", "node").alias("component_id")), f"{work}/groups")
-    return marked.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    return marked.hint("merge").join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = 4, radius: int = 4,

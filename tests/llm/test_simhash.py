@@ -98,3 +98,9 @@ def test_one_document_of_each_group_stays(documents):
 def test_empty_table(documents):
     assert simhash.near_duplicate_groups(documents([])).count() == 0
     assert simhash.one_per_group(documents([])).count() == 0
+
+
+def test_bucket_entries_are_not_broadcast(spark, tmp_path, capsys):
+    spark.range(100).selectExpr("id AS node", "id * 3 AS fingerprint").write.parquet(f"{tmp_path}/nodes")
+    simhash.fingerprint_links(spark.read.parquet(f"{tmp_path}/nodes"), 4).explain()
+    assert "Broadcast" not in capsys.readouterr().out
