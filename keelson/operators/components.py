@@ -4,7 +4,8 @@ Alternates two steps that keep connectivity and shorten paths: every node links
 neighbours to its smallest one, then its smaller neighbours and itself to the smallest. A
 few rounds turn each component into a star around its smallest node. Both steps reduce each
 node's neighbours to one minimum before joining it back, so a node with a large share of
-all edges is aggregated in parts and its join can be split over tasks.
+all edges is aggregated in parts and its join can be split over tasks. Edges pack into small
+files, which says little about their number, so no side of these joins is broadcast.
 """
 
 from __future__ import annotations
@@ -41,12 +42,12 @@ def _link_larger(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of the node and its neighbours."""
     around = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     lowest = around.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return (around.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return (around.hint("merge").join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
             .distinct())
 
 
 def _link_smaller(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     lowest = edges.groupBy("u").agg(F.min("v").alias("m"))
-    moved = edges.join(lowest, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    moved = edges.hint("merge").join(lowest, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.unionByName(lowest.select("u", F.col("m").alias("v"))).distinct()

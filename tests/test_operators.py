@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelson.functions import numeric
-from keelson.operators import duplicates, hierarchy, keys, ranking, scd
+from keelson.operators import components, duplicates, hierarchy, keys, ranking, scd
 from keelson.plans import dimension
 from keelson.session import run_dir
 from keelson.sources.tables import STAGING_SCHEMA, read_table
@@ -235,3 +235,11 @@ def test_merges_of_a_feed_with_few_snapshots(spark, data_root, tmp_path):
     assert dimension.scd2_merge(spark, f"{tmp_path}/none").count() == 0
     one = dimension.scd2_initial_load(spark, f"{tmp_path}/one").count()
     assert one > 0 and one == dimension.scd2_merge_literal(spark, f"{tmp_path}/one").count()
+
+
+def test_component_rounds_broadcast_no_edges(spark, tmp_path, capsys):
+    spark.range(100).selectExpr("id + 1 AS u", "id AS v").write.parquet(f"{tmp_path}/edges")
+    edges = spark.read.parquet(f"{tmp_path}/edges")
+    for step in (components._link_larger, components._link_smaller):
+        step(edges).explain()
+    assert "Broadcast" not in capsys.readouterr().out
