@@ -2,7 +2,8 @@
 
 A text is cut into one more piece than edits are allowed. So at least one piece survives
 whole in every text within the distance, and at nearly the same place. Texts therefore meet
-by (length, piece number, piece), and only those that meet are compared.
+by (length, piece number, piece), and only those that meet are compared. The pieces are many
+times the texts that Spark estimates them by, so they are merged rather than broadcast.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ def similar_pairs(texts: DataFrame, column: str, most: int = 2) -> DataFrame:
     places = F.sequence(F.greatest(first - most, F.lit(0)), F.least(first + most, length - size))
     found = F.array_distinct(F.transform(F.filter(places, lambda at: at + size <= length), lambda at: F.substring("text", at + 1, size)))
     other = other.select(F.col("text").alias("b"), "length", "number", F.explode(found).alias("piece"))
-    met = own.join(other, ["length", "number", "piece"]).where((F.col("a") != F.col("b")) & ((F.length("b") > F.col("length")) | (F.col("a") < F.col("b"))))
+    met = own.hint("merge").join(other, ["length", "number", "piece"]).where((F.col("a") != F.col("b")) & ((F.length("b") > F.col("length")) | (F.col("a") < F.col("b"))))
     distance = F.levenshtein("a", "b", most)
     near = met.select("a", "b", distance.alias("distance")).where("distance >= 0").distinct()
     return near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "distance")

@@ -271,7 +271,7 @@ def customer_name_matches(spark: SparkSession, data_dir: str, most: int = 2) ->
         read_table(spark, data_dir, "customers").select(name.alias("name"), "customer_id").where("name <> ''")
         .groupBy("name").agg(F.count_distinct("customer_id").alias("accounts")), run_dir(spark, "customer_names"))
     pairs = similar_pairs(held, "name", most)
-    found = (pairs.join(held.toDF("a", "accounts_a"), "a").join(held.toDF("b", "accounts_b"), "b")
+    found = (pairs.join(held.toDF("a", "accounts_a").hint("merge"), "a").join(held.toDF("b", "accounts_b").hint("merge"), "b")
              .select(F.col("a").alias("name_a"), F.col("b").alias("name_b"), "distance", "accounts_a", "accounts_b"))
     same = held.where("accounts > 1").select(F.col("name").alias("name_a"), F.col("name").alias("name_b"), F.lit(0).alias("distance"),
                                              F.col("accounts").alias("accounts_a"), F.col("accounts").alias("accounts_b"))

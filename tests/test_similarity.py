@@ -45,3 +45,11 @@ def test_customer_names(spark, data_root):
     expected = {(*pair, d, held[pair[0]], held[pair[1]]) for pair, d in near(list(held), 2).items()}
     expected |= {(name, name, 0, n, n) for name, n in held.items() if n > 1}
     assert {tuple(r) for r in customer_name_matches(spark, data_dir).collect()} == expected
+
+
+def test_pieces_are_not_broadcast(spark, tmp_path, capsys):
+    # Made-up names.
+    rows = [(i, f"name {i}", None) for i in range(50)]
+    spark.createDataFrame(rows, "customer_id long, customer_name string, email string").write.parquet(f"{tmp_path}/customers.parquet")
+    customer_name_matches(spark, str(tmp_path)).explain()
+    assert "Broadcast" not in capsys.readouterr().out
