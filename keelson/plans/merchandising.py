@@ -51,15 +51,21 @@ def bought_together(spark: SparkSession, data_dir: str, per_baskets: int = 10_00
 
 # ---------------------------------------------------------------- revenue at every level
 
+CUBE_ROWS = 200_000  # rows of the finest level that one task adds up to all eight levels
+
+
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue of the latest lines by product, month and customer, with every subtotal.
 
-    Lines are added up once to the finest level; the other seven levels are made from that.
+    Lines are added up once to the finest level; the other seven levels are made from that. A
+    task keeps up to eight groups per row in memory, so the number of tasks follows the rows.
     """
     levels = ["product_id", "month", "customer_id"]
-    finest = (latest_versions(_sales(spark, data_dir))
-              .groupBy("product_id", F.date_format("sale_date", "yyyy-MM").alias("month"), "customer_id")
-              .agg(F.count(F.lit(1)).alias("lines"), F.sum(_value()).alias("value")))
+    finest = materialize(
+        latest_versions(_sales(spark, data_dir))
+        .groupBy("product_id", F.date_format("sale_date", "yyyy-MM").alias("month"), "customer_id")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum(_value()).alias("value")), run_dir(spark, "sales_cube"))
+    finest = finest.repartition(finest.count() // CUBE_ROWS + 1, *levels)
     flags = [(F.grouping(c) == 1).alias(name) for c, name in zip(levels, ["all_products", "all_months", "all_customers"])]
     return finest.cube(*levels).agg(*flags, F.sum("lines").alias("line_count"), F.sum("value").cast(REVENUE).alias("revenue"))
 
