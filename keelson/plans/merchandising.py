@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keelson.operators.itemsets import frequent_sets
 from keelson.operators.ranking import latest_per_key
 from keelson.plans.sales import SALES_LATEST_VERSION_SQL, VERSION_ORDER, latest_versions
 from keelson.session import run_dir
@@ -34,17 +34,13 @@ def _value():
 def bought_together(spark: SparkSession, data_dir: str, per_baskets: int = 10_000) -> DataFrame:
     """Sets of products that at least one in ``per_baskets`` baskets holds; a basket is a customer's day.
 
-    A tree of frequent items is grown per group of products, so supports are exact and a
-    product in every basket adds one short branch to each tree instead of pairing up baskets.
+    Supports are exact. Baskets of one product only count towards the total.
     """
     baskets = materialize(
         _sales(spark, data_dir).where("customer_id IS NOT NULL AND product_id IS NOT NULL")
         .groupBy("customer_id", "sale_date").agg(F.collect_set("product_id").alias("items")), run_dir(spark, "baskets"))
-    total = max(baskets.count(), 1)
-    least = -(-total // per_baskets)
-    # Half a basket less keeps rounding from raising the least count.
-    found = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / total).fit(baskets.select("items")).freqItemsets
-    return found.where(F.size("items") > 1).select(
+    least = max(-(-baskets.count() // per_baskets), 1)
+    return frequent_sets(baskets, least).select(
         F.array_join(F.array_sort("items"), ",").alias("products"), F.size("items").alias("product_count"),
         F.col("freq").alias("basket_count"))
 

@@ -12,6 +12,7 @@ import pandas as pd
 from hypothesis import given
 from hypothesis import strategies as st
 
+from keelson.operators.itemsets import frequent_sets
 from keelson.plans import merchandising
 from keelson.plans.sales import latest_versions
 from keelson.sources.tables import read_table
@@ -80,3 +81,12 @@ def test_breaks_name_the_month_and_both_levels(spark, data_dir):
     found = {(r.product_id, r.month): (r.level_before, r.level_after) for r in merchandising.product_demand_breaks(spark, data_dir).collect()}
     assert found.keys() == expected.keys() and len(found) > 0
     assert all(np.allclose(found[k], expected[k]) for k in found)
+
+
+def test_frequent_sets_merge_equal_baskets_and_keep_rare_ones_out(spark):
+    baskets = [list(range(1, 8))] * 40 + [[1, 2, 9]] * 5 + [[2, 3, 10 + n] for n in range(30)] + [[1]] * 50
+    rows = spark.createDataFrame(list(enumerate(baskets)), "basket long, items array<long>")
+    counts = Counter(found for b in baskets for size in range(2, len(b) + 1) for found in itertools.combinations(b, size))
+    for least in (1, 5, 41, 1000):
+        found = {tuple(sorted(r["items"])): r.freq for r in frequent_sets(rows, least).collect()}
+        assert found == {s: n for s, n in counts.items() if n >= least}
