@@ -5,6 +5,8 @@ Constants ending in ``_SQL`` state results in plain SQL over views named like th
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from keelson.operators.itemsets import frequent_sets
 from keelson.operators.ranking import latest_per_key
-from keelson.plans.sales import SALES_LATEST_VERSION_SQL, VERSION_ORDER, latest_versions
+from keelson.plans.sales import SALES_LATEST_VERSION_SQL, VERSION_ORDER, latest_versions, tasks_for
 from keelson.session import run_dir
 from keelson.sources.store import materialize
 from keelson.sources.tables import read_table
@@ -47,23 +49,40 @@ def bought_together(spark: SparkSession, data_dir: str, per_baskets: int = 10_00
 
 # ---------------------------------------------------------------- revenue at every level
 
-CUBE_ROWS = 200_000  # rows of the finest level that one task adds up to all eight levels
+CUBE = {"product_id": "all_products", "month": "all_months", "customer_id": "all_customers"}
+
+
+def _totals(rows: DataFrame, tasks: int, *by: str) -> DataFrame:
+    """``rows`` added up by some of the cube's columns, with a fixed share of the groups per task."""
+    return rows.repartition(tasks, *by).groupBy(*by).agg(F.sum("lines").alias("lines"), F.sum("value").alias("value"))
+
+
+def _level(rows: DataFrame) -> DataFrame:
+    """Totals as rows of the cube: columns they lack are NULL and flagged."""
+    missing = {c: F.lit(None).cast("string" if c == "month" else "long") for c in CUBE if c not in rows.columns}
+    flags = {flag: F.lit(c in missing) for c, flag in CUBE.items() if flag not in rows.columns}
+    return rows.withColumns(missing | flags).select(
+        *CUBE, *CUBE.values(), F.col("lines").alias("line_count"), F.col("value").cast(REVENUE).alias("revenue"))
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue of the latest lines by product, month and customer, with every subtotal.
 
-    Lines are added up once to the finest level; the other seven levels are made from that. A
-    task keeps up to eight groups per row in memory, so the number of tasks follows the rows.
+    Lines are added up once to the finest level; the other seven levels are made from that.
+    Levels with customers grow with the sales, so the number of their tasks does too. Those
+    without are few rows and are added up before they are shuffled.
     """
-    levels = ["product_id", "month", "customer_id"]
-    finest = materialize(
-        latest_versions(_sales(spark, data_dir))
-        .groupBy("product_id", F.date_format("sale_date", "yyyy-MM").alias("month"), "customer_id")
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum(_value()).alias("value")), run_dir(spark, "sales_cube"))
-    finest = finest.repartition(finest.count() // CUBE_ROWS + 1, *levels)
-    flags = [(F.grouping(c) == 1).alias(name) for c, name in zip(levels, ["all_products", "all_months", "all_customers"])]
-    return finest.cube(*levels).agg(*flags, F.sum("lines").alias("line_count"), F.sum("value").cast(REVENUE).alias("revenue"))
+    lines = latest_versions(_sales(spark, data_dir)).select(
+        "product_id", F.date_format("sale_date", "yyyy-MM").alias("month"), "customer_id",
+        F.lit(1).alias("lines"), _value().alias("value"))
+    finest = materialize(_totals(lines, tasks_for(_sales(spark, data_dir)), *CUBE), run_dir(spark, "sales_cube"))
+    tasks = tasks_for(finest)
+    by_month = _totals(finest, tasks, "month", "customer_id")
+    levels = [finest, _totals(finest, tasks, "product_id", "customer_id"), by_month, _totals(by_month, tasks, "customer_id")]
+    sums = [F.sum("lines").alias("lines"), F.sum("value").alias("value")]
+    flags = [(F.grouping(c) == 1).alias(CUBE[c]) for c in ("product_id", "month")]
+    levels.append(finest.groupBy("product_id", "month").agg(*sums).cube("product_id", "month").agg(*flags, *sums))
+    return reduce(DataFrame.unionByName, map(_level, levels))
 
 
 SALES_CUBE_SQL = """

@@ -13,7 +13,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from keelson.operators.itemsets import frequent_sets
-from keelson.plans import merchandising
+from keelson.plans import merchandising, sales
 from keelson.plans.sales import latest_versions
 from keelson.sources.tables import read_table
 
@@ -90,3 +90,12 @@ def test_frequent_sets_merge_equal_baskets_and_keep_rare_ones_out(spark):
     for least in (1, 5, 41, 1000):
         found = {tuple(sorted(r["items"])): r.freq for r in frequent_sets(rows, least).collect()}
         assert found == {s: n for s, n in counts.items() if n >= least}
+
+
+def test_larger_tables_are_shared_by_more_tasks(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(sales, "TASK_ROWS", 50)
+    lines = read_table(spark, data_dir, "product_sales")
+    assert latest_versions(lines).rdd.getNumPartitions() == lines.count() // 50 + 1
+    cube = merchandising.sales_cube(spark, data_dir)
+    finest = cube.where("NOT (all_products OR all_months OR all_customers)").count()
+    assert cube.rdd.getNumPartitions() > 3 * (finest // 50)
