customer_name_matches: names meet by two shared pieces instead of one

Symptom: The CPU time of customer_name_matches grew faster than the number of different names.
Evidence: Names met when a third of the text was equal, often a common first name or "gmbh". Merging those pairs and computing their distances took 22.6 of 32.6 CPU seconds for 56,668 names in a local run.
Fix: Names are cut into one more piece and meet when two pieces are equal, which no pair within the distance can miss. Rows carry a digest of the pieces as their join key.
Effect: at 1 GB of input CPU 728 -> 390 s, shuffle 0.95 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 47 -> 13 s, peak JVM execution memory of a task 277 -> 222 MB; at 6 GB of input CPU 9638 -> 1681 s, shuffle 5.90 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 308 -> 30 s, peak JVM execution memory of a task 281 -> 268 MB; with hot keys, at 1 GB of input CPU 653 -> 338 s, shuffle 0.83 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 41 -> 10 s, peak JVM execution memory of a task 275 -> 214 MB.

@@ -1,43 +1,74 @@
 """Similarity join of short texts by edit distance, without comparing all pairs.
 
-A text is cut into one more piece than edits are allowed. So at least one piece survives
-whole in every text within the distance, and at nearly the same place. Texts therefore meet
-by (length, piece number, piece), and only those that meet are compared. The pieces are many
-times the texts that Spark estimates them by, so they are merged rather than broadcast.
+A text is cut into two more pieces than edits are allowed. An edit damages one piece at most,
+so at least two pieces survive whole in every text within the distance, and the edits before
+them bound how far they have moved. Texts therefore meet by length and two pieces, and only
+those that meet are compared. With two edits that is half of a text. One piece alone is often
+a common first name or legal form, and the pairs that share it grow with the square of the texts.
+The keys are many times the texts that Spark estimates them by, so they are merged rather
+than broadcast.
 """
 
 from __future__ import annotations
 
+from itertools import combinations, product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+PLACE = ("longer", "first", "second", "first_moved", "second_moved")
+
 
 def _cut(length: Column, pieces: int, number: Column) -> Column:
     """Where a piece begins, from 0; the later pieces of an uneven text are one longer."""
     return F.floor(length * number / pieces).cast("int")
 
 
+def _places(most: int) -> list[tuple[int, ...]]:
+    """Where a text that is so much longer than another may hold its first two undamaged pieces.
+
+    Every piece before or between them took an edit, and only edits before a piece move it.
+    """
+    last, moves = most + 1, range(-most, most + 1)
+    return [(longer, i, j, x, y)
+            for longer, (i, j), x, y in product(range(most + 1), combinations(range(last + 1), 2), moves, moves)
+            if (i > 0 or x == 0) and (j > i + 1 or y == x) and (j < last or y == longer)
+            and max(i, abs(x)) + max(j - i - 1, abs(y - x)) + abs(longer - y) <= most]
+
+
+def _keys(texts: DataFrame, places: list[tuple[int, ...]], most: int) -> DataFrame:
+    """(text, key): a digest of the two pieces at each of ``places`` that lies inside the text.
+
+    A text of at most ``most`` characters may lose them all, so it meets every text of about its length.
+    """
+    listed = F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in zip(PLACE, place)]) for place in places])
+    placed = texts.select("text", F.inline(listed)).withColumn("length", F.length("text") - F.col("longer"))
+    length, long = F.col("length"), F.col("length") > most
+
+    def begin(piece: str) -> Column:
+        return _cut(length, most + 2, F.col(piece))
+
+    def end(piece: str) -> Column:
+        return _cut(length, most + 2, F.col(piece) + 1)
+
+    def held(piece: str) -> Column:
+        return F.when(long, F.substring("text", begin(piece) + F.col(f"{piece}_moved") + 1, end(piece) - begin(piece)))
+
+    inside = (begin("first") + F.col("first_moved") >= 0) & (end("second") + F.col("second_moved") <= F.length("text"))
+    return placed.where((length > 0) & inside & (long | (F.col("second") == 1))).select(
+        "text", F.xxhash64("length", "first", "second", held("first"), held("second")).alias("key"))
+
+
 def similar_pairs(texts: DataFrame, column: str, most: int = 2) -> DataFrame:
     """(a, b, distance): all pairs of distinct texts of ``column`` at most ``most`` edits apart, a < b.
 
     An edit inserts, deletes or replaces one code point. ``texts`` must hold each text once.
     """
-    pieces = most + 1
-    length, number = F.length("text"), F.col("number")
     texts = texts.select(F.col(column).alias("text"))
-    own = texts.withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(most))))
-    first = _cut(length, pieces, number)
-    own = own.select(F.col("text").alias("a"), length.alias("length"), "number",
-                     F.substring("text", first + 1, _cut(length, pieces, number + 1) - first).alias("piece"))
+    own = _keys(texts, [(0, i, j, 0, 0) for i, j in combinations(range(most + 2), 2)], most).withColumnRenamed("text", "a")
     # A text may hold the pieces of others that are as long or up to ``most`` characters shorter.
-    other = (texts.withColumn("length", F.explode(F.sequence(F.greatest(length - most, F.lit(1)), length)))
-             .withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(most)))))
-    first = _cut(F.col("length"), pieces, number)
-    size = _cut(F.col("length"), pieces, number + 1) - first
-    places = F.sequence(F.greatest(first - most, F.lit(0)), F.least(first + most, length - size))
-    found = F.array_distinct(F.transform(F.filter(places, lambda at: at + size <= length), lambda at: F.substring("text", at + 1, size)))
-    other = other.select(F.col("text").alias("b"), "length", "number", F.explode(found).alias("piece"))
-    met = own.hint("merge").join(other, ["length", "number", "piece"]).where((F.col("a") != F.col("b")) & ((F.length("b") > F.col("length")) | (F.col("a") < F.col("b"))))
+    other = _keys(texts, _places(most), most).withColumnRenamed("text", "b")
+    met = own.hint("merge").join(other, "key").where((F.col("a") != F.col("b")) & ((F.length("b") > F.length("a")) | (F.col("a") < F.col("b"))))
     distance = F.levenshtein("a", "b", most)
     near = met.select("a", "b", distance.alias("distance")).where("distance >= 0").distinct()
     return near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "distance")

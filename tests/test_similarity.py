@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 import random
+from itertools import product
 
 import pandas as pd
 import pytest
 
-from keelson.operators.similarity import similar_pairs
+from keelson.operators.similarity import _keys, _places, similar_pairs
 from keelson.plans.lifecycle import customer_name_matches
 
 
@@ -37,6 +38,23 @@ def test_no_pair_is_missed(spark, most):
     assert {(r.a, r.b): r.distance for r in found} == near(list(texts), most)
 
 
+@pytest.mark.parametrize("most", [1, 2, 3])
+def test_short_repetitive_and_missing_texts(spark, most):
+    texts = ["".join(t) for n in range(1, 6) for t in product("ab", repeat=n)] + ["a" * 9, "a" * 11, "ab" * 5]
+    found = similar_pairs(spark.createDataFrame([(t,) for t in [*texts, "", None]], "name string"), "name", most).collect()
+    assert len(found) == len({(r.a, r.b) for r in found})
+    assert {(r.a, r.b): r.distance for r in found} == near(texts, most)
+
+
+def test_a_common_first_name_alone_brings_no_names_together(spark):
+    # Made-up names: a third of each is the same first name, the rest is drawn by chance.
+    draw = random.Random(5)
+    names = {"maria " + "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(300)}
+    keys = _keys(spark.createDataFrame([(n,) for n in names], "text string"), _places(2), 2)
+    met = keys.join(keys.withColumnRenamed("text", "other"), "key").where("text < other").select("text", "other").distinct()
+    assert met.count() < len(names)
+
+
 def test_customer_names(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     customers = pd.read_parquet(os.path.join(data_dir, "customers.parquet")).dropna(subset=["customer_name"])
