@@ -38,6 +38,7 @@ KEY = "employee_id"
 TRACKED = ("department_id", "job_title", "salary")
 STAGED = tuple(f.name for f in STAGING_SCHEMA.fields)
 VERSION_COLUMNS = tuple(f.name for f in DIMENSION_SCHEMA.fields)
+CONFLICT_SLOTS = 1 << 18  # a power of two; all of them take 10 MB to broadcast
 
 QUARANTINE_SCHEMA = T.StructType(
     [T.StructField("batch_ts", T.TimestampNTZType())] + list(STAGING_SCHEMA.fields)
@@ -57,16 +58,28 @@ def clean_batch(stage: DataFrame, key: str = KEY, columns=STAGED,
     rows is rejected entirely. One aggregation per key decides both: the smallest and the
     largest row of a key are equal exactly when all its rows are identical. With
     ``batch`` naming a column, rows are cleaned per (batch, key) and the column is kept.
+
+    Few keys conflict, so rows are first looked up in the slots that conflicting keys fall
+    into, and only rows in such a slot are shuffled to find those to reject. The slots are
+    broadcast; their number is fixed, however many keys there are.
     """
     group = ([batch] if batch else []) + [key]
     values = [c for c in columns if c not in group]
     row = F.struct(*[F.col(c) for c in values])
-    per_key = (stage.where(F.col(key).isNotNull())
-               .groupBy(*group).agg(F.min(row).alias("lo"), F.max(row).alias("hi")))
-    clean = per_key.where(F.col("lo").eqNullSafe(F.col("hi"))).select(*group, "lo.*")
-    conflicting = per_key.where(~F.col("lo").eqNullSafe(F.col("hi"))).select(*group)
+    identical = F.col("lo").eqNullSafe(F.col("hi"))
+
+    def per_key(rows: DataFrame) -> DataFrame:
+        return (rows.where(F.col(key).isNotNull())
+                .groupBy(*group).agg(F.min(row).alias("lo"), F.max(row).alias("hi")))
+
+    keys = per_key(stage)
+    clean = keys.where(identical).select(*group, "lo.*")
+    slot = F.xxhash64(*group).bitwiseAND(CONFLICT_SLOTS - 1)
+    slots = keys.where(~identical).select(slot.alias("_slot")).distinct()
+    suspects = stage.join(F.broadcast(slots), slot == F.col("_slot"), "left_semi")
+    conflicting = per_key(suspects).where(~identical).select(*group)
     rejected = (stage.where(F.col(key).isNull()).withColumn("reason", F.lit("null key"))
-                .unionByName(stage.join(conflicting, group, "left_semi")
+                .unionByName(suspects.join(conflicting, group, "left_semi")
                              .withColumn("reason", F.lit("conflicting key"))))
     kept = ([batch] if batch else []) + [c for c in columns if c != batch]
     return clean.select(*kept), rejected

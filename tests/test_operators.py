@@ -49,6 +49,32 @@ def test_clean_batch_rejects_null_and_conflicting_keys(spark):
     assert reasons == [(0, "null key"), (2, "conflicting key"), (2, "conflicting key")]
 
 
+@pytest.mark.parametrize("slots", [1, 4, scd.CONFLICT_SLOTS])
+def test_keys_that_share_a_slot_with_a_conflict_stay_clean(spark, monkeypatch, slots):
+    monkeypatch.setattr(scd, "CONFLICT_SLOTS", slots)
+    rows = [(i, "Ann", 10, "Analyst", "100.00") for i in range(40)] * 2
+    rows += [(7, "Ann", None, "Analyst", "100.00"), (8, None, 10, "Analyst", "100.00"), (None, "Ann", 10, "Analyst", "100.00")]
+    clean, rejected = scd.clean_batch(_stage(spark, rows))
+    assert sorted(r.employee_id for r in clean.collect()) == [i for i in range(40) if i not in (7, 8)]
+    assert Counter((r.employee_id, r.reason) for r in rejected.collect()) == {
+        (7, "conflicting key"): 3, (8, "conflicting key"): 3, (None, "null key"): 1}
+
+
+def test_only_rows_near_a_conflict_are_shuffled_to_find_the_refused(spark, tmp_path, capsys):
+    _stage(spark, [(i, "Ann", 10, "Analyst", "100.00") for i in range(9)]).write.parquet(f"{tmp_path}/stage")
+    _, rejected = scd.clean_batch(spark.read.parquet(f"{tmp_path}/stage"))
+    least = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rejected.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", least)
+    plan = capsys.readouterr().out.splitlines()
+    merge = next(i for i, line in enumerate(plan) if "SortMergeJoin" in line)
+    exchange = next(i for i, line in enumerate(plan) if i > merge and "Exchange hashpartitioning" in line)
+    assert "BroadcastHashJoin" in "".join(plan[exchange + 1:exchange + 4])
+
+
 def _load(spark, batches, reinsert=True):
     loader = scd.DimensionLoader(spark, run_dir(spark, "dimension_test"), reinsert)
     loader.declare()
