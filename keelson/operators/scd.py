employee_dimension_load_literal: compute row hashes after the shuffle

Symptom: employee_dimension_load_literal shuffled 211 MB for a feed of 11.6 MB, and still 123 MB once refused rows were found without shuffling the feed.
Evidence: 72 of the 123 MB went into bringing each key's rows together, about half of it for row hashes, which hardly compress.
Fix: The rows are dealt out by key without hashes, which are computed where the key's rows are folded. employee_dimension_load keeps its hashes in the shuffle: there the same change raised the largest task from 55 to 92 MB.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 540 -> 462 s, shuffle 2.14 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 269 -> 235 MB; at 6 GB of input CPU 1764 -> 1548 s, shuffle 13.38 -> 7.36 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.39 GB, longest task 20 -> 27 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 501 -> 497 s, shuffle 1.86 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 11 -> 22 s, peak JVM execution memory of a task 369 -> 277 MB.

@@ -276,8 +276,11 @@ class DimensionLoader:
         clean, rejected = clean_batch(staged, batch="_ts")
         seed = (self._kind("current", state["batch_seq"])
                 .select(F.col("start_date").alias("_ts"), *STAGED, "row_hash"))
-        rows = seed.unionByName(with_row_hash(clean).select("_ts", *STAGED, "row_hash"))
-        versions = _versions_from_changes(rows) if self.reinsert else _versions_close_only(rows)
+        if self.reinsert:
+            versions = _versions_from_changes(seed.unionByName(with_row_hash(clean).select("_ts", *STAGED, "row_hash")))
+        else:
+            versions = _versions_close_only(_with_missing_hashes(
+                seed.unionByName(clean.select("_ts", *STAGED), allowMissingColumns=True)))
         marks = F.array(*[F.struct(F.lit(n).alias("seq"), wall_clock(ts).alias("ts"))
                           for ts, n in seqs.items()])
         end = F.col("end_date")
@@ -332,6 +335,15 @@ class DimensionLoader:
         return refused.select(*QUARANTINE_SCHEMA.fieldNames())
 
 
+def _with_missing_hashes(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt out by key, with the row hash of those that have none yet.
+
+    A hash hardly compresses, so it is computed after the shuffle that brings a key's rows
+    together. Not for windows over the keys: they would sort the hashes of larger partitions.
+    """
+    return rows.repartition(KEY).withColumn("row_hash", F.coalesce("row_hash", row_hash(*TRACKED)))
+
+
 def _versions_from_changes(rows: DataFrame) -> DataFrame:
     """Versions of the documented merge from (``_ts``, staged columns, row_hash) rows.
 

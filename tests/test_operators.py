@@ -252,6 +252,19 @@ def test_versions_computed_from_the_feed_equal_a_load(spark, data_dir):
         assert Counter(computed.collect()) == Counter(loaded.collect())
 
 
+def test_close_only_load_computes_hashes_after_the_shuffle(spark, tmp_path, capsys):
+    stage = _stage(spark, [(1, "Ann", 10, "Analyst", "60000.00"), (2, "Bo", None, None, None)])
+    stored = F.when(F.col("employee_id") == 2, F.lit("kept as stored")).alias("row_hash")
+    stage.select(F.lit(T1).cast("timestamp_ntz").alias("_ts"), "*", stored).write.parquet(f"{tmp_path}/rows")
+    hashed = scd._with_missing_hashes(spark.read.parquet(f"{tmp_path}/rows"))
+    assert {r.employee_id: r.row_hash for r in hashed.collect()} == {
+        1: "556FB47B7A062455FB36A631EDC5B46A5F661C78", 2: "kept as stored"}
+    scd._versions_close_only(hashed).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "sha" in plan[:plan.index("Exchange")] and "sha" not in plan[plan.index("Exchange"):]
+
+
 def test_merges_of_a_feed_with_few_snapshots(spark, data_root, tmp_path):
     feed = read_table(spark, os.path.join(data_root, "sf0.001"), "employee_snapshots")
     first = feed.agg(F.min("snapshot_ts")).first()[0]
